@@ -39,3 +39,64 @@ class Study:
     def pairs(self) -> DataFrame:
         return stage(detect.match_pairs(self.scored, self.cfg.retract_limit,
                                         self.cfg.reorder_limit), "rar_pairs")
+
+
+class StudyRun(Study):
+    """A study that also writes its tables (event table, intervals, ledger, log extract)
+    under one fresh run folder in the shared checkpoint folder."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None,
+                 cfg: StudyConfig = StudyConfig(), sources: Sources | None = None,
+                 folder: str | None = None):
+        super().__init__(spark, root, cfg, sources)
+        self._folder = folder
+
+    @cached_property
+    def folder(self) -> str:
+        from orderwatch.sources.staging import run_folder
+        return self._folder or run_folder(self.spark, "study")
+
+    @cached_property
+    def details(self) -> DataFrame:
+        from orderwatch.operators.enrich import rar_details
+        return stage(rar_details(self.pairs, self.src), "rar_details")
+
+    def event_rows(self) -> DataFrame:
+        from orderwatch.operators.enrich import event_rows
+        return event_rows(self.details, self.src, self.cfg)
+
+    @property
+    def event_table_path(self) -> str:
+        return f"{self.folder}/event_table"
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The event table after checking the contract and appending this run's rows."""
+        from orderwatch.operators.enrich import EVENT_COLUMNS, event_contract_violations
+        from orderwatch.sources.sinks import append_rows, fail_on_violations
+        rows = stage(self.event_rows(), "rar_event_rows")
+        fail_on_violations(event_contract_violations(rows), "event table")
+        append_rows(rows, self.event_table_path, EVENT_COLUMNS)
+        return self.spark.read.parquet(self.event_table_path).select(*EVENT_COLUMNS)
+
+    @cached_property
+    def intervals(self) -> DataFrame:
+        """Merged review intervals, written once as the interval table."""
+        from orderwatch.operators.intervals import merge_log_intervals
+        from orderwatch.sources.sinks import create_table
+        path = f"{self.folder}/log_intervals"
+        create_table(merge_log_intervals(self.events), path)
+        return self.spark.read.parquet(path)
+
+    @property
+    def extract_path(self) -> str:
+        return f"{self.folder}/access_log_extract"
+
+    @property
+    def ledger_root(self) -> str:
+        return f"{self.folder}/interval_ledger"
+
+    def extract(self, batches: int = 4, stop_after: int | None = None) -> DataFrame:
+        from orderwatch.operators.extraction import run_extraction
+        return run_extraction(self.src.access_log, self.intervals, self.extract_path,
+                              self.ledger_root, batches=batches, stop_after=stop_after)
