@@ -12,27 +12,30 @@ from pyspark.sql import functions as F
 
 from orderwatch.functions.clock import day_name, minute_boundaries, week_begin
 
-N = F.count(F.lit(1))
+
+def _n() -> Column:
+    """Row count."""
+    return F.count(F.lit(1))
 
 
 def count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.agg(N.alias("n_pairs"))
+    return pairs.agg(_n().alias("n_pairs"))
 
 
 def count_by_year(pairs: DataFrame) -> DataFrame:
-    return (pairs.groupBy(F.year("order_ts").alias("year")).agg(N.alias("n_pairs"))
+    return (pairs.groupBy(F.year("order_ts").alias("year")).agg(_n().alias("n_pairs"))
             .orderBy("year"))
 
 
 def count_by_month(pairs: DataFrame) -> DataFrame:
     """Pairs per month number, all years pooled."""
-    return (pairs.groupBy(F.month("order_ts").alias("month")).agg(N.alias("n_pairs"))
+    return (pairs.groupBy(F.month("order_ts").alias("month")).agg(_n().alias("n_pairs"))
             .orderBy("month"))
 
 
 def rar_by_year_month(pairs: DataFrame) -> DataFrame:
     return (pairs.groupBy(F.year("order_ts").alias("year"), F.month("order_ts").alias("month"))
-            .agg(N.alias("n_pairs"), F.count_distinct("ordering_user_id").alias("n_users"))
+            .agg(_n().alias("n_pairs"), F.count_distinct("ordering_user_id").alias("n_users"))
             .orderBy("year", "month"))
 
 
@@ -43,12 +46,12 @@ def count_roles(pairs: DataFrame) -> DataFrame:
 
 
 def audit_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.agg(N.alias("n_rows"), F.count_distinct("order_id").alias("n_orders"),
+    return pairs.agg(_n().alias("n_rows"), F.count_distinct("order_id").alias("n_orders"),
                      F.count_distinct("reorder_id").alias("n_reorders"))
 
 
 def audit_details(details: DataFrame) -> DataFrame:
-    return details.agg(N.alias("n_rows"), F.count_distinct("order_id").alias("n_orders"),
+    return details.agg(_n().alias("n_rows"), F.count_distinct("order_id").alias("n_orders"),
                        F.count_distinct("reorder_id").alias("n_reorders"),
                        F.count_distinct("encounter_id").alias("n_encounters"),
                        F.count_distinct("reorder_encounter_id").alias("n_reorder_encounters"))
@@ -60,7 +63,7 @@ def event_date_span(events: DataFrame) -> DataFrame:
 
 
 def estimate_log_volume(events: DataFrame, per_event: int = 15000) -> DataFrame:
-    return (events.groupBy(F.year("order_ts").alias("year")).agg(N.alias("n_events"))
+    return (events.groupBy(F.year("order_ts").alias("year")).agg(_n().alias("n_events"))
             .withColumn("est_log_rows", F.col("n_events") * F.lit(per_event).cast("long"))
             .orderBy("year"))
 
@@ -68,7 +71,7 @@ def estimate_log_volume(events: DataFrame, per_event: int = 15000) -> DataFrame:
 def orders_per_flagged_user(eligible: DataFrame, pairs: DataFrame) -> DataFrame:
     flagged = pairs.select("ordering_user_id").distinct()
     return (eligible.join(flagged, "ordering_user_id", "left_semi")
-            .groupBy("ordering_user_id").agg(N.alias("n_orders")))
+            .groupBy("ordering_user_id").agg(_n().alias("n_orders")))
 
 
 def _rate(num: str, den: str) -> Column:
@@ -76,8 +79,8 @@ def _rate(num: str, den: str) -> Column:
 
 
 def rar_rate_by_user(eligible: DataFrame, pairs: DataFrame) -> DataFrame:
-    orders = eligible.groupBy("ordering_user_id").agg(N.alias("n_orders"))
-    hits = pairs.groupBy("ordering_user_id").agg(N.alias("n_pairs"))
+    orders = eligible.groupBy("ordering_user_id").agg(_n().alias("n_orders"))
+    hits = pairs.groupBy("ordering_user_id").agg(_n().alias("n_pairs"))
     return (orders.join(hits, "ordering_user_id", "left")
             .select("ordering_user_id", "n_orders", F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"))
             .withColumn("rate", _rate("n_pairs", "n_orders")))
@@ -85,8 +88,8 @@ def rar_rate_by_user(eligible: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def rar_by_role(eligible: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per provider type, null being its own group (joined null-safely)."""
-    orders = eligible.groupBy("user_role").agg(N.alias("n_orders"))
-    hits = pairs.groupBy(F.col("user_role").alias("_role")).agg(N.alias("n_pairs"))
+    orders = eligible.groupBy("user_role").agg(_n().alias("n_orders"))
+    hits = pairs.groupBy(F.col("user_role").alias("_role")).agg(_n().alias("n_pairs"))
     return (orders.join(hits, orders["user_role"].eqNullSafe(hits["_role"]), "left")
             .select("user_role", "n_orders", F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"))
             .withColumn("rate", _rate("n_pairs", "n_orders")))
@@ -94,44 +97,44 @@ def rar_by_role(eligible: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def rar_by_hospital_service(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("hospital_service").agg(
-        N.alias("n_pairs"), F.count_distinct("ordering_user_id").alias("n_users"))
+        _n().alias("n_pairs"), F.count_distinct("ordering_user_id").alias("n_users"))
 
 
 def rar_weekly_by_department_type(dept_types: DataFrame, details: DataFrame) -> DataFrame:
     ts = details.select("order_id", "order_kind", "order_ts").distinct()
     df = dept_types.join(ts, ["order_id", "order_kind"], "inner")
     return df.groupBy(week_begin("order_ts").alias("week_begin"), "department_type").agg(
-        N.alias("n_rows"), F.count_distinct("order_id").alias("n_orders"))
+        _n().alias("n_rows"), F.count_distinct("order_id").alias("n_orders"))
 
 
 def rar_by_weekday_hour(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(day_name("order_ts").alias("day_of_week"),
-                         F.hour("order_ts").alias("hour")).agg(N.alias("n_pairs"))
+                         F.hour("order_ts").alias("hour")).agg(_n().alias("n_pairs"))
 
 
 def dept_match_summary(events: DataFrame) -> DataFrame:
-    return events.groupBy("order_kind", "dept_match_yn").agg(N.alias("n_events"))
+    return events.groupBy("order_kind", "dept_match_yn").agg(_n().alias("n_events"))
 
 
 def rar_by_encounter_type(events: DataFrame) -> DataFrame:
     return events.groupBy("order_encounter_type", "reorder_encounter_type").agg(
-        N.alias("n_events"), F.count_distinct("order_id").alias("n_orders"))
+        _n().alias("n_events"), F.count_distinct("order_id").alias("n_orders"))
 
 
 def dept_pair_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("order_dept_name", "reorder_dept_name").agg(
-        N.alias("n_events"), F.count_distinct("order_id").alias("n_orders"))
+        _n().alias("n_events"), F.count_distinct("order_id").alias("n_orders"))
 
 
 def rar_by_template(events: DataFrame) -> DataFrame:
     return events.groupBy("default_template").agg(
-        N.alias("n_events"), F.count_distinct("order_id").alias("n_orders"),
+        _n().alias("n_events"), F.count_distinct("order_id").alias("n_orders"),
         F.count_distinct("ordering_user_id").alias("n_users"))
 
 
 def event_fanout(events: DataFrame) -> DataFrame:
     return (events.groupBy("order_id", "order_kind")
-            .agg(N.alias("n_rows"), F.count_distinct("provider_type").alias("n_provider_types"))
+            .agg(_n().alias("n_rows"), F.count_distinct("provider_type").alias("n_provider_types"))
             .where(F.col("n_rows") > 1))
 
 
@@ -140,7 +143,7 @@ def period_histogram(pairs: DataFrame) -> DataFrame:
         F.struct(F.lit("retract").alias("measure"), F.col("retract_period").alias("minutes")),
         F.struct(F.lit("reorder").alias("measure"), F.col("reorder_period").alias("minutes")),
     )).alias("m")).select("m.*")
-    return long.where(F.col("minutes").isNotNull()).groupBy("measure", "minutes").agg(N.alias("n_pairs"))
+    return long.where(F.col("minutes").isNotNull()).groupBy("measure", "minutes").agg(_n().alias("n_pairs"))
 
 
 def top_n(counts: DataFrame, order: list[Column], n: int = 20) -> DataFrame:
@@ -150,13 +153,13 @@ def top_n(counts: DataFrame, order: list[Column], n: int = 20) -> DataFrame:
 
 
 def top_rar_users(pairs: DataFrame, n: int = 20) -> DataFrame:
-    counts = pairs.groupBy("ordering_user_id").agg(N.alias("n_pairs"))
+    counts = pairs.groupBy("ordering_user_id").agg(_n().alias("n_pairs"))
     return top_n(counts, [F.desc("n_pairs"), F.asc("ordering_user_id")], n).select(
         "rank", "ordering_user_id", "n_pairs")
 
 
 def top_rar_items(preview: DataFrame, n: int = 20) -> DataFrame:
-    counts = preview.groupBy("order_type", "order_name").agg(N.alias("n_pairs"))
+    counts = preview.groupBy("order_type", "order_name").agg(_n().alias("n_pairs"))
     order = [F.desc("n_pairs"), F.asc_nulls_last("order_type"), F.asc_nulls_last("order_name")]
     return top_n(counts, order, n).select("rank", "order_type", "order_name", "n_pairs")
 
@@ -170,24 +173,24 @@ def rar_patient_pairs(pairs: DataFrame, order_metrics: DataFrame, eligible: Data
                                                "patient_id": "right_patient_id"}),
                       "reorder_id", "left")
     return both.groupBy("wrong_patient_id", "right_patient_id").agg(
-        N.alias("n_pairs"), F.count_distinct("ordering_user_id").alias("n_users"))
+        _n().alias("n_pairs"), F.count_distinct("ordering_user_id").alias("n_users"))
 
 
 def quick_cancel_rates(eligible: DataFrame, limit: int = 10) -> DataFrame:
     quick = F.col("retract_ts").isNotNull() & (minute_boundaries("order_ts", "retract_ts") <= limit)
     return (eligible.groupBy("ordering_user_id")
-            .agg(N.alias("n_orders"), F.sum(F.when(quick, 1).otherwise(0)).cast("long").alias("n_quick"))
+            .agg(_n().alias("n_orders"), F.sum(F.when(quick, 1).otherwise(0)).cast("long").alias("n_quick"))
             .withColumn("rate", _rate("n_quick", "n_orders")))
 
 
 def rar_by_session(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("session_key").agg(N.alias("n_pairs"),
+    return pairs.groupBy("session_key").agg(_n().alias("n_pairs"),
                                             F.min("order_ts").alias("first_order_ts"))
 
 
 def daily_order_volume(eligible: DataFrame) -> DataFrame:
     return eligible.groupBy("ordering_user_id", F.to_date("order_ts").alias("order_date")).agg(
-        N.alias("n_orders"), F.count_distinct("patient_id").alias("n_patients"),
+        _n().alias("n_orders"), F.count_distinct("patient_id").alias("n_patients"),
         F.count("retract_ts").alias("n_cancelled"))
 
 
@@ -198,7 +201,7 @@ def background_creator_orders(order_metrics: DataFrame, creators: DataFrame,
           .join(creators.select("order_id", "creator_user_id"), "order_id", "inner")
           .join(bg, "creator_user_id", "left_semi"))
     return df.groupBy("creator_user_id", F.trunc("order_ts", "month").alias("month_start")).agg(
-        N.alias("n_orders"))
+        _n().alias("n_orders"))
 
 
 def dangling_count(table: str, df: DataFrame, column: str, target: DataFrame,
@@ -206,7 +209,7 @@ def dangling_count(table: str, df: DataFrame, column: str, target: DataFrame,
     """Rows of df whose non-null column has no match in target, as one report row."""
     keys = target.select(F.col(target_column).alias(column)).distinct()
     missing = df.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return missing.agg(N.alias("n_rows")).select(
+    return missing.agg(_n().alias("n_rows")).select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "n_rows")
 
 
@@ -229,7 +232,7 @@ def heavy_access_users(access_log: DataFrame, min_share: float = 0.01) -> DataFr
     Counts are combined map-side, so the shuffle carries one partial count per user and
     partition, never the rows of a heavy user; the total is a sum over that small table.
     """
-    counts = access_log.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(N.alias("n"))
+    counts = access_log.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(_n().alias("n"))
     with_total = counts.withColumn("total", F.sum("n").over(Window.partitionBy()))
     return with_total.select("user_id", (F.col("n") / F.col("total")).alias("share")).where(
         F.col("share") >= min_share)

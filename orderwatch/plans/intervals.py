@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from orderwatch.functions.clock import add_days, add_hours, hours_between
 from orderwatch.operators import intervals as iv
 from orderwatch.operators.extraction import Interrupted
+from orderwatch.plans.detection import RAR_DETECT_SQL
+from orderwatch.plans.enrichment import RAR_EVENT_TABLE_SQL
 from orderwatch.plans.study import Study, StudyRun
 from orderwatch.sources.tables import read_table
 
@@ -134,3 +136,105 @@ def event_patient_access_counts(spark: SparkSession, root: str) -> DataFrame:
     return study.pairs.join(per, "order_id", "left").select(
         "order_id", F.coalesce("n_original", F.lit(0)).cast("long").alias("n_original"),
         F.coalesce("n_reorder", F.lit(0)).cast("long").alias("n_reorder"))
+
+
+# Reference SQL (DuckDB) over the source tables as views; tests compare the jobs with it.
+
+MERGE_LOG_INTERVALS_SQL = f"""
+WITH w AS (SELECT DISTINCT ordering_user_id, log_window_start AS s, log_window_stop AS e, order_id
+           FROM ({RAR_EVENT_TABLE_SQL})),
+m AS (SELECT *, max(e) OVER (PARTITION BY ordering_user_id ORDER BY s, e, order_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM w),
+o AS (SELECT *, sum(CASE WHEN mx IS NULL OR date_diff('hour', mx, s) >= 0 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY ordering_user_id ORDER BY s, e, order_id ROWS UNBOUNDED PRECEDING)
+                AS log_ord FROM m),
+g AS (SELECT ordering_user_id, log_ord, min(s) AS log_start, max(e) AS log_stop FROM o GROUP BY 1, 2)
+SELECT row_number() OVER (ORDER BY ordering_user_id, log_ord) AS interval_id, ordering_user_id,
+       CAST(log_ord AS BIGINT) AS log_ord, log_start, log_stop FROM g
+"""
+
+REFERENCE_INTERVAL_CHAIN_SQL = f"""
+WITH w AS (SELECT DISTINCT ordering_user_id, log_window_start AS s, log_window_stop AS e, order_id
+           FROM ({RAR_EVENT_TABLE_SQL})),
+o AS (SELECT *,
+        coalesce(date_diff('hour', lag(e) OVER u, s), 0) AS prev_gap,
+        coalesce(date_diff('hour', e, lead(s) OVER u), 0) AS next_gap
+      FROM w WINDOW u AS (PARTITION BY ordering_user_id ORDER BY s, e, order_id)),
+c AS (SELECT *, (CASE WHEN prev_gap >= 0 THEN 1 ELSE 0 END) + (CASE WHEN next_gap >= 0 THEN 2 ELSE 0 END) AS code FROM o),
+b AS (SELECT ordering_user_id, 1 AS kind, s AS ts FROM c WHERE code IN (1, 3)
+      UNION ALL SELECT ordering_user_id, 2, e FROM c WHERE code IN (2, 3)),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY ordering_user_id, kind ORDER BY ts) AS log_ord FROM b),
+p AS (SELECT ordering_user_id, log_ord, min(CASE WHEN kind = 1 THEN ts END) AS log_start,
+             min(CASE WHEN kind = 2 THEN ts END) AS log_stop FROM r GROUP BY 1, 2)
+SELECT row_number() OVER (ORDER BY ordering_user_id, log_ord) AS interval_id, ordering_user_id,
+       CAST(log_ord AS BIGINT) AS log_ord, log_start, log_stop FROM p
+"""
+
+EXTRACT_ACCESS_LOG_SQL = f"""
+WITH iv AS ({MERGE_LOG_INTERVALS_SQL})
+SELECT DISTINCT a.access_instant, a.process_id, a.access_ts, a.metric_id, a.user_id, a.patient_id,
+       a.encounter_id, a.action_code
+FROM access_log a
+WHERE EXISTS (SELECT 1 FROM iv WHERE iv.ordering_user_id = a.user_id
+              AND a.access_ts BETWEEN iv.log_start AND iv.log_stop)
+"""
+
+INTERVAL_LEDGER_SQL = f"""
+SELECT *, CASE WHEN log_start IS NULL OR log_stop IS NULL OR log_start > log_stop THEN 2 ELSE 0 END AS status
+FROM ({MERGE_LOG_INTERVALS_SQL})
+"""
+
+LOG_ROWS_PER_INTERVAL_SQL = f"""
+WITH iv AS ({MERGE_LOG_INTERVALS_SQL}),
+x AS (SELECT DISTINCT iv.interval_id, a.access_ts, a.process_id, a.access_instant, a.patient_id
+      FROM iv JOIN access_log a ON a.user_id = iv.ordering_user_id
+       AND a.access_ts BETWEEN iv.log_start AND iv.log_stop)
+SELECT iv.interval_id, iv.ordering_user_id, count(x.interval_id) AS n_rows,
+       count(DISTINCT x.patient_id) AS n_patients,
+       date_diff('second', iv.log_start, iv.log_stop) / 3600.0 AS hours
+FROM iv LEFT JOIN x ON x.interval_id = iv.interval_id
+GROUP BY iv.interval_id, iv.ordering_user_id, iv.log_start, iv.log_stop
+"""
+
+INTERVAL_COVERAGE_BY_USER_SQL = f"""
+SELECT ordering_user_id, count(*) AS n_intervals,
+       sum(date_diff('second', log_start, log_stop) / 3600.0) AS total_hours,
+       min(log_start) AS first_start, max(log_stop) AS last_stop
+FROM ({MERGE_LOG_INTERVALS_SQL}) GROUP BY 1
+"""
+
+_EVENT_WINDOWS = f"""
+SELECT order_id, ordering_user_id, reorder_id, reorder_ts - INTERVAL 30 DAY AS ws,
+       reorder_ts + INTERVAL 12 HOUR AS we FROM ({RAR_DETECT_SQL})
+"""
+
+LOG_ROWS_PER_EVENT_SQL = f"""
+WITH p AS ({_EVENT_WINDOWS}),
+x AS (SELECT DISTINCT p.order_id, a.access_ts, a.process_id, a.access_instant, a.patient_id
+      FROM p JOIN access_log a ON a.user_id = p.ordering_user_id AND a.access_ts BETWEEN p.ws AND p.we)
+SELECT p.order_id, p.ordering_user_id, count(x.order_id) AS n_rows, count(DISTINCT x.patient_id) AS n_patients
+FROM p LEFT JOIN x ON x.order_id = p.order_id GROUP BY 1, 2
+"""
+
+EVENT_PATIENT_ACCESS_COUNTS_SQL = f"""
+WITH p AS ({_EVENT_WINDOWS}),
+q AS (SELECT p.*, o1.patient_id AS orig, o2.patient_id AS re FROM p
+      LEFT JOIN order_metrics o1 ON o1.order_id = p.order_id
+      LEFT JOIN order_metrics o2 ON o2.order_id = p.reorder_id),
+x AS (SELECT DISTINCT q.order_id, a.access_ts, a.process_id, a.access_instant, a.patient_id, q.orig, q.re
+      FROM q JOIN access_log a ON a.user_id = q.ordering_user_id AND a.access_ts BETWEEN q.ws AND q.we)
+SELECT p.order_id, CAST(coalesce(sum(CASE WHEN x.patient_id = x.orig THEN 1 ELSE 0 END), 0) AS BIGINT) AS n_original,
+       CAST(coalesce(sum(CASE WHEN x.patient_id = x.re THEN 1 ELSE 0 END), 0) AS BIGINT) AS n_reorder
+FROM p LEFT JOIN x ON x.order_id = p.order_id GROUP BY 1
+"""
+
+PEEK_ACCESS_LOG_SQL = """
+SELECT * FROM access_log ORDER BY access_ts, process_id, access_instant LIMIT 1
+"""
+
+ACCESS_LOG_KEY_DUPLICATES_SQL = """
+SELECT access_ts, process_id, access_instant, count(*) AS n_rows,
+       count(DISTINCT (metric_id, user_id, patient_id, encounter_id, action_code, workstation_id,
+                       deployment_id, audit_session_id)) AS n_distinct
+FROM access_log GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""

@@ -7,6 +7,7 @@ then re-reads files instead of recomputing the detector. The folder comes from t
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,11 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own scratch folder
+        # serves every task there.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderwatch-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "orderwatch stages results under spark.checkpoint.dir; set it to a folder "
