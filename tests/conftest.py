@@ -21,15 +21,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
-    root = os.environ["TEST_DATA_DIR"]
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return f"{data_root}/sf0.01"
-
-
-@pytest.fixture(scope="session")
-def odd_root(data_root):
-    return f"{data_root.rstrip('/')}/../testdata/odd" if not os.path.isdir(f"{data_root}/odd") else f"{data_root}/odd"
