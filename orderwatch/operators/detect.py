@@ -42,11 +42,13 @@ def _id_range(df: DataFrame) -> tuple[int, int]:
 
 def look_ahead(eligible: DataFrame, cfg: StudyConfig = StudyConfig(),
                groups: tuple[str, ...] = ()) -> DataFrame:
-    """Add the next order of any item and the next same-item orders of each eligible order.
+    """The next order of any item and the next same-item orders of each cancelled order.
 
+    Successors are searched among all eligible orders; rows are returned for cancelled orders
+    only, the only ones that can become candidates.
     ``next_patient_id``: patient of the user's next order by (order_ts, order_id).
     ``med_next`` / ``proc_next``: (order_ts, order_id, patient_id) of the user's next order of
-    the same dispensable medication / procedure by order_id, kept for cancelled orders only.
+    the same dispensable medication / procedure by order_id.
     """
     lo, hi = _id_range(eligible)
     by_id = id_bucket("order_id", lo, hi, cfg.id_buckets)
@@ -54,7 +56,8 @@ def look_ahead(eligible: DataFrame, cfg: StudyConfig = StudyConfig(),
     # result, so no sequence is recomputed by a later one; the three join back on order_id.
     g = list(groups)
     base = eligible.select("order_id", "order_ts", "patient_id", "ordering_user_id",
-                           "dispensable_med_id", "proc_id", *g)
+                           "dispensable_med_id", "proc_id", "cancel_action", *g)
+    cancelled = F.col("cancel_action") == cfg.cancel_action
     any_next = next_in_sequence(base, [*g, "ordering_user_id"], ["order_ts", "order_id"],
                                 F.to_date("order_ts"), ["patient_id"], "_any_next")
     med_next = next_in_sequence(base.where(F.col("dispensable_med_id").isNotNull()),
@@ -63,16 +66,17 @@ def look_ahead(eligible: DataFrame, cfg: StudyConfig = StudyConfig(),
     proc_next = next_in_sequence(base.where(F.col("proc_id").isNotNull()),
                                  [*g, "ordering_user_id", "proc_id"], ["order_id"],
                                  by_id, _SUCC, "_proc_lead")
-    df = (eligible
-          .join(any_next.select("order_id", "_any_next"), "order_id", "left")
-          .join(med_next.select("order_id", "_med_lead"), "order_id", "left")
-          .join(proc_next.select("order_id", "_proc_lead"), "order_id", "left"))
-    cancelled = F.col("cancel_action") == cfg.cancel_action
+    # Successors are found among all orders, but only cancelled orders can become
+    # candidates, so only their rows travel on to the joins.
+    df = (eligible.where(cancelled)
+          .join(any_next.where(cancelled).select("order_id", "_any_next"), "order_id", "left")
+          .join(med_next.where(cancelled).select("order_id", "_med_lead"), "order_id", "left")
+          .join(proc_next.where(cancelled).select("order_id", "_proc_lead"), "order_id", "left"))
     return df.select(
         *eligible.columns,
         F.col("_any_next.patient_id").alias("next_patient_id"),
-        F.when(cancelled, F.col("_med_lead")).alias("med_next"),
-        F.when(cancelled, F.col("_proc_lead")).alias("proc_next"),
+        F.col("_med_lead").alias("med_next"),
+        F.col("_proc_lead").alias("proc_next"),
     )
 
 

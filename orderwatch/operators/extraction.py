@@ -30,7 +30,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def run_extraction(access_log: DataFrame, intervals: DataFrame, extract_path: str,
-                   ledger_root: str, batches: int = 4, stop_after: int | None = None) -> DataFrame:
+                   ledger_root: str, batches: int = 1, stop_after: int | None = None) -> DataFrame:
     """Extract the log rows of all pending intervals into ``extract_path``.
 
     The ledger under ``ledger_root`` is a versioned table; its current version decides which

@@ -37,8 +37,10 @@ class Study:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return stage(detect.match_pairs(self.scored, self.cfg.retract_limit,
-                                        self.cfg.reorder_limit), "rar_pairs")
+        """Detected pairs, staged once for every later step that reads them."""
+        scored = self.__dict__.get("scored") or detect.scored_candidates(self.eligible, self.cfg)
+        return stage(detect.match_pairs(scored, self.cfg.retract_limit, self.cfg.reorder_limit),
+                     "rar_pairs")
 
 
 class StudyRun(Study):
@@ -96,7 +98,7 @@ class StudyRun(Study):
     def ledger_root(self) -> str:
         return f"{self.folder}/interval_ledger"
 
-    def extract(self, batches: int = 4, stop_after: int | None = None) -> DataFrame:
+    def extract(self, batches: int = 1, stop_after: int | None = None) -> DataFrame:
         from orderwatch.operators.extraction import run_extraction
         return run_extraction(self.src.access_log, self.intervals, self.extract_path,
                               self.ledger_root, batches=batches, stop_after=stop_after)
