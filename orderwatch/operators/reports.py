@@ -252,3 +252,12 @@ def stratified_sample(pairs: DataFrame, fraction: float = 0.1, seed: int = 7) ->
     })
     return ranked.where(F.col("_r") <= F.ceil(F.col("_n") * F.lit(fraction))).select(
         "year", "order_id", "ordering_user_id", "order_ts")
+
+
+def repeat_offenders(pairs: DataFrame, min_months: int = 3) -> DataFrame:
+    """Users with events in at least min_months distinct calendar months."""
+    month = F.trunc("order_ts", "month")
+    return (pairs.groupBy("ordering_user_id")
+            .agg(F.count_distinct(month).alias("n_months"), _n().alias("n_pairs"),
+                 F.min("order_ts").alias("first_event_ts"), F.max("order_ts").alias("last_event_ts"))
+            .where(F.col("n_months") >= min_months))

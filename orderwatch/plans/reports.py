@@ -172,6 +172,11 @@ def approx_heavy_access_users(spark: SparkSession, root: str) -> DataFrame:
     return R.heavy_access_users(Sources.load(spark, root).access_log)
 
 
+def rar_repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
+    """Users whose events span at least three distinct months."""
+    return R.repeat_offenders(Study(spark, root).pairs)
+
+
 def review_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     return R.stratified_sample(Study(spark, root).pairs, fraction, seed)
 
@@ -285,3 +290,7 @@ UNION ALL SELECT 3, 'ordering_user', (SELECT count(*) FROM s3)
 UNION ALL SELECT 4, 'standard_mode', (SELECT count(*) FROM s4)
 UNION ALL SELECT 5, 'not_nursing_communication', (SELECT count(*) FROM s5)
 UNION ALL SELECT 6, 'not_background_creator', (SELECT count(*) FROM s6)"""
+RAR_REPEAT_OFFENDERS_SQL = f"""
+SELECT ordering_user_id, count(DISTINCT date_trunc('month', order_ts)) AS n_months, count(*) AS n_pairs,
+       min(order_ts) AS first_event_ts, max(order_ts) AS last_event_ts
+FROM {_P} GROUP BY 1 HAVING count(DISTINCT date_trunc('month', order_ts)) >= 3"""
