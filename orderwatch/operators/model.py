@@ -1,8 +1,9 @@
 """A learned risk score for retract-and-reorder events, trained with Spark ML.
 
 Each eligible order is a training row whose label says whether the detector flagged it.
-Features describe the order (hour, weekday, item kind), its context (provider type, hospital
-service) and its user's recent behaviour (share of quick cancellations). A class-weighted
+Features describe the order (hour, weekday, item kind, whether and how fast it was cancelled),
+its context (provider type, hospital service, how many orders and patients its login session
+touched) and its user's behaviour (share of quick cancellations, order volume). A class-weighted
 logistic regression is fitted on a hash-chosen training split; every order gets a score, and
 the held-out split measures how well the score ranks events.
 """
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from orderwatch.functions.clock import minute_boundaries
 
 CATEGORICAL = ("user_role", "hospital_service", "weekday")
-NUMERIC = ("hour", "is_med", "is_proc", "user_quick_share", "user_orders_log")
+NUMERIC = ("hour", "is_med", "is_proc", "is_cancelled", "is_quick_cancel", "session_orders_log",
+           "session_patients_log", "user_quick_share", "user_orders_log")
 
 
 def order_features(eligible: DataFrame, pairs: DataFrame, limit: int = 10) -> DataFrame:
@@ -28,8 +30,12 @@ def order_features(eligible: DataFrame, pairs: DataFrame, limit: int = 10) -> Da
                    & (minute_boundaries("order_ts", "retract_ts") <= limit), 1.0).otherwise(0.0)
     per_user = eligible.groupBy("ordering_user_id").agg(
         F.avg(quick).alias("user_quick_share"), F.log1p(F.count(F.lit(1))).alias("user_orders_log"))
+    per_session = eligible.where(F.col("session_key").isNotNull()).groupBy("session_key").agg(
+        F.log1p(F.count(F.lit(1))).alias("session_orders_log"),
+        F.log1p(F.count_distinct("patient_id")).alias("session_patients_log"))
     label = pairs.select("order_id", F.lit(1.0).alias("label"))
     return (eligible.join(per_user, "ordering_user_id", "left").join(label, "order_id", "left")
+            .join(per_session, "session_key", "left")
             .select("order_id", "ordering_user_id", "order_ts",
                     F.coalesce("label", F.lit(0.0)).alias("label"),
                     F.hour("order_ts").cast("double").alias("hour"),
@@ -38,6 +44,10 @@ def order_features(eligible: DataFrame, pairs: DataFrame, limit: int = 10) -> Da
                     F.col("proc_id").isNotNull().cast("double").alias("is_proc"),
                     F.coalesce("user_role", F.lit("(none)")).alias("user_role"),
                     F.coalesce("hospital_service", F.lit("(none)")).alias("hospital_service"),
+                    F.col("retract_ts").isNotNull().cast("double").alias("is_cancelled"),
+                    quick.alias("is_quick_cancel"),
+                    F.coalesce("session_orders_log", F.lit(0.0)).alias("session_orders_log"),
+                    F.coalesce("session_patients_log", F.lit(0.0)).alias("session_patients_log"),
                     "user_quick_share", "user_orders_log",
                     F.when(F.abs(F.xxhash64(F.lit(11), "order_id")) % 5 == 0, "test")
                     .otherwise("train").alias("split")))
