@@ -98,7 +98,8 @@ def eligible_orders(src: Sources, cfg: StudyConfig = StudyConfig()) -> DataFrame
         "order_id", F.col("cancel_ts").alias("retract_ts"),
         F.lit(cfg.cancel_action).alias("cancel_action"))
     orders = orders.join(cancels, "order_id", "left")
-    services = src.encounters.select(
+    # Only hospital stays carry a service title; other encounters would join to a null anyway.
+    services = src.encounters.where(F.col("hosp_service_title").isNotNull()).select(
         "encounter_id", F.col("hosp_service_title").alias("hospital_service"))
     roles = src.providers.select(
         F.col("provider_id").alias("ordering_provider_id"), F.col("provider_type").alias("user_role"))

@@ -55,7 +55,8 @@ def run_extraction(access_log: DataFrame, intervals: DataFrame, extract_path: st
         existing = _read_or_none(spark, extract_path)
         if existing is not None:
             rows = rows.join(existing.select(*LOG_KEY), list(LOG_KEY), "left_anti")
-        write_unique_sorted(rows, extract_path, LOG_KEY)
+        # Rows are de-duplicated on the key and cleared of keys already written.
+        write_unique_sorted(rows, extract_path, LOG_KEY, unique_by_construction=True)
         # Rows are written; only now are this batch's intervals marked done.
         done = ledger_table.read().where(F.col("status") == DONE).select(
             "ordering_user_id", "log_start", "log_stop", "status")

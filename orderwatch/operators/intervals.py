@@ -133,13 +133,20 @@ def log_rows_in_intervals(access_log: DataFrame, intervals: DataFrame,
                           keep: tuple[str, ...] = ()) -> DataFrame:
     """Log rows (all columns plus ``keep`` interval columns) inside intervals of their own user.
 
-    Closed bounds: log_start <= access_ts <= log_stop. The interval-day table is broadcast
-    when its size is proven small; otherwise both sides shuffle on (user, day).
+    Closed bounds: log_start <= access_ts <= log_stop. The scan is bounded by the earliest
+    start and latest stop. The interval-day table is broadcast when its size is proven small;
+    otherwise both sides shuffle on (user, day).
     """
     days = interval_days(intervals)
+    span = days.agg(F.min("log_start").alias("lo"), F.max("log_stop").alias("hi")).first()
     small = bounded_broadcast(days)
     days = small if small is not None else days
-    log = access_log.where(F.col("user_id").isNotNull()).withColumn("_day", F.to_date("access_ts"))
+    log = access_log.where(F.col("user_id").isNotNull())
+    if span["lo"] is not None:
+        # A bare-column range on access_ts reaches the Parquet scan and skips row groups.
+        log = log.where((F.col("access_ts") >= F.lit(span["lo"]).cast("timestamp_ntz"))
+                        & (F.col("access_ts") <= F.lit(span["hi"]).cast("timestamp_ntz")))
+    log = log.withColumn("_day", F.to_date("access_ts"))
     joined = log.join(days, ["user_id", "_day"], "inner").where(
         (F.col("access_ts") >= F.col("log_start")) & (F.col("access_ts") <= F.col("log_stop")))
     return joined.select(*access_log.columns, *keep)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.functions.clock import day_name, minute_boundaries, week_begin
+from orderwatch.operators.lookups import restrict_to_keys
 
 
 def _n() -> Column:
@@ -164,14 +165,22 @@ def top_rar_items(preview: DataFrame, n: int = 20) -> DataFrame:
     return top_n(counts, order, n).select("rank", "order_type", "order_name", "n_pairs")
 
 
-def rar_patient_pairs(pairs: DataFrame, order_metrics: DataFrame, eligible: DataFrame) -> DataFrame:
+def pair_patients(pairs: DataFrame, order_metrics: DataFrame) -> DataFrame:
+    """Pairs with wrong_patient_id (the order's) and right_patient_id (the reorder's patient).
+
+    The order table is first reduced, with a size-checked broadcast semi join, to the ids the
+    pairs mention.
+    """
+    ids = pairs.select("order_id").unionByName(pairs.select(F.col("reorder_id").alias("order_id")))
+    pats = restrict_to_keys(order_metrics, "order_id", ids, "order_id").select("order_id", "patient_id")
+    return (pairs.join(pats.withColumnRenamed("patient_id", "wrong_patient_id"), "order_id", "left")
+            .join(pats.withColumnsRenamed({"order_id": "reorder_id", "patient_id": "right_patient_id"}),
+                  "reorder_id", "left"))
+
+
+def rar_patient_pairs(pairs: DataFrame, order_metrics: DataFrame) -> DataFrame:
     """(wrong patient, right patient) pairs: the order's patient and the reorder's patient."""
-    pats = order_metrics.select("order_id", "patient_id")
-    wrong = pairs.join(eligible.select("order_id", F.col("patient_id").alias("wrong_patient_id")),
-                       "order_id", "left")
-    both = wrong.join(pats.withColumnsRenamed({"order_id": "reorder_id",
-                                               "patient_id": "right_patient_id"}),
-                      "reorder_id", "left")
+    both = pair_patients(pairs, order_metrics)
     return both.groupBy("wrong_patient_id", "right_patient_id").agg(
         _n().alias("n_pairs"), F.count_distinct("ordering_user_id").alias("n_users"))
 

@@ -25,15 +25,9 @@ def rar_chains(spark: SparkSession, root: str) -> DataFrame:
 def patient_confusion_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of patients linked by wrong-patient events, with group size and event count."""
     s = Study(spark, root)
-    links = R.rar_patient_pairs(s.pairs, s.src.order_metrics, s.eligible)
-    comp = connected_components(links, "wrong_patient_id", "right_patient_id")
+    rows = R.pair_patients(s.pairs.select("order_id", "reorder_id"), s.src.order_metrics)
+    comp = connected_components(rows, "wrong_patient_id", "right_patient_id")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    om = s.src.order_metrics.select(F.col("order_id").alias("reorder_id"),
-                                    F.col("patient_id").alias("right_patient_id"))
-    rows = (s.pairs.select("order_id", "reorder_id")
-            .join(s.eligible.select("order_id", F.col("patient_id").alias("wrong_patient_id")),
-                  "order_id", "left")
-            .join(om, "reorder_id", "left"))
     member = comp.select(F.col("vertex").alias("pid"), "component")
     touched = (rows.select("order_id", F.explode(F.array("wrong_patient_id", "right_patient_id")).alias("pid"))
                .join(member, "pid").select("order_id", "component").distinct())

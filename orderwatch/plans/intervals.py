@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.functions.clock import add_days, add_hours, hours_between
 from orderwatch.operators import intervals as iv
+from orderwatch.operators import reports as R
 from orderwatch.operators.extraction import Interrupted
 from orderwatch.plans.detection import RAR_DETECT_SQL
 from orderwatch.plans.enrichment import RAR_EVENT_TABLE_SQL
@@ -123,11 +124,8 @@ def log_rows_per_event(spark: SparkSession, root: str) -> DataFrame:
 
 def event_patient_access_counts(spark: SparkSession, root: str) -> DataFrame:
     study = Study(spark, root)
-    om = study.src.order_metrics.select("order_id", "patient_id")
-    pats = (study.pairs.select("order_id", "reorder_id")
-            .join(om, "order_id", "left").withColumnRenamed("patient_id", "_orig")
-            .join(om.withColumnsRenamed({"order_id": "reorder_id", "patient_id": "_re"}),
-                  "reorder_id", "left"))
+    pats = R.pair_patients(study.pairs.select("order_id", "reorder_id"), study.src.order_metrics) \
+        .withColumnsRenamed({"wrong_patient_id": "_orig", "right_patient_id": "_re"})
     rows = _log_rows_per_event_window(study, ("patient_id",)).join(
         pats.select("order_id", "_orig", "_re"), "order_id")
     per = rows.groupBy("order_id").agg(

@@ -114,7 +114,7 @@ def top_rar_items(spark: SparkSession, root: str) -> DataFrame:
 
 def rar_patient_pairs(spark: SparkSession, root: str) -> DataFrame:
     s = Study(spark, root)
-    return R.rar_patient_pairs(s.pairs, s.src.order_metrics, s.eligible)
+    return R.rar_patient_pairs(s.pairs, s.src.order_metrics)
 
 
 def quick_cancel_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -28,16 +28,20 @@ def create_table(df: DataFrame, target: str) -> None:
 
 
 def write_unique_sorted(df: DataFrame, target: str, key: tuple[str, ...],
-                        existing: DataFrame | None = None, mode: str = "append") -> None:
+                        existing: DataFrame | None = None, mode: str = "append",
+                        unique_by_construction: bool = False) -> None:
     """Write rows ordered by and unique on ``key``; a duplicate key, or one already in
     ``existing`` (the target's current rows), is an error and nothing is written.
 
+    Callers whose rows come straight from a de-duplication on ``key`` pass
+    ``unique_by_construction`` to skip the duplicate check, which would recompute the rows.
     Output files are range-partitioned and sorted on the key, so Parquet min/max statistics
     let readers skip files by time.
     """
-    dupes = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
-    if dupes:
-        raise ContractViolation(f"duplicate key {dupes[0]} in rows to write to {target}")
+    if not unique_by_construction:
+        dupes = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
+        if dupes:
+            raise ContractViolation(f"duplicate key {dupes[0]} in rows to write to {target}")
     if existing is not None:
         clash = df.join(existing.select(*key), list(key), "left_semi").limit(1).collect()
         if clash:
