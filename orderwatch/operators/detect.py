@@ -217,3 +217,9 @@ def previous_order(eligible: DataFrame, cfg: StudyConfig = StudyConfig()) -> Dat
         F.col("_prev.patient_id").alias("prev_patient_id"),
         F.col("_prev.order_ts").alias("prev_order_ts"),
     )
+
+
+def with_detection_time(pairs: DataFrame, as_of=None) -> DataFrame:
+    """Add ``detected_at``: the given instant, or the query's local timestamp when omitted."""
+    value = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+    return pairs.withColumn("detected_at", value)

@@ -163,31 +163,7 @@ def event_rows(details: DataFrame, src: Sources, cfg: StudyConfig = StudyConfig(
     return df.select(*EVENT_COLUMNS)
 
 
-# Declared limits of the event table: columns that may not be null and maximum lengths.
-EVENT_NOT_NULL = ("order_id", "order_kind", "dept_match_yn")
-EVENT_MAX_LENGTH = {
-    "ordering_user_id": 18, "patient_id": 18, "user_role": 66, "provider_type": 66,
-    "user_class": 80, "default_template": 160, "order_kind": 16, "week_begin_str": 10,
-    "day_of_week": 18, "dept_match_yn": 1,
-}
-EVENT_DEFAULT_MAX_LENGTH = 254
-
-
 def event_contract_violations(events: DataFrame) -> DataFrame:
-    """One row per (row, column, rule) the event table's contract forbids.
-
-    All checks run in a single pass: each row yields an array of the rules it breaks, which is
-    exploded and de-duplicated.
-    """
-    checks = []
-    for c in EVENT_NOT_NULL:
-        checks.append(F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name"),
-                                                         F.lit("not_null").alias("rule"))))
-    string_cols = [f.name for f in events.schema.fields if f.dataType.typeName() == "string"]
-    for c in string_cols:
-        limit = EVENT_MAX_LENGTH.get(c, EVENT_DEFAULT_MAX_LENGTH)
-        checks.append(F.when(F.length(c) > limit, F.struct(F.lit(c).alias("column_name"),
-                                                           F.lit("max_length").alias("rule"))))
-    broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return (events.select("order_id", "order_kind", F.explode(broken).alias("v"))
-            .select("order_id", "order_kind", "v.column_name", "v.rule").distinct())
+    """One row per (row, column, rule) the event table's contract forbids."""
+    from orderwatch.sources.contracts import EVENT_TABLE, violations
+    return violations(events, EVENT_TABLE)

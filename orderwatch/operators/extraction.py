@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderwatch.operators.intervals import (
     DONE, EXTRACT_COLUMNS, LEDGER_COLUMNS, LOG_KEY, PENDING, extract_access_log, interval_ledger,
 )
+from orderwatch.sources.contracts import LOG_EXTRACT, enforce_inline
 from orderwatch.sources.sinks import VersionedTable, write_unique_sorted
 
 
@@ -56,6 +57,7 @@ def run_extraction(access_log: DataFrame, intervals: DataFrame, extract_path: st
         if existing is not None:
             rows = rows.join(existing.select(*LOG_KEY), list(LOG_KEY), "left_anti")
         # Rows are de-duplicated on the key and cleared of keys already written.
+        rows = enforce_inline(rows, LOG_EXTRACT)
         write_unique_sorted(rows, extract_path, LOG_KEY, unique_by_construction=True)
         # Rows are written; only now are this batch's intervals marked done.
         done = ledger_table.read().where(F.col("status") == DONE).select(

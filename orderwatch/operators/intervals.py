@@ -63,32 +63,52 @@ def merge_log_intervals(events: DataFrame) -> DataFrame:
     return number_intervals(merged)
 
 
-def reference_interval_chain(events: DataFrame) -> DataFrame:
-    """Merge windows by comparing each with its neighbours only, as the original script did.
-
-    prev_gap and next_gap are clock-hour gaps to the neighbouring windows (0 at either end). A
-    window opening an interval contributes its start, one closing it its stop; the k-th
-    distinct start pairs with the k-th distinct stop. Equal-length windows give the same result
-    as the running-maximum merge; nested windows can split.
-    """
-    w = _windows(events)
+def window_gaps(windows: DataFrame) -> DataFrame:
+    """Clock-hour gaps to the previous window's stop and to the next window's start (0 at ends)."""
     order = Window.partitionBy("ordering_user_id").orderBy("s", "e", "order_id")
-    gaps = w.withColumns({
+    return windows.withColumns({
         "prev_gap": F.coalesce(hour_boundaries(F.lag("e").over(order), F.col("s")), F.lit(0)),
         "next_gap": F.coalesce(hour_boundaries(F.col("e"), F.lead("s").over(order)), F.lit(0)),
     })
+
+
+def classify_boundaries(gaps: DataFrame) -> DataFrame:
+    """Code 0 interior, 1 opens an interval, 2 closes one, 3 both; a negative gap is an overlap."""
     code = (F.when(F.col("prev_gap") >= 0, 1).otherwise(0)
             + F.when(F.col("next_gap") >= 0, 2).otherwise(0))
-    coded = gaps.withColumn("code", code)
-    bounds = (coded.where(F.col("code").isin(1, 3)).select("ordering_user_id", F.lit(1).alias("kind"), F.col("s").alias("ts"))
-              .unionByName(coded.where(F.col("code").isin(2, 3))
-                           .select("ordering_user_id", F.lit(2).alias("kind"), F.col("e").alias("ts"))))
-    ranked = bounds.withColumn("log_ord", F.dense_rank().over(
+    return gaps.withColumn("code", code)
+
+
+def unpivot_boundaries(coded: DataFrame) -> DataFrame:
+    """One row per kept boundary: kind 1 is a start (codes 1, 3), kind 2 a stop (codes 2, 3)."""
+    long = coded.select("ordering_user_id", "code", F.col("s").alias("1"), F.col("e").alias("2")) \
+        .unpivot(["ordering_user_id", "code"], ["1", "2"], "kind", "ts")
+    kind = F.col("kind").cast("int")
+    keep = ((kind == 1) & F.col("code").isin(1, 3)) | ((kind == 2) & F.col("code").isin(2, 3))
+    return long.where(keep).select("ordering_user_id", kind.alias("kind"), "ts")
+
+
+def rank_boundaries(bounds: DataFrame) -> DataFrame:
+    """Number each user's distinct starts, and separately their stops, by time."""
+    return bounds.withColumn("log_ord", F.dense_rank().over(
         Window.partitionBy("ordering_user_id", "kind").orderBy("ts")))
-    paired = (ranked.groupBy("ordering_user_id", "log_ord")
-              .pivot("kind", [1, 2]).agg(F.min("ts"))
-              .withColumnsRenamed({"1": "log_start", "2": "log_stop"}))
-    return number_intervals(paired)
+
+
+def pivot_intervals(ranked: DataFrame) -> DataFrame:
+    """Pair each user's k-th start with their k-th stop."""
+    return (ranked.groupBy("ordering_user_id", "log_ord").pivot("kind", [1, 2]).agg(F.min("ts"))
+            .withColumnsRenamed({"1": "log_start", "2": "log_stop"}))
+
+
+def reference_interval_chain(events: DataFrame) -> DataFrame:
+    """Merge windows by comparing each with its neighbours only, as the original script did.
+
+    A window opening an interval contributes its start, one closing it its stop; the k-th
+    distinct start pairs with the k-th distinct stop. Equal-length windows give the same result
+    as the running-maximum merge; nested windows can split.
+    """
+    coded = classify_boundaries(window_gaps(_windows(events)))
+    return number_intervals(pivot_intervals(rank_boundaries(unpivot_boundaries(coded))))
 
 
 def interval_ledger(intervals: DataFrame, previous: DataFrame | None = None) -> DataFrame:

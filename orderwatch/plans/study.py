@@ -74,10 +74,10 @@ class StudyRun(Study):
     @cached_property
     def events(self) -> DataFrame:
         """The event table after checking the contract and appending this run's rows."""
-        from orderwatch.operators.enrich import EVENT_COLUMNS, event_contract_violations
-        from orderwatch.sources.sinks import append_rows, fail_on_violations
-        rows = stage(self.event_rows(), "rar_event_rows")
-        fail_on_violations(event_contract_violations(rows), "event table")
+        from orderwatch.operators.enrich import EVENT_COLUMNS
+        from orderwatch.sources.contracts import EVENT_TABLE, enforce
+        from orderwatch.sources.sinks import append_rows
+        rows = enforce(stage(self.event_rows(), "rar_event_rows"), EVENT_TABLE)
         append_rows(rows, self.event_table_path, EVENT_COLUMNS)
         return self.spark.read.parquet(self.event_table_path).select(*EVENT_COLUMNS)
 

@@ -46,3 +46,19 @@ def test_event_contract_reports_every_violation(spark):
     assert got == [(1, "Procedure Order", "ordering_user_id", "max_length"), (2, None, "order_kind", "not_null")]
     with pytest.raises(ContractViolation):
         fail_on_violations(event_contract_violations(rows), "event table")
+
+
+def test_inline_contract_fails_the_write_and_commits_nothing(spark):
+    from orderwatch.sources.contracts import LOG_EXTRACT, enforce_inline
+    from orderwatch.sources.tables import SCHEMAS
+    import datetime as dt
+    from decimal import Decimal
+    cols = [f.name for f in SCHEMAS["access_log"].fields][:8]
+    # A made-up log row whose process id is missing.
+    bad = spark.createDataFrame([(Decimal(1), None, dt.datetime(2021, 1, 1), 1, "U", "A", 1, 1)],
+                                ", ".join(f"{c} {t}" for c, t in LOG_EXTRACT.types.items()))
+    path = run_folder(spark, "test-inline") + "/t"
+    with pytest.raises(Exception):
+        enforce_inline(bad.select(*cols), LOG_EXTRACT).write.parquet(path)
+    with pytest.raises(Exception):
+        spark.read.parquet(path).count()
