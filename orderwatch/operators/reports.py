@@ -251,16 +251,25 @@ def stratified_sample(pairs: DataFrame, fraction: float = 0.1, seed: int = 7) ->
     """Exactly ceil(fraction * n) pairs of each order year, chosen by a seeded hash order.
 
     Ranking by a hash of (seed, order_id) makes every subset of that size equally likely
-    under a random hash and gives the same rows for the same seed and input.
+    under a random hash and gives the same rows for the same seed and input. Only rows whose
+    hash falls below a per-year threshold (k plus a safety margin over n) are ranked, so the
+    per-year sort sees about k rows; if a year falls short the full ranking is used, so the
+    result never depends on the threshold.
     """
-    df = pairs.select(F.year("order_ts").alias("year"), "order_id", "ordering_user_id", "order_ts")
-    w = Window.partitionBy("year")
-    ranked = df.withColumns({
-        "_n": F.count(F.lit(1)).over(w),
-        "_r": F.row_number().over(w.orderBy(F.xxhash64(F.lit(seed), "order_id"), "order_id")),
-    })
-    return ranked.where(F.col("_r") <= F.ceil(F.col("_n") * F.lit(fraction))).select(
-        "year", "order_id", "ordering_user_id", "order_ts")
+    df = pairs.select(F.year("order_ts").alias("year"), "order_id", "ordering_user_id", "order_ts",
+                      F.xxhash64(F.lit(seed), "order_id").alias("_h"))
+    sizes = df.groupBy("year").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("long"))
+    # Uniform position of each hash in [0, 1) and a per-year cut with a 4-sigma margin.
+    pos = (F.col("_h").cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
+    cut = F.least(F.lit(1.0), (F.col("_k") + F.lit(4.0) * F.sqrt(F.col("_k")) + F.lit(10.0)) / F.col("_n"))
+    tagged = df.join(F.broadcast(sizes), "year").withColumn("_cand", pos < cut)
+    short = (tagged.groupBy("year", "_k").agg(F.sum(F.col("_cand").cast("long")).alias("_c"))
+             .where(F.col("_c") < F.col("_k")).limit(1).count())
+    ranked = tagged if short else tagged.where("_cand")
+    w = Window.partitionBy("year").orderBy("_h", "order_id")
+    return (ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_k"))
+            .select("year", "order_id", "ordering_user_id", "order_ts"))
 
 
 def repeat_offenders(pairs: DataFrame, min_months: int = 3) -> DataFrame:

@@ -35,3 +35,17 @@ def test_matches_reference_sql(spark, sf001, con, name):
     rows = assert_same_rows(job(spark, sf001), con, sql)
     if name not in ("dangling_references",):
         assert rows, "a comparison of two empty results proves nothing"
+
+
+ODD = ("rar_detect", "eligible_orders", "order_cancellations", "rar_event_table",
+       "merge_log_intervals", "extract_access_log", "load_order_sources", "dangling_references")
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_odd_tables_match_reference_sql(spark, data_root, name):
+    import os
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    job, sql = PAIRS[name]
+    assert_same_rows(job(spark, odd), duck(odd), sql)
