@@ -178,7 +178,10 @@ WHERE EXISTS (SELECT 1 FROM iv WHERE iv.ordering_user_id = a.user_id
 """
 
 INTERVAL_LEDGER_SQL = f"""
-SELECT *, CASE WHEN log_start IS NULL OR log_stop IS NULL OR log_start > log_stop THEN 2 ELSE 0 END AS status
+SELECT *, CASE WHEN log_start IS NULL OR log_stop IS NULL OR log_start > log_stop THEN 2 ELSE 0 END AS status,
+       CASE WHEN log_start IS NULL OR log_stop IS NULL THEN 1 WHEN log_start > log_stop THEN 2 END AS error_number,
+       CASE WHEN log_start IS NULL OR log_stop IS NULL THEN 'interval bound is null'
+            WHEN log_start > log_stop THEN 'interval starts after it stops' END AS error_message
 FROM ({MERGE_LOG_INTERVALS_SQL})
 """
 

@@ -139,3 +139,46 @@ def test_risk_model_ranks_held_out_events(study):
     scored, auc = model.fit_and_score(feats)
     assert scored.count() == study.eligible.count()
     assert auc is None or auc > 0.6
+
+
+def test_previous_month_detection_equals_explicit_range(spark, sf001):
+    got = detection.previous_month_detection(spark, sf001, dt.date(2022, 4, 10))
+    cfg = StudyConfig().with_range(dt.date(2022, 3, 1), dt.date(2022, 3, 31))
+    want = Study(spark, sf001, cfg).pairs
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_masked_export_round_trips_through_crosswalk(spark, sf001):
+    export = enrichment.masked_event_export(spark, sf001)
+    run = StudyRun(spark, sf001)
+    crosswalk = enrichment.mask_users(run.details, "ordering_user_id", enrichment.mask_secret(spark))
+    back = export.join(crosswalk.withColumnRenamed("masked_id", "masked_user_id"), "masked_user_id") \
+        .withColumnRenamed("user_id", "ordering_user_id").drop("masked_user_id")
+    events = run.events
+    assert Counter(back.select(*events.columns).collect()) == Counter(events.collect())
+
+
+def test_interval_status_summary_and_hll_estimates(spark, sf001):
+    from orderwatch.plans import intervals
+    summary = intervals.interval_status_summary(spark, sf001).collect()
+    exact = {r.interval_id: r.n_patients for r in intervals.log_rows_per_interval(spark, sf001).collect()}
+    assert [(r.status, r.n_intervals) for r in summary] == [(0, len(exact))]
+    approx = {r.interval_id: r.approx_patients for r in intervals.approx_patients_per_interval(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    for k, n in exact.items():
+        assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_patient_groups_equal_union_find(spark, sf001, study):
+    got = {r.patient_id: (r.group_id, r.group_size, r.n_events)
+           for r in analysis.patient_confusion_groups(spark, sf001).collect()}
+    rows = R.pair_patients(study.pairs, study.src.order_metrics).collect()
+    edges = [(r.wrong_patient_id, r.right_patient_id) for r in rows
+             if r.wrong_patient_id is not None and r.right_patient_id is not None]
+    comp = _components(edges)
+    sizes = Counter(comp.values())
+    events = Counter()
+    for r in rows:
+        for g in {comp.get(r.wrong_patient_id), comp.get(r.right_patient_id)} - {None}:
+            events[g] += 1
+    assert got == {p: (g, sizes[g], events[g]) for p, g in comp.items()}
