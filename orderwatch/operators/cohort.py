@@ -111,12 +111,11 @@ def eligible_orders(src: Sources, cfg: StudyConfig = StudyConfig()) -> DataFrame
 def eligibility_funnel(src: Sources, cfg: StudyConfig = StudyConfig()) -> DataFrame:
     """Orders left after each eligibility rule in turn: (step, rule, n_remaining).
 
-    One pass computes every rule as a flag; the counts are conditional sums of the running
-    conjunction, so the whole funnel is a single aggregate over the order table.
+    Rule 1 is the range filter, applied at the scan since every later step is a subset of it;
+    the other rules become flags, and the counts are conditional sums of the running
+    conjunction, so the funnel is a single aggregate over the in-range orders.
     """
-    om = src.order_metrics
-    start = F.lit(cfg.start).cast("timestamp_ntz")
-    end = F.lit(cfg.end).cast("timestamp_ntz")
+    om = in_range(src.order_metrics, cfg)
     valid = src.valid_patients.select("patient_id", F.lit(True).alias("_valid")).distinct()
     creators = order_creators(src).select("order_id", "creator_user_id")
     bg = background_users(src.staff, cfg.background_record_type)
@@ -130,8 +129,7 @@ def eligibility_funnel(src: Sources, cfg: StudyConfig = StudyConfig()) -> DataFr
         not_bg = F.lit(False)
     else:
         not_bg = F.col("creator_user_id").isNotNull() & F.col("_bg").isNull()
-    rules = [("in_range", (F.col("order_ts") >= start) & (F.col("order_ts") < end)),
-             ("valid_patient", F.col("_valid").isNotNull())]
+    rules = [("in_range", F.lit(True)), ("valid_patient", F.col("_valid").isNotNull())]
     rules += list(rule_columns(cfg).items())
     rules.append(("not_background_creator", not_bg))
     running = F.lit(True)
