@@ -126,7 +126,7 @@ def score_candidates(resolved: DataFrame) -> DataFrame:
 
 def match_pairs(scored: DataFrame, retract_limit: int, reorder_limit: int,
                 keep: tuple[str, ...] = ()) -> DataFrame:
-    """Events among scored candidates for the given limits, with the reference columns.
+    """Events among scored candidates for the given limits, with the pair columns.
 
     The reorder is the medication successor whenever there is one, even when only the
     procedure rule matched; this only matters for an order with both item ids.

@@ -100,8 +100,8 @@ def pivot_intervals(ranked: DataFrame) -> DataFrame:
             .withColumnsRenamed({"1": "log_start", "2": "log_stop"}))
 
 
-def reference_interval_chain(events: DataFrame) -> DataFrame:
-    """Merge windows by comparing each with its neighbours only, as the original script did.
+def neighbour_interval_chain(events: DataFrame) -> DataFrame:
+    """Merge windows by comparing each only with its neighbours (the neighbour-comparison method).
 
     A window opening an interval contributes its start, one closing it its stop; the k-th
     distinct start pairs with the k-th distinct stop. Equal-length windows give the same result

@@ -41,7 +41,7 @@ def rar_by_year_month(pairs: DataFrame) -> DataFrame:
 
 
 def count_roles(pairs: DataFrame) -> DataFrame:
-    """Rows with a role and distinct roles; the two numbers the original snippet conflated."""
+    """Rows with a role, and the number of distinct roles: two different numbers."""
     return pairs.agg(F.count("user_role").alias("n_roles"),
                      F.count_distinct("user_role").alias("n_distinct_roles"))
 

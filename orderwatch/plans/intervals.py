@@ -19,8 +19,8 @@ def merge_log_intervals(spark: SparkSession, root: str) -> DataFrame:
     return StudyRun(spark, root).intervals
 
 
-def reference_interval_chain(spark: SparkSession, root: str) -> DataFrame:
-    return iv.reference_interval_chain(StudyRun(spark, root).events)
+def neighbour_interval_chain(spark: SparkSession, root: str) -> DataFrame:
+    return iv.neighbour_interval_chain(StudyRun(spark, root).events)
 
 
 def interval_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +151,7 @@ SELECT row_number() OVER (ORDER BY ordering_user_id, log_ord) AS interval_id, or
        CAST(log_ord AS BIGINT) AS log_ord, log_start, log_stop FROM g
 """
 
-REFERENCE_INTERVAL_CHAIN_SQL = f"""
+NEIGHBOUR_INTERVAL_CHAIN_SQL = f"""
 WITH w AS (SELECT DISTINCT ordering_user_id, log_window_start AS s, log_window_stop AS e, order_id
            FROM ({RAR_EVENT_TABLE_SQL})),
 o AS (SELECT *,

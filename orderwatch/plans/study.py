@@ -38,7 +38,11 @@ class Study:
     @cached_property
     def pairs(self) -> DataFrame:
         """Detected pairs, staged once for every later step that reads them."""
-        scored = self.__dict__.get("scored") or detect.scored_candidates(self.eligible, self.cfg)
+        # Reuse staged candidates when a limit grid already needed them.
+        if "scored" in self.__dict__:
+            scored = self.scored
+        else:
+            scored = detect.scored_candidates(self.eligible, self.cfg)
         return stage(detect.match_pairs(scored, self.cfg.retract_limit, self.cfg.reorder_limit),
                      "rar_pairs")
 

@@ -13,7 +13,7 @@ PAIRS = {
     "rar_preview": (enrichment.rar_preview, enrichment.RAR_PREVIEW_SQL),
     "rar_event_table": (enrichment.rar_event_table, enrichment.RAR_EVENT_TABLE_SQL),
     "merge_log_intervals": (intervals.merge_log_intervals, intervals.MERGE_LOG_INTERVALS_SQL),
-    "reference_interval_chain": (intervals.reference_interval_chain, intervals.REFERENCE_INTERVAL_CHAIN_SQL),
+    "neighbour_interval_chain": (intervals.neighbour_interval_chain, intervals.NEIGHBOUR_INTERVAL_CHAIN_SQL),
     "extract_access_log": (intervals.extract_access_log, intervals.EXTRACT_ACCESS_LOG_SQL),
     "log_rows_per_event": (intervals.log_rows_per_event, intervals.LOG_ROWS_PER_EVENT_SQL),
     "rar_patient_pairs": (reports.rar_patient_pairs, reports.RAR_PATIENT_PAIRS_SQL),

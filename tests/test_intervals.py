@@ -47,10 +47,10 @@ def test_duplicate_events_and_numbering(spark):
     assert len(out) == 1 and out[0].interval_id == 1 and out[0].log_ord == 1
 
 
-def test_equal_lengths_match_reference_chain(spark):
+def test_equal_lengths_match_neighbour_chain(spark):
     times = [I1, T(2021, 3, 11, 10, 5), T(2021, 5, 1, 10, 5), T(2021, 5, 31, 22, 1), T(2021, 7, 1)]
     ev = events(spark, times)
-    assert sorted(iv.merge_log_intervals(ev).collect()) == sorted(iv.reference_interval_chain(ev).collect())
+    assert sorted(iv.merge_log_intervals(ev).collect()) == sorted(iv.neighbour_interval_chain(ev).collect())
 
 
 def test_nested_windows(spark):
@@ -61,7 +61,7 @@ def test_nested_windows(spark):
     ev = spark.createDataFrame(rows, "order_id long, ordering_user_id string, "
                                      "log_window_start timestamp_ntz, log_window_stop timestamp_ntz")
     assert spans(iv.merge_log_intervals(ev)) == [(base, base + dt.timedelta(hours=100))]
-    assert spans(iv.reference_interval_chain(ev)) == [(base, base + dt.timedelta(hours=20)),
+    assert spans(iv.neighbour_interval_chain(ev)) == [(base, base + dt.timedelta(hours=20)),
                                                       (base + dt.timedelta(hours=30), base + dt.timedelta(hours=40))]
 
 
