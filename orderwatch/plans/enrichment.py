@@ -19,11 +19,13 @@ MASK_SECRET_CONF = "spark.orderwatch.mask.secret"
 
 
 def rar_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair labelled with encounter type, order type, order name and department for a reviewer."""
     study = Study(spark, root)
     return enrich.rar_preview(study.pairs, study.src)
 
 
 def rar_details(spark: SparkSession, root: str) -> DataFrame:
+    """Procedure and medication details of each pair; pairs missing a subtype, department or reorder row drop out."""
     return StudyRun(spark, root).details
 
 
@@ -33,14 +35,17 @@ def rar_event_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_contract_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every event-table contract violation of the event rows, before anything is written."""
     return enrich.event_contract_violations(StudyRun(spark, root).event_rows())
 
 
 def department_type(spark: SparkSession, root: str) -> DataFrame:
+    """Each detail row classified as ED, ICU or other by its ordering department."""
     return enrich.department_type(StudyRun(spark, root).details)
 
 
 def event_user_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Staff attributes of each detail row's ordering user."""
     run = StudyRun(spark, root)
     return enrich.event_user_facts(run.details, run.src.staff)
 
@@ -63,10 +68,12 @@ def mask_users(df: DataFrame, column: str, secret: str) -> DataFrame:
 
 
 def mask_ordering_users(spark: SparkSession, root: str) -> DataFrame:
+    """Crosswalk from each ordering user in the detail rows to a salted one-way mask."""
     return mask_users(StudyRun(spark, root).details, "ordering_user_id", mask_secret(spark))
 
 
 def mask_creator_users(spark: SparkSession, root: str) -> DataFrame:
+    """Crosswalk from each order creator in the detail rows to a salted one-way mask."""
     return mask_users(StudyRun(spark, root).details, "creator_user_id", mask_secret(spark))
 
 

@@ -16,18 +16,22 @@ from orderwatch.sources.tables import read_table
 
 
 def merge_log_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered review intervals merged from each user's event log windows."""
     return StudyRun(spark, root).intervals
 
 
 def neighbour_interval_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Review intervals by the neighbour-comparison method, for reconciliation with the merge."""
     return iv.neighbour_interval_chain(StudyRun(spark, root).events)
 
 
 def interval_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction status of every review interval (a fresh ledger: pending or failed)."""
     return iv.interval_ledger(StudyRun(spark, root).intervals)
 
 
 def interval_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Intervals and covered hours per ledger status."""
     ledger = iv.interval_ledger(StudyRun(spark, root).intervals)
     return ledger.groupBy("status").agg(
         F.count(F.lit(1)).alias("n_intervals"),
@@ -60,6 +64,7 @@ def peek_access_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def access_log_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Audit-log keys held by more than one row, with how many distinct rows share them."""
     log = read_table(spark, root, "access_log")
     full = F.struct(*[F.col(c) for c in log.columns])
     return (log.groupBy(*iv.LOG_KEY)
@@ -68,6 +73,7 @@ def access_log_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_rows_per_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Extracted log rows, patients and hours of each review interval."""
     run = StudyRun(spark, root)
     rows = iv.log_rows_in_intervals(run.src.access_log.select(*iv.EXTRACT_COLUMNS), run.intervals,
                                     keep=("interval_id",))
@@ -90,6 +96,7 @@ def approx_patients_per_interval(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interval_coverage_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Per flagged user: intervals, covered hours, first start and last stop."""
     return StudyRun(spark, root).intervals.groupBy("ordering_user_id").agg(
         F.count(F.lit(1)).alias("n_intervals"),
         F.sum(hours_between("log_start", "log_stop")).alias("total_hours"),
@@ -113,6 +120,7 @@ def _log_rows_per_event_window(study: Study, cols: tuple[str, ...]) -> DataFrame
 
 
 def log_rows_per_event(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct-key log rows and patients in each event's own window."""
     study = Study(spark, root)
     rows = _log_rows_per_event_window(study, ("patient_id",))
     per = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_rows"),
@@ -123,6 +131,7 @@ def log_rows_per_event(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_patient_access_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often the user opened the original and the reorder patient's chart in the event window."""
     study = Study(spark, root)
     pats = R.pair_patients(study.pairs.select("order_id", "reorder_id"), study.src.order_metrics) \
         .withColumnsRenamed({"wrong_patient_id": "_orig", "right_patient_id": "_re"})

@@ -15,122 +15,150 @@ from orderwatch.sources.tables import Sources
 
 
 def count_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Number of detected pairs."""
     return R.count_pairs(Study(spark, root).pairs)
 
 
 def count_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs per calendar year of the original order."""
     return R.count_by_year(Study(spark, root).pairs)
 
 
 def count_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs per month number, all years pooled."""
     return R.count_by_month(Study(spark, root).pairs)
 
 
 def rar_by_year_month(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs and users per calendar month, years kept apart."""
     return R.rar_by_year_month(Study(spark, root).pairs)
 
 
 def count_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs with a user role, and distinct roles."""
     return R.count_roles(Study(spark, root).pairs)
 
 
 def audit_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Rows against distinct order and reorder ids of the pairs."""
     return R.audit_pairs(Study(spark, root).pairs)
 
 
 def audit_details(spark: SparkSession, root: str) -> DataFrame:
+    """Rows against distinct ids after details are attached, exposing drops and duplication."""
     return R.audit_details(StudyRun(spark, root).details)
 
 
 def event_date_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last order date in the event table."""
     return R.event_date_span(StudyRun(spark, root).events)
 
 
 def estimate_log_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Events per year and the implied audit-log volume at the planning estimate per event."""
     run = StudyRun(spark, root)
     return R.estimate_log_volume(run.events, run.cfg.log_rows_per_event)
 
 
 def orders_per_flagged_user(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible orders of each user with at least one pair."""
     s = Study(spark, root)
     return R.orders_per_flagged_user(s.eligible, s.pairs)
 
 
 def rar_rate_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's pairs relative to their eligible orders."""
     s = Study(spark, root)
     return R.rar_rate_by_user(s.eligible, s.pairs)
 
 
 def rar_by_role(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs and eligible orders per ordering provider type."""
     s = Study(spark, root)
     return R.rar_by_role(s.eligible, s.pairs)
 
 
 def rar_by_hospital_service(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs and users per hospital service."""
     return R.rar_by_hospital_service(Study(spark, root).pairs)
 
 
 def rar_weekly_by_department_type(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly detail rows and orders per department type."""
     run = StudyRun(spark, root)
     return R.rar_weekly_by_department_type(enrich.department_type(run.details), run.details)
 
 
 def rar_by_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs by weekday and hour of the original order."""
     return R.rar_by_weekday_hour(Study(spark, root).pairs)
 
 
 def dept_match_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Event rows per order kind and same-department flag."""
     return R.dept_match_summary(StudyRun(spark, root).events)
 
 
 def rar_by_encounter_type(spark: SparkSession, root: str) -> DataFrame:
+    """Event rows and orders per (original, reorder) encounter type."""
     return R.rar_by_encounter_type(StudyRun(spark, root).events)
 
 
 def dept_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Event rows and orders per (original, reorder) department name."""
     return R.dept_pair_counts(StudyRun(spark, root).events)
 
 
 def rar_by_template(spark: SparkSession, root: str) -> DataFrame:
+    """Event rows, orders and users per default template of the creator."""
     return R.rar_by_template(StudyRun(spark, root).events)
 
 
 def event_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Event keys multiplied by creators holding several provider records."""
     return R.event_fanout(StudyRun(spark, root).events)
 
 
 def period_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs per retract and reorder period in minutes."""
     return R.period_histogram(Study(spark, root).pairs)
 
 
 def top_rar_users(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty users with the most pairs."""
     return R.top_rar_users(Study(spark, root).pairs)
 
 
 def top_rar_items(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty order names most often retracted and reordered."""
     s = Study(spark, root)
     return R.top_rar_items(enrich.rar_preview(s.pairs, s.src))
 
 
 def rar_patient_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs and users per (wrong patient, right patient)."""
     s = Study(spark, root)
     return R.rar_patient_pairs(s.pairs, s.src.order_metrics)
 
 
 def quick_cancel_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, the share of eligible orders cancelled within the retract limit."""
     s = Study(spark, root)
     return R.quick_cancel_rates(s.eligible, s.cfg.retract_limit)
 
 
 def rar_by_session(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs and first order time per login session."""
     return R.rar_by_session(Study(spark, root).pairs)
 
 
 def daily_order_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible orders, patients and cancellations per user and day."""
     return R.daily_order_volume(Study(spark, root).eligible)
 
 
 def background_creator_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly orders created by background accounts, which the detector excludes."""
     src = Sources.load(spark, root)
     return R.background_creator_orders(src.order_metrics, cohort.order_creators(src),
                                        cohort.background_users(src.staff))
@@ -158,6 +186,7 @@ LINKS = (
 
 
 def dangling_references(spark: SparkSession, root: str) -> DataFrame:
+    """References between source tables that point at nothing, per link."""
     src = Sources.load(spark, root)
     parts = [R.dangling_count(t, getattr(src, t), c, getattr(src, tt), tc)
              for t, c, tt, tc in LINKS]
@@ -165,10 +194,12 @@ def dangling_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_period_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of retract and reorder periods."""
     return R.period_quantiles(Study(spark, root).pairs)
 
 
 def approx_heavy_access_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users holding at least 1% of audit-log rows, with their share."""
     return R.heavy_access_users(Sources.load(spark, root).access_log)
 
 
@@ -178,6 +209,7 @@ def rar_repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    """A reproducible sample of pairs for chart review, exact size per year."""
     return R.stratified_sample(Study(spark, root).pairs, fraction, seed)
 
 
