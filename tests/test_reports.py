@@ -182,3 +182,14 @@ def test_patient_groups_equal_union_find(spark, sf001, study):
         for g in {comp.get(r.wrong_patient_id), comp.get(r.right_patient_id)} - {None}:
             events[g] += 1
     assert got == {p: (g, sizes[g], events[g]) for p, g in comp.items()}
+
+
+def test_empty_range_flows_through_every_stage(spark, sf001):
+    cfg = StudyConfig().with_range(dt.date(1990, 1, 1), dt.date(1990, 2, 1))
+    run = StudyRun(spark, sf001, cfg)
+    assert run.pairs.count() == 0 and run.details.count() == 0
+    assert run.events.count() == 0 and run.intervals.count() == 0
+    assert run.extract().count() == 0
+    assert R.stratified_sample(run.pairs).count() == 0
+    grid = detect.limit_grid(run.scored, 15).collect()
+    assert len(grid) == 225 and all(r.n_events == 0 for r in grid)
