@@ -223,3 +223,26 @@ def with_detection_time(pairs: DataFrame, as_of=None) -> DataFrame:
     """Add ``detected_at``: the given instant, or the query's local timestamp when omitted."""
     value = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
     return pairs.withColumn("detected_at", value)
+
+
+def same_patient_reorders(resolved: DataFrame, retract_limit: int = 10,
+                          reorder_limit: int = 10) -> DataFrame:
+    """Candidates re-placed for the same patient within the limits: ordinary corrections.
+
+    The same look-ahead and limits as the detector, but the next order and the same-item
+    reorder are for the order's own patient. They serve as the control group when reading
+    wrong-patient rates.
+    """
+    c = F.col("retract_ts")
+
+    def same(r: str):
+        rt = F.col(f"{r}.order_ts")
+        return F.coalesce(
+            (F.col("next_patient_id") == F.col(f"{r}.patient_id"))
+            & (F.col(f"{r}.patient_id") == F.col("patient_id"))
+            & rt.isNotNull() & (rt != F.col("order_ts")) & (c < rt)
+            & (minute_boundaries(c, rt) <= reorder_limit), F.lit(False))
+
+    quick = F.coalesce(minute_boundaries("order_ts", c) <= retract_limit, F.lit(False))
+    return resolved.where(quick & (same("med_r") | same("proc_r"))).select(
+        "order_id", "ordering_user_id", "order_ts", "retract_ts")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.operators import model
+from orderwatch.operators import detect, model
 from orderwatch.operators import reports as R
 from orderwatch.operators.graph import connected_components
 from orderwatch.plans.study import Study
@@ -42,3 +42,19 @@ def rar_risk_model(spark: SparkSession, root: str) -> DataFrame:
     s = Study(spark, root)
     scored, _ = model.fit_and_score(model.order_features(s.eligible, s.pairs, s.cfg.retract_limit))
     return scored
+
+
+def correction_vs_wrong_patient(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: same-patient corrections and wrong-patient events under the same rules."""
+    s = Study(spark, root)
+    resolved = detect.resolve_same_instant(detect.prune_candidates(detect.look_ahead(s.eligible, s.cfg)))
+    corrections = detect.same_patient_reorders(resolved, s.cfg.retract_limit, s.cfg.reorder_limit) \
+        .groupBy("ordering_user_id").agg(F.count(F.lit(1)).alias("n_corrections"))
+    events = s.pairs.groupBy("ordering_user_id").agg(F.count(F.lit(1)).alias("n_wrong_patient"))
+    both = corrections.join(events, "ordering_user_id", "full")
+    return both.select(
+        "ordering_user_id",
+        F.coalesce("n_corrections", F.lit(0)).alias("n_corrections"),
+        F.coalesce("n_wrong_patient", F.lit(0)).alias("n_wrong_patient"),
+    ).withColumn("wrong_patient_share",
+                 F.col("n_wrong_patient") / (F.col("n_wrong_patient") + F.col("n_corrections")))

@@ -100,3 +100,13 @@ def test_reorder_past_range_end(spark):
 def test_invalid_patient_is_invisible(spark):
     orders = [order(1, "A", X, ts("10:00")), order(2, "B", X, ts("10:05"))]
     assert run(spark, orders, [cancel(1, ts("10:03"))], patients=["A"]) == []
+
+
+def test_same_patient_reorder_is_a_correction(spark):
+    src = sources(spark, [order(1, "A", X, ts("10:00")), order(2, "A", X, ts("10:05")),
+                          order(3, "C", Y, ts("11:00")), order(4, "D", Y, ts("11:05"))],
+                  [cancel(1, ts("10:03")), cancel(3, ts("11:03"))])
+    resolved = detect.resolve_same_instant(detect.prune_candidates(
+        detect.look_ahead(cohort.eligible_orders(src, StudyConfig()))))
+    assert [r.order_id for r in detect.same_patient_reorders(resolved).collect()] == [1]
+    assert [r.order_id for r in detect.detect_pairs(cohort.eligible_orders(src, StudyConfig())).collect()] == [3]
