@@ -142,22 +142,19 @@ rar AS (
          fp AS (PARTITION BY ordering_user_id, proc_id, order_ts ORDER BY order_id DESC)),
 matched AS (
   SELECT *,
-    CASE WHEN next_pat = m_pat AND next_pat <> patient_id AND retract_period IS NOT NULL THEN
-      CASE WHEN m_ts IS NULL THEN NULL
-           WHEN m_ts = order_ts OR date_diff('minute', retract_ts, m_ts) > {reorder_limit} THEN NULL
-           WHEN retract_ts >= m_ts THEN NULL ELSE m_id END END AS match_m,
-    CASE WHEN next_pat = p_pat AND next_pat <> patient_id AND retract_period IS NOT NULL THEN
-      CASE WHEN p_ts IS NULL THEN NULL
-           WHEN p_ts = order_ts OR date_diff('minute', retract_ts, p_ts) > {reorder_limit} THEN NULL
-           WHEN retract_ts >= p_ts THEN NULL ELSE p_id END END AS match_p
+    coalesce(next_pat = m_pat AND next_pat <> patient_id AND retract_period IS NOT NULL
+             AND m_ts IS NOT NULL AND m_ts <> order_ts AND retract_ts < m_ts
+             AND date_diff('minute', retract_ts, m_ts) <= {reorder_limit}, false) AS med_match,
+    coalesce(next_pat = p_pat AND next_pat <> patient_id AND retract_period IS NOT NULL
+             AND p_ts IS NOT NULL AND p_ts <> order_ts AND retract_ts < p_ts
+             AND date_diff('minute', retract_ts, p_ts) <= {reorder_limit}, false) AS proc_match
   FROM rar)
 SELECT order_id, ordering_user_id, order_ts, retract_ts, CAST(retract_period AS INTEGER) AS retract_period,
-       CASE WHEN m_id IS NOT NULL THEN m_id ELSE p_id END AS reorder_id,
-       CASE WHEN m_ts IS NOT NULL THEN m_ts ELSE p_ts END AS reorder_ts,
+       coalesce(m_id, p_id) AS reorder_id, coalesce(m_ts, p_ts) AS reorder_ts,
        CAST(coalesce(date_diff('minute', retract_ts, m_ts), date_diff('minute', retract_ts, p_ts)) AS INTEGER)
          AS reorder_period,
        user_role, hospital_service, session_key
-FROM matched WHERE match_m IS NOT NULL OR match_p IS NOT NULL
+FROM matched WHERE med_match OR proc_match
 """
 
 
