@@ -17,3 +17,20 @@ def test_detection_plan_is_jvm_only(spark, sf001):
         assert bad not in text
     scan = plan_text(eligible)
     assert "PushedFilters: [IsNotNull(order_ts), GreaterThanOrEqual(order_ts" in scan
+
+
+def test_log_extract_plan_prunes_and_broadcasts(spark, sf001):
+    from orderwatch.operators import intervals as iv
+    from orderwatch.plans.study import StudyRun
+    run = StudyRun(spark, sf001)
+    df = iv.extract_access_log(run.src.access_log, run.intervals)
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = plan_text(df)
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    assert "BroadcastHashJoin" in text
+    assert "GreaterThanOrEqual(access_ts" in text and "LessThanOrEqual(access_ts" in text
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in text
