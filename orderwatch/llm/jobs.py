@@ -8,13 +8,16 @@ quality, toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embe
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.llm import host_reputation, language_id, packing, toxicity
+from orderwatch.llm import fingerprints, host_reputation, language_id, mixing, packing, surrogates, toxicity
 from orderwatch.llm.folds import held_out
 
+#: Shares of the training tokens by the domain that labels teach.
+DOMAIN_TARGETS = {"good": 0.93, "low quality": 0.05, "toxic": 0.02}
 #: Editors' decisions on parts of the web: (verdict, host/path).
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -54,8 +57,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every whole document, learned from the labels outside the held-out fifth."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out())
-    model = toxicity.train(documents.join(labels, "doc_id"))
+    model = toxicity.train(documents, table(spark, folder, "labels").where(~held_out()))
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -63,3 +65,36 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of every document lies in training sequences of 2048 tokens."""
     return packing.pack(table(spark, folder, "documents"), tokenizer_file())
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates are computed with, from spark.orderwatch.surrogate.key.
+
+    A session without one gets a random key, so its surrogates can't be linked to other runs'.
+    """
+    key = spark.conf.get("spark.orderwatch.surrogate.key", None)
+    return key or secrets.token_hex(32)
+
+
+def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return surrogates.replace_private(table(spark, folder, "documents"), surrogate_key(spark))
+
+
+def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, domain) of the labelled documents: toxic, low quality or good."""
+    return table(spark, folder, "labels").select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(
+        F.col("quality") == 0, "low quality").when(F.col("quality") == 1, "good").alias("domain"))
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that domains reach their shares of as many tokens as there are."""
+    documents = table(spark, folder, "documents")
+    rates, domains = mixing.document_rates(documents, labelled_domains(spark, folder), DOMAIN_TARGETS)
+    return rates.select("doc_id", "tokens", F.map_from_arrays(
+        F.array(*map(F.lit, domains)), F.col("posteriors")).alias("domains"), "rate")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and of an edited version, with their likeness."""
+    return fingerprints.compare_edits(table(spark, folder, "documents").select("doc_id", "text"))

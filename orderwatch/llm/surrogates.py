@@ -16,3 +16,183 @@ texts themselves are read once more to be rewritten and only meet that list.
 """
 
 from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from orderwatch.sources.staging import stage
+
+#: Titles that introduce a person, by the gender they show.
+TITLES = {"m": ("Mr", "Herr", "Monsieur", "Señor", "Господин", "Κύριος"),
+          "f": ("Mrs", "Ms", "Frau", "Madame", "Señora", "Госпожа", "Κυρία")}
+#: Letters that surrogate names are built from, and the endings of given names, by script.
+SCRIPTS = {"Cyrillic": ("бвдзклмнпрст", "аеиоу", {"m": "н", "f": "на"}),
+           "Greek": ("βγδκλμνπρστφ", "αεηιο", {"m": "ς", "f": "α"}),
+           "Latin": ("bdfgklmnprstv", "aeiou", {"m": "n", "f": "na"})}
+NAME = r"\p{Lu}[\p{L}'-]{1,40}"
+PATTERNS = (
+    r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,6}",
+    r"(?<=(?:token|secret|password|api_key|apikey) ?[=:] ?[\"'])[^\"'\s]{8,256}(?=[\"'])",
+    r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
+    r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
+    rf"\b(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? {NAME}(?: {NAME})?",
+)
+MENTION = "|".join(PATTERNS)
+MOST_ATTEMPTS = 40
+
+
+def _units(mention: Column) -> Column:
+    """The entities that a mention names: array of (kind, norm).
+
+    All spellings of an entity have one norm: addresses without case, numbers without
+    separators and country code, names without case. A person is a surname and perhaps a given
+    name, so that later mentions by surname alone still match.
+    """
+    digits = F.regexp_replace(mention, r"\D", "")
+    title, names = F.substring_index(mention, " ", 1), F.split(mention, " ")
+    female = F.rtrim(title, F.lit(".")).isin(*TITLES["f"])
+
+    def unit(kind: Column | str, norm: Column) -> Column:
+        return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), norm.alias("norm"))
+
+    surname = unit("surname", F.lower(F.element_at(names, -1)))
+    given = unit(F.when(female, "given f").otherwise("given m"), F.lower(F.element_at(names, 2)))
+    return (F.when(mention.contains("@"), F.array(unit("email", F.lower(mention))))
+            .when(mention.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), F.array(unit("network", mention)))
+            .when(mention.rlike(r"^[\d +().-]+$"), F.array(F.when(
+                F.length(digits) >= 13, unit("card", digits)).otherwise(unit("phone", F.right(digits, F.lit(10))))))
+            .when(mention.rlike(rf"^({'|'.join(t for ts in TITLES.values() for t in ts)})\.? "),
+                  F.when(F.size(names) > 2, F.array(surname, given)).otherwise(F.array(surname)))
+            .otherwise(F.array(unit("secret", mention))))
+
+
+def _draw(seed: Column, place: Column | int, size: int) -> Column:
+    place = F.lit(place) if isinstance(place, int) else place
+    return F.pmod(F.xxhash64(seed, place), F.lit(size)).cast("int")
+
+
+def _pick(letters: str, number: Column) -> Column:
+    return F.lit(letters).substr(number + 1, F.lit(1))
+
+
+def _same_layout(norm: Column, seed: Column) -> Column:
+    """Digits for digits, letters for letters (hexadecimal for hexadecimal), the rest as it is."""
+    hexadecimal = norm.rlike("^[0-9a-f]+$")
+    return F.array_join(F.transform(F.split(norm, ""), lambda c, i: (
+        F.when(c.rlike("[0-9]"), _pick("0123456789", _draw(seed, i, 10)))
+        .when(hexadecimal, _pick("abcdef", _draw(seed, i, 6)))
+        .when(c.rlike("[a-z]"), _pick("abcdefghijklmnopqrstuvwxyz", _draw(seed, i, 26)))
+        .when(c.rlike("[A-Z]"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", _draw(seed, i, 26))).otherwise(c))), "")
+
+
+def _check_digit(digits: Column) -> Column:
+    """The digit that completes a card number under the usual modulus-10 rule."""
+    doubled = F.transform(F.split(F.reverse(digits), ""), lambda c, i: F.when(
+        i % 2 == 0, F.floor(c.cast("int") * 2 / 10) + c.cast("int") * 2 % 10).otherwise(c.cast("int")))
+    total = F.aggregate(doubled, F.lit(0).cast("bigint"), lambda a, d: a + d)
+    return ((10 - total % 10) % 10).cast("string")
+
+
+def _stem(seed: Column, syllables: Column, consonants: str, vowels: str) -> Column:
+    def syllable(i: Column) -> Column:
+        return F.concat(_pick(consonants, _draw(seed, i, len(consonants))), _pick(vowels, _draw(seed, -i, len(vowels))))
+
+    return F.array_join(F.transform(F.sequence(F.lit(1), syllables), syllable), "")
+
+
+def surrogate(kind: Column, norm: Column, attempt: Column, key: str) -> Column:
+    """The replacement of an entity, in its norm's form."""
+    seed = F.sha2(F.concat_ws("\n", F.lit(key), kind, attempt.cast("string"), norm), 256)
+    mapped = _same_layout(norm, seed)
+    ending = F.substring_index(norm, ".", -1)
+    card = F.concat(F.left(norm, F.lit(1)), mapped.substr(F.lit(2), F.length(norm) - 2))
+    names = F.when(F.lit(False), norm)
+    for script, (consonants, vowels, endings) in SCRIPTS.items():
+        ending_of_name = F.when(kind == "given f", endings["f"]).when(kind == "given m", endings["m"]).otherwise("")
+        names = names.when(norm.rlike(rf"^\p{{Is{script}}}"),
+                           F.concat(_stem(seed, 3 + attempt, consonants, vowels), ending_of_name))
+    return (F.when(kind.isin("surname", "given f", "given m"), names.otherwise(mapped))
+            .when(kind == "card", F.concat(card, _check_digit(card)))
+            .when(kind == "network", F.concat_ws(".", *[(_draw(seed, i, 254) + 1).cast("string") for i in range(4)]))
+            .when(kind == "email", F.concat(F.left(mapped, F.length(norm) - F.length(ending)), ending))
+            .otherwise(mapped))
+
+
+def _rewritten(mention: Column, units: Column, replacements: Column) -> Column:
+    """The surrogates of a mention's units in the mention's own layout and case."""
+    first, norm = replacements[0], units[0]["norm"]
+    total = F.length(F.regexp_replace(mention, r"\D", ""))
+
+    def digit(c: Column, i: Column) -> Column:
+        place = F.length(F.regexp_replace(F.left(mention, i + 1), r"\D", "")) - total + F.length(norm)
+        return F.when(c.rlike("[0-9]") & (place > 0), first.substr(place, F.lit(1))).otherwise(c)
+
+    shown = F.when(F.substring_index(mention, " ", -1).rlike(r"^\p{Lu}{2,}$"), F.upper(first)).otherwise(F.initcap(first))
+    given = F.when(F.size(units) > 1, F.concat(F.lit(" "), F.initcap(F.try_element_at(replacements, F.lit(2)))))
+    return (F.when(units[0]["kind"] == "surname", F.concat(
+                F.substring_index(mention, " ", 1), F.coalesce(given, F.lit("")), F.lit(" "), shown))
+            .when(units[0]["kind"].isin("card", "phone"),
+                  F.array_join(F.transform(F.split(mention, ""), digit), ""))
+            .otherwise(first))
+
+
+def settle_attempts(entities: DataFrame, key: str) -> DataFrame:
+    """(kind, norm, attempt) of the entities whose first surrogate clashes.
+
+    ``entities`` holds distinct (kind, norm). Of those that share a surrogate the smallest norm
+    keeps it; the others, and any whose surrogate is itself an entity of the corpus, try again.
+    Each round writes all entities with their current attempt, so a lost executor costs a reread.
+    """
+    known = entities.select("kind", F.col("norm").alias("found"), F.lit(True).alias("taken"))
+    current = entities.withColumn("attempt", F.lit(0))
+    for _ in range(MOST_ATTEMPTS):
+        drawn = current.withColumn("found", surrogate(F.col("kind"), F.col("norm"), F.col("attempt"), key))
+        # The kept one of equal surrogates is the one settled first.
+        first = F.min(F.struct("attempt", "norm")).over(Window.partitionBy("kind", "found"))["norm"]
+        judged = stage(drawn.join(known, ["kind", "found"], "left").withColumn(
+            "again", F.col("taken").isNotNull() | (F.col("norm") != first)), "surrogates", view=False)
+        if judged.where("again").isEmpty():
+            return judged.where("attempt > 0").select("kind", "norm", "attempt")
+        current = judged.select("kind", "norm", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
+    raise RuntimeError("too many entities for the surrogates of their form")
+
+
+def replace_private(documents: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text",
+                    replaced: str = "n_replaced") -> DataFrame:
+    """``documents`` with every entity in ``text`` replaced, and how many mentions were.
+
+    All rows and other columns stay as they are, repeated rows too; null texts stay null with 0
+    replaced. A column that already has the name ``replaced`` is replaced.
+    """
+    work = "_private"
+    while any(c.startswith(work) for c in documents.columns):
+        work += "_"
+    mentions = F.when(F.col(text).rlike(MENTION), F.regexp_extract_all(F.col(text), F.lit(MENTION), F.lit(0)))
+    found = stage(documents.select(F.col(doc_id).alias("id"), F.explode(mentions).alias("mention"))
+                  .select("id", F.explode(_units(F.col("mention"))).alias("unit")).select("id", "unit.*")
+                  .distinct(), "mentions", view=False)
+    retried = settle_attempts(found.select("kind", "norm").distinct(), key)
+    # Per document: entities that don't use their first surrogate. A document has few of them.
+    attempts = stage(found.join(retried, ["kind", "norm"]).groupBy(F.col("id").alias(f"{work}_id")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.concat_ws("\n", "kind", "norm"), "attempt"))).alias(f"{work}_tries")),
+        "surrogate_attempts", view=False)
+
+    def replacement(mention: Column) -> Column:
+        units = _units(mention)
+
+        def one(unit: Column) -> Column:
+            name = F.concat_ws("\n", unit["kind"], unit["norm"])
+            attempt = F.coalesce(F.try_element_at(F.col(f"{work}_tries"), name), F.lit(0))
+            return surrogate(unit["kind"], unit["norm"], attempt, key)
+
+        return _rewritten(mention, units, F.transform(units, one))
+
+    between = F.split(F.col(text), MENTION, -1)
+    joined = documents.join(attempts, documents[doc_id] == attempts[f"{work}_id"], "left")
+    return (joined.withColumn(f"{work}_found", mentions)
+            .withColumn(text, F.when(F.col(f"{work}_found").isNull(), F.col(text)).otherwise(F.array_join(
+                F.zip_with(between, F.transform(f"{work}_found", replacement),
+                           lambda plain, new: F.concat(plain, F.coalesce(new, F.lit("")))), "")))
+            .withColumn(replaced, F.coalesce(F.size(f"{work}_found"), F.lit(0)))
+            .drop(f"{work}_found", f"{work}_tries", f"{work}_id"))

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwatch.sources.staging import stage
+
 ORDERS = (4, 6)
 HASH_BITS = 20
 
@@ -89,8 +91,8 @@ def fit(hashes: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, s
     return NgramClassifier(weights, float(w[-1]))
 
 
-def train(labelled: DataFrame, sample_rows: int = 3000) -> NgramClassifier | None:
-    """Fit on a sample of ``labelled`` (doc_id, text, toxic): ``sample_rows`` per class at most.
+def train(documents: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> NgramClassifier | None:
+    """Fit on ``documents`` with ``labels`` (doc_id, toxic): ``sample_rows`` per class at most.
 
     Rows are chosen by hash of doc_id and read whole. Null labels don't count; null texts are
     empty. None without any labelled row.
@@ -102,13 +104,15 @@ def train(labelled: DataFrame, sample_rows: int = 3000) -> NgramClassifier | Non
             yield pd.DataFrame({"hashes": [h for h, _, _ in found],
                                 "counts": [(c / d).astype(np.float32) for _, c, d in found]})
 
-    known = labelled.where(F.col("toxic").isin(0, 1)).select(
-        F.xxhash64("doc_id").alias("draw"), "doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     parts: dict[str, list[np.ndarray]] = {"hashes": [], "counts": []}
     toxic: list[int] = []
     for label in (0, 1):
-        chosen = known.where(F.col("toxic") == label).orderBy("draw", "doc_id").limit(sample_rows)
-        found = chosen.select(features("text").alias("f")).select("f.*").toArrow()
+        # Written first, so that Spark knows how small the side is that texts are joined with.
+        chosen = stage(known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
+                       .limit(sample_rows), "toxicity_sample", view=False)
+        found = (documents.select("doc_id", "text").join(chosen, "doc_id")
+                 .select(features("text").alias("f")).select("f.*").toArrow())
         for name, arrays in parts.items():
             for chunk in found[name].chunks:
                 values, ends = chunk.values.to_numpy(), chunk.offsets.to_numpy()
