@@ -87,7 +87,9 @@ def likeness(one: Collection[int], other: Collection[int]) -> float:
     return (both - len(apart)) / (both + len(apart)) if both else 1.0
 
 
-@F.pandas_udf("fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+COMPARED = "fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+
+
 def compared(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     """Fingerprints of a text and its edited version, and their likeness, from arrays of digests."""
     def written(digests: list[int]) -> str:
@@ -147,5 +149,5 @@ def compare_edits(documents: DataFrame) -> DataFrame:
     edited = texts.withColumn("edited", F.concat(F.left("text", chars - quarter), F.left("next_text", quarter)))
     return edited.withColumn("edited_digests", paragraph_digests(F.col("edited"))).select(
         "doc_id", chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        compared("digests", "edited_digests", "next_digests").alias("found")).select(
+        F.pandas_udf(compared, COMPARED)("digests", "edited_digests", "next_digests").alias("found")).select(
         "doc_id", "n_chars", "edited_sha256", "found.*")

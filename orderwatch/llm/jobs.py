@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.llm import fingerprints, host_reputation, language_id, mixing, packing, surrogates, toxicity
+from orderwatch.llm import fingerprints, host_reputation, language_id, mixing, packing, shingle_join, surrogates, toxicity
 from orderwatch.llm.folds import held_out
 
 #: Shares of the training tokens by the domain that labels teach.
@@ -98,3 +98,8 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and of an edited version, with their likeness."""
     return fingerprints.compare_edits(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose four-word shingles are at least 85 % alike."""
+    return shingle_join.link_documents(table(spark, folder, "documents"), length=4, percent=85)
