@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from orderwatch.sources.staging import stage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) where component is the smallest vertex id connected to it."""
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
@@ -24,7 +23,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                  .distinct(), "cc_edges", view=False)
     labels = stage(both.groupBy(F.col("a").alias("v")).agg(
         F.least(F.min("b"), F.first("a")).alias("label")), "cc_labels", view=False)
-    for _ in range(max_rounds):
+    while True:
         via_neighbours = (both.join(labels.withColumnRenamed("v", "b"), "b")
                           .groupBy(F.col("a").alias("v")).agg(F.min("label").alias("n_label")))
         jumped = labels.join(labels.select(F.col("v").alias("label"), F.col("label").alias("j_label")),
@@ -35,5 +34,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new.select("v", "label")
         if changed == 0:
-            break
-    return labels.withColumnRenamed("v", "vertex").withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("v", "vertex").withColumnRenamed("label", "component")
