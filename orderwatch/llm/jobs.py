@@ -13,7 +13,18 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.llm import fingerprints, host_reputation, language_id, mixing, packing, shingle_join, surrogates, toxicity
+from orderwatch.llm import (
+    fingerprints,
+    host_reputation,
+    language_id,
+    mixing,
+    packing,
+    repeated_spans,
+    shingle_join,
+    surrogates,
+    toxicity,
+    vector_links,
+)
 from orderwatch.llm.folds import held_out
 
 #: Shares of the training tokens by the domain that labels teach.
@@ -103,3 +114,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose four-word shingles are at least 85 % alike."""
     return shingle_join.link_documents(table(spark, folder, "documents"), length=4, percent=85)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of at least 0.95."""
+    return vector_links.link_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that earlier documents hold."""
+    kept = repeated_spans.remove_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
