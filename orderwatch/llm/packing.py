@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from orderwatch.sources.staging import stage
 
 BREAKS = re.compile("[ \t\r\n]+")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "worker long, number long")
 
@@ -51,7 +53,7 @@ class WordTokenizer:
         known = self.known
         new = [w for w in set(words) if w not in known]
         if new:
-            found = {w: np.array(e.ids, "<u4").tobytes()
+            found = {w: array("I", e.ids).tobytes()
                      for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False))}
             if len(known) + len(found) <= REMEMBERED_WORDS:
                 known.update(found)
@@ -60,6 +62,12 @@ class WordTokenizer:
         return b"".join([known[w] for w in words])
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The worker's tokenizer, which keeps its words from one task to the next."""
+    return WordTokenizer(path)
+
+
 def cuts(tokens: int, capacity: int, smallest_cut: int) -> list[int]:
     """Lengths into which a document of ``tokens`` tokens is cut, in order."""
     lengths = [capacity] * (tokens // capacity)
@@ -76,7 +84,7 @@ def tokenize_and_cut(documents: DataFrame, tokenizer: str, end_id: int, capacity
                      smallest_cut: int) -> DataFrame:
     """One row per piece, numbered within (worker, length) in the worker's reading order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(tokenizer)
+        encode = word_tokenizer(tokenizer)
         worker = TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         numbers: dict[int, int] = {}
