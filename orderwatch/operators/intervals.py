@@ -112,7 +112,7 @@ def neighbour_interval_chain(events: DataFrame) -> DataFrame:
 
 
 def interval_ledger(intervals: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """Extraction status per interval: done if the previous ledger says so, failed on bad bounds.
+    """Extraction status per interval: done if the previous ledger says so, else failed on bad bounds.
 
     Intervals are matched to the previous ledger on (user, start, stop), never on interval_id,
     which can shift between runs.
@@ -130,7 +130,7 @@ def interval_ledger(intervals: DataFrame, previous: DataFrame | None = None) ->
         df = df.withColumn("_done", F.lit(None).cast("boolean"))
     bad_null = F.col("log_start").isNull() | F.col("log_stop").isNull()
     bad_order = F.col("log_start") > F.col("log_stop")
-    status = (F.when(bad_null | bad_order, FAILED).when(F.col("_done"), DONE).otherwise(PENDING))
+    status = (F.when(F.col("_done"), DONE).when(bad_null | bad_order, FAILED).otherwise(PENDING))
     return df.select(
         *INTERVAL_COLUMNS, status.cast("int").alias("status"),
         F.when(bad_null, 1).when(bad_order, 2).cast("int").alias("error_number"),

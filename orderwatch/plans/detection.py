@@ -88,74 +88,3 @@ SELECT order_id, line, edit_ts AS cancel_ts FROM (
   FROM (SELECT DISTINCT * FROM order_edits) WHERE action_code = 4)
 WHERE rn = 1
 """
-
-ELIGIBLE_ORDERS_SQL = f"""
-WITH bg AS (SELECT user_id FROM staff WHERE record_type = 6),
-cancel AS ({ORDER_CANCELLATIONS_SQL})
-SELECT o.order_id, o.order_ts, c.cancel_ts AS retract_ts,
-       CASE WHEN c.order_id IS NOT NULL THEN 4 END AS cancel_action,
-       o.patient_id, o.ordering_user_id, m.dispensable_med_id, p.proc_id,
-       e.hosp_service_title AS hospital_service, pr.provider_type AS user_role, o.session_key
-FROM order_metrics o
-JOIN valid_patients v ON o.patient_id = v.patient_id
-LEFT JOIN encounters e ON o.encounter_id = e.encounter_id
-LEFT JOIN med_orders m ON o.order_id = m.order_id
-LEFT JOIN proc_orders p ON o.order_id = p.order_id
-LEFT JOIN providers pr ON o.ordering_provider_id = pr.provider_id
-LEFT JOIN cancel c ON o.order_id = c.order_id
-WHERE o.order_ts >= TIMESTAMP '2021-01-01' AND o.order_ts < TIMESTAMP '2023-01-01'
-  AND coalesce(m.creator_user_id, p.creator_user_id) NOT IN (SELECT user_id FROM bg)
-  AND o.ordering_user_id IS NOT NULL
-  AND lower(rtrim(o.order_mode, ' ')) = 'standard'
-  AND lower(rtrim(o.order_desc, ' ')) <> 'nursing communication'
-"""
-
-
-def rar_detect_sql(eligible_sql: str = ELIGIBLE_ORDERS_SQL, retract_limit: int = 10,
-                   reorder_limit: int = 10) -> str:
-    """Detector SQL over any cohort query, written the plain-window way."""
-    return f"""
-WITH elig AS ({eligible_sql}),
-ahead AS (
-  SELECT *,
-    CASE WHEN dispensable_med_id IS NOT NULL AND cancel_action = 4 THEN lead(order_ts) OVER wm END AS nm_ts,
-    CASE WHEN dispensable_med_id IS NOT NULL AND cancel_action = 4 THEN lead(order_id) OVER wm END AS nm_id,
-    CASE WHEN dispensable_med_id IS NOT NULL AND cancel_action = 4 THEN lead(patient_id) OVER wm END AS nm_pat,
-    CASE WHEN proc_id IS NOT NULL AND cancel_action = 4 THEN lead(order_ts) OVER wp END AS np_ts,
-    CASE WHEN proc_id IS NOT NULL AND cancel_action = 4 THEN lead(order_id) OVER wp END AS np_id,
-    CASE WHEN proc_id IS NOT NULL AND cancel_action = 4 THEN lead(patient_id) OVER wp END AS np_pat,
-    lead(patient_id) OVER (PARTITION BY ordering_user_id ORDER BY order_ts, order_id) AS next_pat
-  FROM elig
-  WINDOW wm AS (PARTITION BY ordering_user_id, dispensable_med_id ORDER BY order_id),
-         wp AS (PARTITION BY ordering_user_id, proc_id ORDER BY order_id)),
-rar AS (
-  SELECT *,
-    CASE WHEN date_diff('minute', order_ts, retract_ts) <= {retract_limit} AND cancel_action = 4
-         THEN date_diff('minute', order_ts, retract_ts) END AS retract_period,
-    first_value(nm_ts) OVER fm AS m_ts, first_value(nm_id) OVER fm AS m_id,
-    first_value(nm_pat) OVER fm AS m_pat,
-    first_value(np_ts) OVER fp AS p_ts, first_value(np_id) OVER fp AS p_id,
-    first_value(np_pat) OVER fp AS p_pat
-  FROM ahead
-  WHERE next_pat IS NOT NULL AND (nm_pat IS NOT NULL OR np_pat IS NOT NULL)
-  WINDOW fm AS (PARTITION BY ordering_user_id, dispensable_med_id, order_ts ORDER BY order_id DESC),
-         fp AS (PARTITION BY ordering_user_id, proc_id, order_ts ORDER BY order_id DESC)),
-matched AS (
-  SELECT *,
-    coalesce(next_pat = m_pat AND next_pat <> patient_id AND retract_period IS NOT NULL
-             AND m_ts IS NOT NULL AND m_ts <> order_ts AND retract_ts < m_ts
-             AND date_diff('minute', retract_ts, m_ts) <= {reorder_limit}, false) AS med_match,
-    coalesce(next_pat = p_pat AND next_pat <> patient_id AND retract_period IS NOT NULL
-             AND p_ts IS NOT NULL AND p_ts <> order_ts AND retract_ts < p_ts
-             AND date_diff('minute', retract_ts, p_ts) <= {reorder_limit}, false) AS proc_match
-  FROM rar)
-SELECT order_id, ordering_user_id, order_ts, retract_ts, CAST(retract_period AS INTEGER) AS retract_period,
-       coalesce(m_id, p_id) AS reorder_id, coalesce(m_ts, p_ts) AS reorder_ts,
-       CAST(coalesce(date_diff('minute', retract_ts, m_ts), date_diff('minute', retract_ts, p_ts)) AS INTEGER)
-         AS reorder_period,
-       user_role, hospital_service, session_key
-FROM matched WHERE med_match OR proc_match
-"""
-
-
-RAR_DETECT_SQL = rar_detect_sql()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,6 @@ from pyspark.sql import functions as F
 from orderwatch.config import StudyConfig
 from orderwatch.operators import enrich
 from orderwatch.operators.detect import PAIR_COLUMNS
-from orderwatch.plans.detection import RAR_DETECT_SQL
 from orderwatch.plans.study import Study, StudyRun
 from orderwatch.sources.sinks import VersionedTable
 from orderwatch.sources.staging import run_folder
@@ -57,7 +58,10 @@ def dropped_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mask_secret(spark: SparkSession) -> str:
-    return spark.conf.get(MASK_SECRET_CONF, "orderwatch-default-mask-secret")
+    """The configured secret; a session without one draws its own, so masks can't be tried out."""
+    if not spark.conf.get(MASK_SECRET_CONF, None):
+        spark.conf.set(MASK_SECRET_CONF, secrets.token_hex(32))
+    return spark.conf.get(MASK_SECRET_CONF)
 
 
 def mask_users(df: DataFrame, column: str, secret: str) -> DataFrame:
@@ -116,87 +120,25 @@ def rerun_safe_event_load(spark: SparkSession, root: str) -> DataFrame:
     return load_events_once(table, full)
 
 
-# Reference SQL (DuckDB) over the source tables as views; tests compare the jobs with it.
-
-RAR_PREVIEW_SQL = f"""
-WITH pairs AS ({RAR_DETECT_SQL})
-SELECT r.*,
-  CASE WHEN pe.encounter_id IS NOT NULL THEN pe.enc_type_code ELSE me.enc_type_code END AS encounter_type_code,
-  CASE WHEN pe.encounter_id IS NOT NULL THEN pe.enc_type_name ELSE me.enc_type_name END AS encounter_type,
-  CASE WHEN op.order_id IS NOT NULL THEN 'Procedure' WHEN om.order_id IS NOT NULL THEN 'Medication'
-       ELSE '???' END AS order_type,
-  coalesce(pc.proc_name, md.med_name) AS order_name,
-  coalesce(d1.dept_name, d2.dept_name) AS patient_contact_dept
-FROM pairs r
-LEFT JOIN proc_orders op ON r.order_id = op.order_id
-LEFT JOIN procedures pc ON op.proc_id = pc.proc_id
-LEFT JOIN med_orders om ON r.order_id = om.order_id
-LEFT JOIN medications md ON om.medication_id = md.medication_id
-LEFT JOIN encounters pe ON op.encounter_id = pe.encounter_id
-LEFT JOIN encounters me ON om.encounter_id = me.encounter_id
-LEFT JOIN departments d1 ON op.location_id = d1.location_id
-LEFT JOIN departments d2 ON om.location_id = d2.location_id
-"""
-
-RAR_DETAILS_SQL = f"""
-WITH pairs AS ({RAR_DETECT_SQL})
-SELECT r.*, op.patient_id, op.encounter_id, 'Procedure Order' AS order_kind, op.location_id,
-       op.creator_user_id, op.billing_provider_id, op.authorizing_provider_id,
-       dep.dept_name AS department_name, dep.icu_yn, dep.specialty,
-       ro.location_id AS reorder_location_id, ro.encounter_id AS reorder_encounter_id
-FROM pairs r JOIN proc_orders op ON r.order_id = op.order_id
-JOIN departments dep ON op.location_id = dep.location_id
-JOIN proc_orders ro ON r.reorder_id = ro.order_id
-UNION
-SELECT r.*, om.patient_id, om.encounter_id, 'Medication Order', om.location_id,
-       om.creator_user_id, NULL, om.authorizing_provider_id,
-       dep.dept_name, dep.icu_yn, dep.specialty, ro.location_id, ro.encounter_id
-FROM pairs r JOIN med_orders om ON r.order_id = om.order_id
-JOIN departments dep ON om.location_id = dep.location_id
-JOIN med_orders ro ON r.reorder_id = ro.order_id
-"""
-
-RAR_EVENT_TABLE_SQL = f"""
-WITH f AS ({RAR_DETAILS_SQL})
-SELECT f.order_id, e1.enc_type_name AS order_encounter_type, f.ordering_user_id, f.patient_id,
-  f.encounter_id, f.order_ts, f.retract_ts, f.retract_period, f.reorder_id,
-  e2.enc_type_name AS reorder_encounter_type, f.reorder_ts, f.reorder_period, f.user_role,
-  emp.class_name AS user_class, tpl.user_name AS default_template, ser.provider_type,
-  f.hospital_service, f.session_key, f.order_kind,
-  CAST(CAST(f.order_ts AS DATE) - CAST(dayofweek(f.order_ts) AS INTEGER) AS TIMESTAMP) AS week_begin,
-  strftime(CAST(f.order_ts AS DATE) - CAST(dayofweek(f.order_ts) AS INTEGER), '%Y-%m-%d') AS week_begin_str,
-  dayname(f.order_ts) AS day_of_week,
-  f.reorder_ts - INTERVAL 30 DAY AS log_window_start,
-  f.reorder_ts + INTERVAL 12 HOUR AS log_window_stop,
-  od.dept_name AS order_dept_name, od.specialty AS order_dept_specialty, od.pos_type AS order_pos_type,
-  rd.dept_name AS reorder_dept_name, rd.specialty AS reorder_dept_specialty, rd.pos_type AS reorder_pos_type,
-  CASE WHEN lower(rtrim(od.dept_name, ' ')) = lower(rtrim(rd.dept_name, ' ')) THEN 'Y' ELSE 'N' END AS dept_match_yn
-FROM f
-LEFT JOIN staff emp ON emp.user_id = f.creator_user_id
-LEFT JOIN staff tpl ON emp.template_user_id = tpl.user_id
-LEFT JOIN providers ser ON ser.user_id = f.creator_user_id
-LEFT JOIN departments od ON f.location_id = od.location_id
-LEFT JOIN departments rd ON f.reorder_location_id = rd.location_id
-LEFT JOIN encounters e1 ON e1.encounter_id = f.encounter_id
-LEFT JOIN encounters e2 ON e2.encounter_id = f.reorder_encounter_id
-"""
+# Reference SQL (DuckDB) over the source tables and the earlier jobs' results (pairs, details,
+# events); tests compare the jobs with it.
 
-DEPARTMENT_TYPE_SQL = f"""
+DEPARTMENT_TYPE_SQL = """
 SELECT order_id, order_kind, specialty, icu_yn,
   CASE WHEN lower(rtrim(specialty, ' ')) = 'emergency medicine' THEN 'ED'
        WHEN icu_yn = 'Y' THEN 'ICU' ELSE '???' END AS department_type
-FROM ({RAR_DETAILS_SQL})
+FROM details
 """
 
-EVENT_USER_FACTS_SQL = f"""
+EVENT_USER_FACTS_SQL = """
 SELECT d.order_id, d.order_kind, d.ordering_user_id, s.user_name, s.record_type, s.class_id,
        s.class_name, s.template_user_id
-FROM ({RAR_DETAILS_SQL}) d LEFT JOIN staff s ON s.user_id = d.ordering_user_id
+FROM details d LEFT JOIN staff s ON s.user_id = d.ordering_user_id
 """
 
-DROPPED_PAIRS_SQL = f"""
-SELECT * FROM ({RAR_DETECT_SQL}) p
-WHERE p.order_id NOT IN (SELECT order_id FROM ({RAR_DETAILS_SQL}))
+DROPPED_PAIRS_SQL = """
+SELECT * FROM pairs p
+WHERE p.order_id NOT IN (SELECT order_id FROM details)
 """
 
 _MAX_LEN = {"ordering_user_id": 18, "patient_id": 18, "user_role": 66, "provider_type": 66,
@@ -209,7 +151,7 @@ _STRING_EVENT_COLUMNS = (
     "order_dept_specialty", "order_pos_type", "reorder_dept_name", "reorder_dept_specialty",
     "reorder_pos_type", "dept_match_yn")
 
-EVENT_CONTRACT_CHECK_SQL = "WITH ev AS (" + RAR_EVENT_TABLE_SQL + ")\n" + "\nUNION\n".join(
+EVENT_CONTRACT_CHECK_SQL = "WITH ev AS (SELECT * FROM events)\n" + "\nUNION\n".join(
     [f"SELECT order_id, order_kind, '{c}' AS column_name, 'not_null' AS rule FROM ev WHERE {c} IS NULL"
      for c in ("order_id", "order_kind", "dept_match_yn")]
     + [f"SELECT order_id, order_kind, '{c}', 'max_length' FROM ev WHERE length({c}) > {_MAX_LEN.get(c, 254)}"

@@ -9,8 +9,6 @@ from orderwatch.functions.clock import add_days, add_hours, hours_between
 from orderwatch.operators import intervals as iv
 from orderwatch.operators import reports as R
 from orderwatch.operators.extraction import Interrupted
-from orderwatch.plans.detection import RAR_DETECT_SQL
-from orderwatch.plans.enrichment import RAR_EVENT_TABLE_SQL
 from orderwatch.plans.study import Study, StudyRun
 from orderwatch.sources.tables import read_table
 
@@ -86,11 +84,11 @@ def log_rows_per_interval(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_patients_per_interval(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog++ estimate (1% target error) of distinct patients per interval."""
+    """Sketch estimate of distinct patients per interval, exact to the unit for small ones."""
     run = StudyRun(spark, root)
     rows = iv.log_rows_in_intervals(run.src.access_log.select("user_id", "access_ts", "patient_id"),
                                     run.intervals, keep=("interval_id",))
-    est = rows.groupBy("interval_id").agg(F.approx_count_distinct("patient_id", 0.01).alias("n"))
+    est = rows.groupBy("interval_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", 14)).alias("n"))
     return run.intervals.join(est, "interval_id", "left").select(
         "interval_id", F.coalesce("n", F.lit(0)).cast("double").alias("approx_patients"))
 
@@ -145,11 +143,12 @@ def event_patient_access_counts(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("n_reorder", F.lit(0)).cast("long").alias("n_reorder"))
 
 
-# Reference SQL (DuckDB) over the source tables as views; tests compare the jobs with it.
+# Reference SQL (DuckDB) over the source tables and the earlier jobs' results (pairs, details,
+# events); tests compare the jobs with it.
 
-MERGE_LOG_INTERVALS_SQL = f"""
+MERGE_LOG_INTERVALS_SQL = """
 WITH w AS (SELECT DISTINCT ordering_user_id, log_window_start AS s, log_window_stop AS e, order_id
-           FROM ({RAR_EVENT_TABLE_SQL})),
+           FROM events),
 m AS (SELECT *, max(e) OVER (PARTITION BY ordering_user_id ORDER BY s, e, order_id
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM w),
 o AS (SELECT *, sum(CASE WHEN mx IS NULL OR date_diff('hour', mx, s) >= 0 THEN 1 ELSE 0 END)
@@ -160,23 +159,6 @@ SELECT row_number() OVER (ORDER BY ordering_user_id, log_ord) AS interval_id, or
        CAST(log_ord AS BIGINT) AS log_ord, log_start, log_stop FROM g
 """
 
-NEIGHBOUR_INTERVAL_CHAIN_SQL = f"""
-WITH w AS (SELECT DISTINCT ordering_user_id, log_window_start AS s, log_window_stop AS e, order_id
-           FROM ({RAR_EVENT_TABLE_SQL})),
-o AS (SELECT *,
-        coalesce(date_diff('hour', lag(e) OVER u, s), 0) AS prev_gap,
-        coalesce(date_diff('hour', e, lead(s) OVER u), 0) AS next_gap
-      FROM w WINDOW u AS (PARTITION BY ordering_user_id ORDER BY s, e, order_id)),
-c AS (SELECT *, (CASE WHEN prev_gap >= 0 THEN 1 ELSE 0 END) + (CASE WHEN next_gap >= 0 THEN 2 ELSE 0 END) AS code FROM o),
-b AS (SELECT ordering_user_id, 1 AS kind, s AS ts FROM c WHERE code IN (1, 3)
-      UNION ALL SELECT ordering_user_id, 2, e FROM c WHERE code IN (2, 3)),
-r AS (SELECT *, dense_rank() OVER (PARTITION BY ordering_user_id, kind ORDER BY ts) AS log_ord FROM b),
-p AS (SELECT ordering_user_id, log_ord, min(CASE WHEN kind = 1 THEN ts END) AS log_start,
-             min(CASE WHEN kind = 2 THEN ts END) AS log_stop FROM r GROUP BY 1, 2)
-SELECT row_number() OVER (ORDER BY ordering_user_id, log_ord) AS interval_id, ordering_user_id,
-       CAST(log_ord AS BIGINT) AS log_ord, log_start, log_stop FROM p
-"""
-
 EXTRACT_ACCESS_LOG_SQL = f"""
 WITH iv AS ({MERGE_LOG_INTERVALS_SQL})
 SELECT DISTINCT a.access_instant, a.process_id, a.access_ts, a.metric_id, a.user_id, a.patient_id,
@@ -213,9 +195,9 @@ SELECT ordering_user_id, count(*) AS n_intervals,
 FROM ({MERGE_LOG_INTERVALS_SQL}) GROUP BY 1
 """
 
-_EVENT_WINDOWS = f"""
+_EVENT_WINDOWS = """
 SELECT order_id, ordering_user_id, reorder_id, reorder_ts - INTERVAL 30 DAY AS ws,
-       reorder_ts + INTERVAL 12 HOUR AS we FROM ({RAR_DETECT_SQL})
+       reorder_ts + INTERVAL 12 HOUR AS we FROM pairs
 """
 
 LOG_ROWS_PER_EVENT_SQL = f"""

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderwatch.operators import cohort, enrich
 from orderwatch.operators import reports as R
-from orderwatch.plans.detection import ELIGIBLE_ORDERS_SQL, RAR_DETECT_SQL
-from orderwatch.plans.enrichment import RAR_DETAILS_SQL, RAR_EVENT_TABLE_SQL, RAR_PREVIEW_SQL
 from orderwatch.plans.study import Study, StudyRun
 from orderwatch.sources.tables import Sources
 
@@ -213,86 +211,83 @@ def review_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: i
     return R.stratified_sample(Study(spark, root).pairs, fraction, seed)
 
 
-# Reference SQL (DuckDB) over the source tables as views; tests compare the jobs with it.
-_P = f"({RAR_DETECT_SQL})"
-_E = f"({RAR_EVENT_TABLE_SQL})"
-_D = f"({RAR_DETAILS_SQL})"
-_ELIG = f"({ELIGIBLE_ORDERS_SQL})"
+# Reference SQL (DuckDB) over the source tables and the earlier jobs' results: pairs, events,
+# details, eligible and preview. Tests compare the jobs with it.
 
-COUNT_PAIRS_SQL = f"SELECT count(*) AS n_pairs FROM {_P}"
-COUNT_BY_YEAR_SQL = f"SELECT CAST(year(order_ts) AS INTEGER) AS year, count(*) AS n_pairs FROM {_P} GROUP BY 1 ORDER BY 1"
-COUNT_BY_MONTH_SQL = f"SELECT CAST(month(order_ts) AS INTEGER) AS month, count(*) AS n_pairs FROM {_P} GROUP BY 1 ORDER BY 1"
-RAR_BY_YEAR_MONTH_SQL = f"""
+COUNT_PAIRS_SQL = "SELECT count(*) AS n_pairs FROM pairs"
+COUNT_BY_YEAR_SQL = "SELECT CAST(year(order_ts) AS INTEGER) AS year, count(*) AS n_pairs FROM pairs GROUP BY 1 ORDER BY 1"
+COUNT_BY_MONTH_SQL = "SELECT CAST(month(order_ts) AS INTEGER) AS month, count(*) AS n_pairs FROM pairs GROUP BY 1 ORDER BY 1"
+RAR_BY_YEAR_MONTH_SQL = """
 SELECT CAST(year(order_ts) AS INTEGER) AS year, CAST(month(order_ts) AS INTEGER) AS month,
        count(*) AS n_pairs, count(DISTINCT ordering_user_id) AS n_users
-FROM {_P} GROUP BY 1, 2 ORDER BY 1, 2"""
-COUNT_ROLES_SQL = f"SELECT count(user_role) AS n_roles, count(DISTINCT user_role) AS n_distinct_roles FROM {_P}"
-AUDIT_PAIRS_SQL = f"""SELECT count(*) AS n_rows, count(DISTINCT order_id) AS n_orders,
-  count(DISTINCT reorder_id) AS n_reorders FROM {_P}"""
-AUDIT_DETAILS_SQL = f"""SELECT count(*) AS n_rows, count(DISTINCT order_id) AS n_orders,
+FROM pairs GROUP BY 1, 2 ORDER BY 1, 2"""
+COUNT_ROLES_SQL = "SELECT count(user_role) AS n_roles, count(DISTINCT user_role) AS n_distinct_roles FROM pairs"
+AUDIT_PAIRS_SQL = """SELECT count(*) AS n_rows, count(DISTINCT order_id) AS n_orders,
+  count(DISTINCT reorder_id) AS n_reorders FROM pairs"""
+AUDIT_DETAILS_SQL = """SELECT count(*) AS n_rows, count(DISTINCT order_id) AS n_orders,
   count(DISTINCT reorder_id) AS n_reorders, count(DISTINCT encounter_id) AS n_encounters,
-  count(DISTINCT reorder_encounter_id) AS n_reorder_encounters FROM {_D}"""
-EVENT_DATE_SPAN_SQL = f"SELECT min(CAST(order_ts AS DATE)) AS first_date, max(CAST(order_ts AS DATE)) AS last_date FROM {_E}"
-ESTIMATE_LOG_VOLUME_SQL = f"""SELECT CAST(year(order_ts) AS INTEGER) AS year, count(*) AS n_events,
-  count(*) * 15000 AS est_log_rows FROM {_E} GROUP BY 1 ORDER BY 1"""
-ORDERS_PER_FLAGGED_USER_SQL = f"""SELECT ordering_user_id, count(*) AS n_orders FROM {_ELIG}
-  WHERE ordering_user_id IN (SELECT ordering_user_id FROM {_P}) GROUP BY 1"""
-RAR_RATE_BY_USER_SQL = f"""
-WITH o AS (SELECT ordering_user_id, count(*) AS n_orders FROM {_ELIG} GROUP BY 1),
-     p AS (SELECT ordering_user_id, count(*) AS n_pairs FROM {_P} GROUP BY 1)
+  count(DISTINCT reorder_encounter_id) AS n_reorder_encounters FROM details"""
+EVENT_DATE_SPAN_SQL = "SELECT min(CAST(order_ts AS DATE)) AS first_date, max(CAST(order_ts AS DATE)) AS last_date FROM events"
+ESTIMATE_LOG_VOLUME_SQL = """SELECT CAST(year(order_ts) AS INTEGER) AS year, count(*) AS n_events,
+  count(*) * 15000 AS est_log_rows FROM events GROUP BY 1 ORDER BY 1"""
+ORDERS_PER_FLAGGED_USER_SQL = """SELECT ordering_user_id, count(*) AS n_orders FROM eligible
+  WHERE ordering_user_id IN (SELECT ordering_user_id FROM pairs) GROUP BY 1"""
+RAR_RATE_BY_USER_SQL = """
+WITH o AS (SELECT ordering_user_id, count(*) AS n_orders FROM eligible GROUP BY 1),
+     p AS (SELECT ordering_user_id, count(*) AS n_pairs FROM pairs GROUP BY 1)
 SELECT o.ordering_user_id, o.n_orders, coalesce(p.n_pairs, 0) AS n_pairs,
        coalesce(p.n_pairs, 0) / o.n_orders AS rate
 FROM o LEFT JOIN p ON o.ordering_user_id = p.ordering_user_id"""
-RAR_BY_ROLE_SQL = f"""
-WITH o AS (SELECT user_role, count(*) AS n_orders FROM {_ELIG} GROUP BY 1),
-     p AS (SELECT user_role, count(*) AS n_pairs FROM {_P} GROUP BY 1)
+RAR_BY_ROLE_SQL = """
+WITH o AS (SELECT user_role, count(*) AS n_orders FROM eligible GROUP BY 1),
+     p AS (SELECT user_role, count(*) AS n_pairs FROM pairs GROUP BY 1)
 SELECT o.user_role, o.n_orders, coalesce(p.n_pairs, 0) AS n_pairs, coalesce(p.n_pairs, 0) / o.n_orders AS rate
 FROM o LEFT JOIN p ON o.user_role IS NOT DISTINCT FROM p.user_role"""
-RAR_BY_HOSPITAL_SERVICE_SQL = f"""SELECT hospital_service, count(*) AS n_pairs,
-  count(DISTINCT ordering_user_id) AS n_users FROM {_P} GROUP BY 1"""
-RAR_WEEKLY_BY_DEPARTMENT_TYPE_SQL = f"""
+RAR_BY_HOSPITAL_SERVICE_SQL = """SELECT hospital_service, count(*) AS n_pairs,
+  count(DISTINCT ordering_user_id) AS n_users FROM pairs GROUP BY 1"""
+RAR_WEEKLY_BY_DEPARTMENT_TYPE_SQL = """
 SELECT CAST(order_ts AS DATE) - CAST(dayofweek(order_ts) AS INTEGER) AS week_begin,
   CASE WHEN lower(rtrim(specialty, ' ')) = 'emergency medicine' THEN 'ED'
        WHEN icu_yn = 'Y' THEN 'ICU' ELSE '???' END AS department_type,
   count(*) AS n_rows, count(DISTINCT order_id) AS n_orders
-FROM {_D} GROUP BY 1, 2"""
-RAR_BY_WEEKDAY_HOUR_SQL = f"""SELECT dayname(order_ts) AS day_of_week, CAST(hour(order_ts) AS INTEGER) AS hour,
-  count(*) AS n_pairs FROM {_P} GROUP BY 1, 2"""
-DEPT_MATCH_SUMMARY_SQL = f"SELECT order_kind, dept_match_yn, count(*) AS n_events FROM {_E} GROUP BY 1, 2"
-RAR_BY_ENCOUNTER_TYPE_SQL = f"""SELECT order_encounter_type, reorder_encounter_type, count(*) AS n_events,
-  count(DISTINCT order_id) AS n_orders FROM {_E} GROUP BY 1, 2"""
-DEPT_PAIR_COUNTS_SQL = f"""SELECT order_dept_name, reorder_dept_name, count(*) AS n_events,
-  count(DISTINCT order_id) AS n_orders FROM {_E} GROUP BY 1, 2"""
-RAR_BY_TEMPLATE_SQL = f"""SELECT default_template, count(*) AS n_events, count(DISTINCT order_id) AS n_orders,
-  count(DISTINCT ordering_user_id) AS n_users FROM {_E} GROUP BY 1"""
-EVENT_FANOUT_SQL = f"""SELECT order_id, order_kind, count(*) AS n_rows, count(DISTINCT provider_type) AS n_provider_types
-  FROM {_E} GROUP BY 1, 2 HAVING count(*) > 1"""
-PERIOD_HISTOGRAM_SQL = f"""
+FROM details GROUP BY 1, 2"""
+RAR_BY_WEEKDAY_HOUR_SQL = """SELECT dayname(order_ts) AS day_of_week, CAST(hour(order_ts) AS INTEGER) AS hour,
+  count(*) AS n_pairs FROM pairs GROUP BY 1, 2"""
+DEPT_MATCH_SUMMARY_SQL = "SELECT order_kind, dept_match_yn, count(*) AS n_events FROM events GROUP BY 1, 2"
+RAR_BY_ENCOUNTER_TYPE_SQL = """SELECT order_encounter_type, reorder_encounter_type, count(*) AS n_events,
+  count(DISTINCT order_id) AS n_orders FROM events GROUP BY 1, 2"""
+DEPT_PAIR_COUNTS_SQL = """SELECT order_dept_name, reorder_dept_name, count(*) AS n_events,
+  count(DISTINCT order_id) AS n_orders FROM events GROUP BY 1, 2"""
+RAR_BY_TEMPLATE_SQL = """SELECT default_template, count(*) AS n_events, count(DISTINCT order_id) AS n_orders,
+  count(DISTINCT ordering_user_id) AS n_users FROM events GROUP BY 1"""
+EVENT_FANOUT_SQL = """SELECT order_id, order_kind, count(*) AS n_rows, count(DISTINCT provider_type) AS n_provider_types
+  FROM events GROUP BY 1, 2 HAVING count(*) > 1"""
+PERIOD_HISTOGRAM_SQL = """
 SELECT measure, minutes, count(*) AS n_pairs FROM (
-  SELECT 'retract' AS measure, retract_period AS minutes FROM {_P}
-  UNION ALL SELECT 'reorder', reorder_period FROM {_P}) WHERE minutes IS NOT NULL GROUP BY 1, 2"""
-TOP_RAR_USERS_SQL = f"""
+  SELECT 'retract' AS measure, retract_period AS minutes FROM pairs
+  UNION ALL SELECT 'reorder', reorder_period FROM pairs) WHERE minutes IS NOT NULL GROUP BY 1, 2"""
+TOP_RAR_USERS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY n_pairs DESC, ordering_user_id) AS INTEGER) AS rank, ordering_user_id, n_pairs
-FROM (SELECT ordering_user_id, count(*) AS n_pairs FROM {_P} GROUP BY 1)
+FROM (SELECT ordering_user_id, count(*) AS n_pairs FROM pairs GROUP BY 1)
 ORDER BY rank LIMIT 20"""
-TOP_RAR_ITEMS_SQL = f"""
+TOP_RAR_ITEMS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY n_pairs DESC, order_type NULLS LAST, order_name NULLS LAST) AS INTEGER) AS rank,
        order_type, order_name, n_pairs
-FROM (SELECT order_type, order_name, count(*) AS n_pairs FROM ({RAR_PREVIEW_SQL}) GROUP BY 1, 2)
+FROM (SELECT order_type, order_name, count(*) AS n_pairs FROM preview GROUP BY 1, 2)
 ORDER BY rank LIMIT 20"""
-RAR_PATIENT_PAIRS_SQL = f"""
+RAR_PATIENT_PAIRS_SQL = """
 SELECT o1.patient_id AS wrong_patient_id, o2.patient_id AS right_patient_id, count(*) AS n_pairs,
        count(DISTINCT p.ordering_user_id) AS n_users
-FROM {_P} p LEFT JOIN order_metrics o1 ON o1.order_id = p.order_id
+FROM pairs p LEFT JOIN order_metrics o1 ON o1.order_id = p.order_id
 LEFT JOIN order_metrics o2 ON o2.order_id = p.reorder_id GROUP BY 1, 2"""
-QUICK_CANCEL_RATES_SQL = f"""
+QUICK_CANCEL_RATES_SQL = """
 SELECT ordering_user_id, count(*) AS n_orders,
   CAST(sum(CASE WHEN retract_ts IS NOT NULL AND date_diff('minute', order_ts, retract_ts) <= 10 THEN 1 ELSE 0 END) AS BIGINT) AS n_quick,
   sum(CASE WHEN retract_ts IS NOT NULL AND date_diff('minute', order_ts, retract_ts) <= 10 THEN 1 ELSE 0 END) / count(*) AS rate
-FROM {_ELIG} GROUP BY 1"""
-RAR_BY_SESSION_SQL = f"SELECT session_key, count(*) AS n_pairs, min(order_ts) AS first_order_ts FROM {_P} GROUP BY 1"
-DAILY_ORDER_VOLUME_SQL = f"""SELECT ordering_user_id, CAST(order_ts AS DATE) AS order_date, count(*) AS n_orders,
-  count(DISTINCT patient_id) AS n_patients, count(retract_ts) AS n_cancelled FROM {_ELIG} GROUP BY 1, 2"""
+FROM eligible GROUP BY 1"""
+RAR_BY_SESSION_SQL = "SELECT session_key, count(*) AS n_pairs, min(order_ts) AS first_order_ts FROM pairs GROUP BY 1"
+DAILY_ORDER_VOLUME_SQL = """SELECT ordering_user_id, CAST(order_ts AS DATE) AS order_date, count(*) AS n_orders,
+  count(DISTINCT patient_id) AS n_patients, count(retract_ts) AS n_cancelled FROM eligible GROUP BY 1, 2"""
 BACKGROUND_CREATOR_ORDERS_SQL = """
 SELECT c.creator_user_id, CAST(date_trunc('month', o.order_ts) AS DATE) AS month_start, count(*) AS n_orders
 FROM order_metrics o
@@ -322,7 +317,7 @@ UNION ALL SELECT 3, 'ordering_user', (SELECT count(*) FROM s3)
 UNION ALL SELECT 4, 'standard_mode', (SELECT count(*) FROM s4)
 UNION ALL SELECT 5, 'not_nursing_communication', (SELECT count(*) FROM s5)
 UNION ALL SELECT 6, 'not_background_creator', (SELECT count(*) FROM s6)"""
-RAR_REPEAT_OFFENDERS_SQL = f"""
+RAR_REPEAT_OFFENDERS_SQL = """
 SELECT ordering_user_id, count(DISTINCT date_trunc('month', order_ts)) AS n_months, count(*) AS n_pairs,
        min(order_ts) AS first_event_ts, max(order_ts) AS last_event_ts
-FROM {_P} GROUP BY 1 HAVING count(DISTINCT date_trunc('month', order_ts)) >= 3"""
+FROM pairs GROUP BY 1 HAVING count(DISTINCT date_trunc('month', order_ts)) >= 3"""

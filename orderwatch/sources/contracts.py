@@ -112,7 +112,7 @@ INTERVAL_LEDGER = TableContract(
     types={"interval_id": "bigint", "ordering_user_id": "string", "log_ord": "bigint",
            "log_start": "timestamp_ntz", "log_stop": "timestamp_ntz", "status": "int",
            "error_number": "int", "error_message": "string"},
-    not_null=("interval_id",),
+    not_null=("status",),
     max_length={"ordering_user_id": 18},
     row_id=("interval_id",),
 )
@@ -123,6 +123,6 @@ LOG_EXTRACT = TableContract(
            "metric_id": "bigint", "user_id": "string", "patient_id": "string",
            "encounter_id": "bigint", "action_code": "int"},
     not_null=("access_instant", "process_id", "access_ts"),
-    max_length={"process_id": 254, "user_id": 254, "patient_id": 254},
+    max_length={"process_id": 254, "user_id": 18, "patient_id": 18},
     row_id=("access_ts", "process_id", "access_instant"),
 )

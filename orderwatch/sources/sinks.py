@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,22 +70,26 @@ class VersionedTable:
                 return None
             raise
 
-    def current_version(self) -> int | None:
+    def current(self) -> tuple[int, str] | None:
+        """Number and folder of the latest committed version."""
         commits = self._commits()
-        if commits is None:
-            return None
-        return commits.agg(F.max("version")).first()[0]
+        latest = None if commits is None else commits.agg(F.max(F.struct("version", "folder"))).first()[0]
+        return None if latest is None else (latest["version"], latest["folder"])
+
+    def current_version(self) -> int | None:
+        latest = self.current()
+        return None if latest is None else latest[0]
 
     def read(self, schema=None) -> DataFrame | None:
-        v = self.current_version()
-        if v is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v{v:06d}")
+        latest = self.current()
+        return None if latest is None else self.spark.read.parquet(f"{self.root}/{latest[1]}")
 
     def write(self, df: DataFrame) -> int:
         current = self.current_version()
         v = 1 if current is None else current + 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/v{v:06d}")
-        (self.spark.range(1).select(F.lit(v).cast("int").alias("version"))
+        # A folder per attempt: what a failed write left behind can't stop the next one.
+        folder = f"v{v:06d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        (self.spark.range(1).select(F.lit(v).cast("int").alias("version"), F.lit(folder).alias("folder"))
          .write.mode("append").parquet(f"{self.root}/_commits"))
         return v

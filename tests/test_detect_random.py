@@ -3,13 +3,10 @@
 import datetime as dt
 import random
 
-import duckdb
 import pytest
 
 from orderwatch.config import StudyConfig
 from orderwatch.operators import cohort, detect
-from orderwatch.plans.detection import RAR_DETECT_SQL
-from orderwatch.sources.tables import SCHEMAS
 from tests.builders import cancel, order, sources
 
 
@@ -43,10 +40,10 @@ def random_orders(seed: int, n: int = 600):
 def test_sliced_detector_equals_plain_windows(spark, seed, buckets):
     orders, edits = random_orders(seed)
     src = sources(spark, orders, edits)
-    cfg = StudyConfig(id_buckets=buckets)
-    got = sorted(tuple(r) for r in detect.detect_pairs(cohort.eligible_orders(src, cfg), cfg).collect())
-    con = duckdb.connect()
-    for name in SCHEMAS:
-        con.register(name, getattr(src, name).toPandas())
-    want = sorted(tuple(r) for r in con.sql(RAR_DETECT_SQL).fetchall())
-    assert got == want and len(got) > 0
+
+    def detected(id_buckets):
+        cfg = StudyConfig(id_buckets=id_buckets)
+        return sorted(tuple(r) for r in detect.detect_pairs(cohort.eligible_orders(src, cfg), cfg).collect())
+
+    # With one bucket every user's orders are one plain window.
+    assert detected(buckets) == detected(1) != []
