@@ -29,8 +29,8 @@ class StudyConfig:
     log_hours_after: int = 12
     # Planning estimate of audit-log rows per event.
     log_rows_per_event: int = 15000
-    # Number of id-range buckets the by-id look-ahead is split into (bounds task size).
-    id_buckets: int = 512
+    # Orders that one slice of the by-id look-ahead holds on average (bounds task size).
+    slice_rows: int = 10_000
 
     def with_range(self, start: dt.date, end: dt.date) -> "StudyConfig":
         return replace(self, start=start, end=end)

@@ -18,7 +18,7 @@ prune before the look-ahead, or resolving ties before pruning, changes the resul
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.config import StudyConfig
@@ -33,11 +33,10 @@ PAIR_COLUMNS = (
 _SUCC = ["order_ts", "order_id", "patient_id"]
 
 
-def _id_range(df: DataFrame) -> tuple[int, int]:
-    row = df.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).first()
-    lo = row["lo"] if row["lo"] is not None else 0
-    hi = row["hi"] if row["hi"] is not None else 0
-    return int(lo), int(hi)
+def _id_slice(orders: DataFrame, slice_rows: int) -> Column:
+    """Range of order ids that an order is in; ranges hold about ``slice_rows`` orders."""
+    lowest, highest, rows = orders.agg(F.min("order_id"), F.max("order_id"), F.count("order_id")).first()
+    return id_bucket("order_id", lowest or 0, highest or 0, -(-rows // slice_rows))
 
 
 def look_ahead(eligible: DataFrame, cfg: StudyConfig = StudyConfig(),
@@ -50,8 +49,7 @@ def look_ahead(eligible: DataFrame, cfg: StudyConfig = StudyConfig(),
     ``med_next`` / ``proc_next``: (order_ts, order_id, patient_id) of the user's next order of
     the same dispensable medication / procedure by order_id.
     """
-    lo, hi = _id_range(eligible)
-    by_id = id_bucket("order_id", lo, hi, cfg.id_buckets)
+    by_id = _id_slice(eligible, cfg.slice_rows)
     # Each look-ahead reads the (staged) cohort on its own and keeps only order_id and its
     # result, so no sequence is recomputed by a later one; the three join back on order_id.
     g = list(groups)
@@ -204,12 +202,10 @@ def previous_order(eligible: DataFrame, cfg: StudyConfig = StudyConfig()) -> Dat
 
     Global order is taken over all users; id-range slices keep each sort bounded.
     """
-    lo, hi = _id_range(eligible)
     # Reverse the id so "next" in descending order is the previous order.
     rev = eligible.select("order_id", "ordering_user_id", "patient_id", "order_ts",
                           (-F.col("order_id")).alias("_neg_id"))
-    width_bucket = id_bucket("order_id", lo, hi, cfg.id_buckets)
-    df = next_in_sequence(rev, [], ["_neg_id"], -width_bucket,
+    df = next_in_sequence(rev, [], ["_neg_id"], -_id_slice(eligible, cfg.slice_rows),
                           ["ordering_user_id", "patient_id", "order_ts"], "_prev")
     return df.select(
         "order_id",

@@ -2,28 +2,31 @@
 
 Intervals are pulled in batches. After a batch's rows are written, its intervals are marked
 done in a new ledger version; a restart reads the ledger, pulls only pending intervals and
-skips keys the extract already holds, so no row is lost or written twice.
+skips keys the extract already holds, so no row is lost or written twice. Without a ledger to
+continue from, a key that the target already holds is an error.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderwatch.operators.intervals import (
     DONE, EXTRACT_COLUMNS, LEDGER_COLUMNS, LOG_KEY, PENDING, extract_access_log, interval_ledger,
 )
 from orderwatch.sources.contracts import LOG_EXTRACT, enforce_inline
-from orderwatch.sources.sinks import VersionedTable, write_unique_sorted
+from orderwatch.sources.sinks import VersionedTable, fail_on_known_keys, write_unique_sorted
 
 
 class Interrupted(RuntimeError):
     """Raised on purpose after ``stop_after`` batches, to exercise a restart."""
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    # With a schema, a folder that a failed first write left empty reads as no rows.
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
@@ -38,9 +41,12 @@ def run_extraction(access_log: DataFrame, intervals: DataFrame, extract_path: st
     intervals still need work. Returns the full extract after the run.
     """
     spark = access_log.sparkSession
+    schema = access_log.select(*EXTRACT_COLUMNS).schema
     ledger_table = VersionedTable(spark, ledger_root)
-    previous = ledger_table.read()
-    if previous is None:
+    if ledger_table.current() is None:
+        held = _read_or_none(spark, extract_path, schema)
+        if held is not None:
+            fail_on_known_keys(extract_access_log(access_log, intervals), held, LOG_KEY, extract_path)
         ledger_table.write(interval_ledger(intervals))
     ledger = ledger_table.read()
     ledger = interval_ledger(intervals, ledger)
@@ -53,7 +59,7 @@ def run_extraction(access_log: DataFrame, intervals: DataFrame, extract_path: st
             raise Interrupted(f"stopped after {stop_after} batches")
         todo = pending.where(F.col("_batch") == b).drop("_batch")
         rows = extract_access_log(access_log, todo)
-        existing = _read_or_none(spark, extract_path)
+        existing = _read_or_none(spark, extract_path, schema)
         if existing is not None:
             rows = rows.join(existing.select(*LOG_KEY), list(LOG_KEY), "left_anti")
         # Rows are de-duplicated on the key and cleared of keys already written.
@@ -65,7 +71,7 @@ def run_extraction(access_log: DataFrame, intervals: DataFrame, extract_path: st
         done = done.unionByName(todo.select("ordering_user_id", "log_start", "log_stop",
                                             F.lit(DONE).alias("status")))
         ledger_table.write(interval_ledger(intervals, done))
-    out = _read_or_none(spark, extract_path)
+    out = _read_or_none(spark, extract_path, schema)
     if out is None:
-        out = spark.createDataFrame([], access_log.select(*EXTRACT_COLUMNS).schema)
+        out = spark.createDataFrame([], schema)
     return out.select(*EXTRACT_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.functions.clock import hour_boundaries, hours_between
-from orderwatch.operators.lookups import bounded_broadcast
+from orderwatch.sources.staging import stage
 
 INTERVAL_COLUMNS = ("interval_id", "ordering_user_id", "log_ord", "log_start", "log_stop")
 LOG_KEY = ("access_ts", "process_id", "access_instant")
@@ -44,20 +44,31 @@ def number_intervals(intervals: DataFrame) -> DataFrame:
         "ordering_user_id", F.col("log_ord").cast("long"), "log_start", "log_stop")
 
 
-def merge_log_intervals(events: DataFrame) -> DataFrame:
+def merge_log_intervals(events: DataFrame, exact: bool = False) -> DataFrame:
     """Merge each user's windows into numbered intervals with a running maximum of stops.
 
     Sorted by (start, stop, order id), a window starts a new interval when it is the first or
     its start's clock hour is not earlier than the clock hour of the largest earlier stop;
-    windows that touch, or overlap only within one clock hour, stay apart.
+    windows that touch, or overlap only within one clock hour, stay apart. With ``exact``, all
+    windows that touch or overlap are merged.
+
+    A user's windows are sorted day by day. The largest stop and the number of intervals so far
+    are carried over from one row per earlier day, so a busy user is spread over many tasks.
     """
-    w = _windows(events)
-    order = Window.partitionBy("ordering_user_id").orderBy("s", "e", "order_id")
-    prior = order.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = w.withColumn("_m", F.max("e").over(prior)).withColumn(
-        "_new", F.when(F.col("_m").isNull() | (hour_boundaries("_m", "s") >= 0), 1).otherwise(0))
-    ordinal = flagged.withColumn(
-        "log_ord", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    day = ["ordering_user_id", "_day"]
+    earlier = Window.partitionBy("ordering_user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*day).orderBy("s", "e", "order_id")
+    w = _windows(events).withColumn("_day", F.coalesce(F.to_date("s"), F.lit("0001-01-01").cast("date")))
+
+    reach = w.groupBy(*day).agg(F.max("e").alias("_e")).select(*day, F.max("_e").over(earlier).alias("_reach"))
+    flagged = w.join(reach, day).withColumn("_m", F.greatest(
+        "_reach", F.max("e").over(within.rowsBetween(Window.unboundedPreceding, -1))))
+    apart = F.col("s") > F.col("_m") if exact else hour_boundaries("_m", "s") >= 0
+    flagged = flagged.withColumn("_new", F.when(F.col("_m").isNull() | apart, 1).otherwise(0))
+    opened = flagged.groupBy(*day).agg(F.sum("_new").alias("_n")).select(
+        *day, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    ordinal = flagged.join(opened, day).withColumn(
+        "log_ord", F.col("_before") + F.sum("_new").over(within.rowsBetween(Window.unboundedPreceding, 0)))
     merged = ordinal.groupBy("ordering_user_id", "log_ord").agg(
         F.min("s").alias("log_start"), F.max("e").alias("log_stop"))
     return number_intervals(merged)
@@ -154,13 +165,11 @@ def log_rows_in_intervals(access_log: DataFrame, intervals: DataFrame,
     """Log rows (all columns plus ``keep`` interval columns) inside intervals of their own user.
 
     Closed bounds: log_start <= access_ts <= log_stop. The scan is bounded by the earliest
-    start and latest stop. The interval-day table is broadcast when its size is proven small;
-    otherwise both sides shuffle on (user, day).
+    start and latest stop. The interval days are written first, so that Spark broadcasts them or
+    shuffles both sides on (user, day) by their size.
     """
-    days = interval_days(intervals)
+    days = stage(interval_days(intervals), "interval_days", view=False)
     span = days.agg(F.min("log_start").alias("lo"), F.max("log_stop").alias("hi")).first()
-    small = bounded_broadcast(days)
-    days = small if small is not None else days
     log = access_log.where(F.col("user_id").isNotNull())
     if span["lo"] is not None:
         # A bare-column range on access_ts reaches the Parquet scan and skips row groups.

@@ -1,9 +1,7 @@
-"""Joining a small, staged result to a large dimension without shuffling the dimension.
+"""Reducing a large dimension to the rows that a smaller result mentions.
 
-A left join keeps the large right side on the build-less probe path, so Spark would shuffle
-the whole dimension. When the left side is proven small (its row count is checked against a
-bound), the dimension is first reduced with a broadcast semi join on the left's keys; above the
-bound the plain join is used and Spark picks the strategy.
+The keys are written first, so Spark knows their size in bytes when it plans the join: it
+broadcasts few keys, which spares the dimension a shuffle, and shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -11,18 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 2_000_000
+from orderwatch.sources.staging import stage
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """df wrapped in a broadcast hint when it has at most max_rows rows, else None."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else None
-
-
-def restrict_to_keys(dim: DataFrame, dim_key: str, keys: DataFrame, key: str,
-                     max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Rows of dim whose dim_key occurs in keys[key]; a broadcast semi join when keys are few."""
+def restrict_to_keys(dim: DataFrame, dim_key: str, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of dim whose dim_key occurs in keys[key]."""
     ids = keys.select(F.col(key).alias(dim_key)).where(F.col(dim_key).isNotNull()).distinct()
-    small = bounded_broadcast(ids, max_rows)
-    return dim.join(small if small is not None else ids, dim_key, "left_semi")
+    return dim.join(stage(ids, "lookup_keys", view=False), dim_key, "left_semi")

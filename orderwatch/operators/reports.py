@@ -217,8 +217,9 @@ def dangling_count(table: str, df: DataFrame, column: str, target: DataFrame,
                    target_column: str) -> DataFrame:
     """Rows of df whose non-null column has no match in target, as one report row."""
     keys = target.select(F.col(target_column).alias(column)).distinct()
-    missing = df.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return missing.agg(_n().alias("n_rows")).select(
+    # Counted per key first: an account with many rows is one row in the join.
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(_n().alias("n"))
+    return counts.join(keys, column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows")).select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "n_rows")
 
 
@@ -239,37 +240,34 @@ def heavy_access_users(access_log: DataFrame, min_share: float = 0.01) -> DataFr
     """Users holding at least min_share of all log rows with a user.
 
     Counts are combined map-side, so the shuffle carries one partial count per user and
-    partition, never the rows of a heavy user; the total is a sum over that small table.
+    partition, never the rows of a heavy user.
     """
     counts = access_log.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(_n().alias("n"))
-    with_total = counts.withColumn("total", F.sum("n").over(Window.partitionBy()))
-    return with_total.select("user_id", (F.col("n") / F.col("total")).alias("share")).where(
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.select("user_id", (F.col("n") / total).alias("share")).where(
         F.col("share") >= min_share)
 
 
-def stratified_sample(pairs: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+def stratified_sample(pairs: DataFrame, fraction: float = 0.1, seed: int = 7,
+                      slice_rows: int = 10_000) -> DataFrame:
     """Exactly ceil(fraction * n) pairs of each order year, chosen by a seeded hash order.
 
     Ranking by a hash of (seed, order_id) makes every subset of that size equally likely
-    under a random hash and gives the same rows for the same seed and input. Only rows whose
-    hash falls below a per-year threshold (k plus a safety margin over n) are ranked, so the
-    per-year sort sees about k rows; if a year falls short the full ranking is used, so the
-    result never depends on the threshold.
+    under a random hash and gives the same rows for the same seed and input. A year's hashes are
+    cut into slices of about ``slice_rows`` pairs; each slice is ranked on its own, after the
+    number of pairs in the slices before it.
     """
     df = pairs.select(F.year("order_ts").alias("year"), "order_id", "ordering_user_id", "order_ts",
                       F.xxhash64(F.lit(seed), "order_id").alias("_h"))
-    sizes = df.groupBy("year").agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("long"))
-    # Uniform position of each hash in [0, 1) and a per-year cut with a 4-sigma margin.
-    pos = (F.col("_h").cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    cut = F.least(F.lit(1.0), (F.col("_k") + F.lit(4.0) * F.sqrt(F.col("_k")) + F.lit(10.0)) / F.col("_n"))
-    tagged = df.join(F.broadcast(sizes), "year").withColumn("_cand", pos < cut)
-    short = (tagged.groupBy("year", "_k").agg(F.sum(F.col("_cand").cast("long")).alias("_c"))
-             .where(F.col("_c") < F.col("_k")).limit(1).count())
-    ranked = tagged if short else tagged.where("_cand")
-    w = Window.partitionBy("year").orderBy("_h", "order_id")
-    return (ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_k"))
-            .select("year", "order_id", "ordering_user_id", "order_ts"))
+    sizes = df.groupBy("year").agg(F.ceil(_n() * F.lit(fraction)).alias("_k"), F.ceil(_n() / slice_rows).alias("_slices"))
+    place = (F.col("_h").cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
+    sliced = df.join(sizes, "year").withColumn("_slice", F.floor(place * F.col("_slices")))
+    earlier = Window.partitionBy("year").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sliced.groupBy("year", "_slice").agg(_n().alias("_n")).select(
+        "year", "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("year", "_slice").orderBy("_h", "order_id"))
+    return (sliced.join(before, ["year", "_slice"]).where("_before < _k").withColumn("_rank", F.col("_before") + rank)
+            .where("_rank <= _k").select("year", "order_id", "ordering_user_id", "order_ts"))
 
 
 def repeat_offenders(pairs: DataFrame, min_months: int = 3) -> DataFrame:

@@ -49,7 +49,11 @@ class Study:
 
 class StudyRun(Study):
     """A study that also writes its tables (event table, intervals, ledger, log extract)
-    under one fresh run folder in the shared checkpoint folder."""
+    under one run folder, by default a fresh one in the shared checkpoint folder.
+
+    A new run on the folder of a stopped one reuses the tables that were finished and goes on
+    from the ledger.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
                  cfg: StudyConfig = StudyConfig(), sources: Sources | None = None,
@@ -71,28 +75,27 @@ class StudyRun(Study):
         from orderwatch.operators.enrich import event_rows
         return event_rows(self.details, self.src, self.cfg)
 
-    @property
-    def event_table_path(self) -> str:
-        return f"{self.folder}/event_table"
-
     @cached_property
     def events(self) -> DataFrame:
-        """The event table after checking the contract and appending this run's rows."""
+        """The event table: this run's rows, checked against the contract and appended once."""
         from orderwatch.operators.enrich import EVENT_COLUMNS
         from orderwatch.sources.contracts import EVENT_TABLE, enforce
-        from orderwatch.sources.sinks import append_rows
-        rows = enforce(stage(self.event_rows(), "rar_event_rows"), EVENT_TABLE)
-        append_rows(rows, self.event_table_path, EVENT_COLUMNS)
-        return self.spark.read.parquet(self.event_table_path).select(*EVENT_COLUMNS)
+        from orderwatch.sources.sinks import VersionedTable, append_rows
+        table = VersionedTable(self.spark, f"{self.folder}/event_table")
+        if table.current() is None:
+            rows = enforce(stage(self.event_rows(), "rar_event_rows"), EVENT_TABLE)
+            table.write_with(lambda path: append_rows(rows, path, EVENT_COLUMNS))
+        return table.read().select(*EVENT_COLUMNS)
 
     @cached_property
     def intervals(self) -> DataFrame:
         """Merged review intervals, written once as the interval table."""
         from orderwatch.operators.intervals import merge_log_intervals
-        from orderwatch.sources.sinks import create_table
-        path = f"{self.folder}/log_intervals"
-        create_table(merge_log_intervals(self.events), path)
-        return self.spark.read.parquet(path)
+        from orderwatch.sources.sinks import VersionedTable
+        table = VersionedTable(self.spark, f"{self.folder}/log_intervals")
+        if table.current() is None:
+            table.write(merge_log_intervals(self.events))
+        return table.read()
 
     @property
     def extract_path(self) -> str:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,13 @@ def create_table(df: DataFrame, target: str) -> None:
     df.write.mode("errorifexists").parquet(target)
 
 
+def fail_on_known_keys(df: DataFrame, existing: DataFrame, key: tuple[str, ...], target: str) -> None:
+    """Raise ContractViolation when ``existing``, the target's rows, holds a key of df."""
+    clash = df.join(existing.select(*key), list(key), "left_semi").limit(1).collect()
+    if clash:
+        raise ContractViolation(f"key {clash[0]} already present in {target}")
+
+
 def write_unique_sorted(df: DataFrame, target: str, key: tuple[str, ...],
                         existing: DataFrame | None = None, mode: str = "append",
                         unique_by_construction: bool = False) -> None:
@@ -44,9 +53,7 @@ def write_unique_sorted(df: DataFrame, target: str, key: tuple[str, ...],
         if dupes:
             raise ContractViolation(f"duplicate key {dupes[0]} in rows to write to {target}")
     if existing is not None:
-        clash = df.join(existing.select(*key), list(key), "left_semi").limit(1).collect()
-        if clash:
-            raise ContractViolation(f"key {clash[0]} already present in {target}")
+        fail_on_known_keys(df, existing, key, target)
     df.repartitionByRange(*key).sortWithinPartitions(*key).write.mode(mode).parquet(target)
 
 
@@ -70,9 +77,11 @@ class VersionedTable:
                 return None
             raise
 
-    def current(self) -> tuple[int, str] | None:
-        """Number and folder of the latest committed version."""
+    def current(self, before_batch: int | None = None) -> tuple[int, str] | None:
+        """Number and folder of the latest version, or of the latest from before a stream's batch."""
         commits = self._commits()
+        if commits is not None and before_batch is not None:
+            commits = commits.where(F.col("batch") < before_batch)
         latest = None if commits is None else commits.agg(F.max(F.struct("version", "folder"))).first()[0]
         return None if latest is None else (latest["version"], latest["folder"])
 
@@ -80,16 +89,21 @@ class VersionedTable:
         latest = self.current()
         return None if latest is None else latest[0]
 
-    def read(self, schema=None) -> DataFrame | None:
-        latest = self.current()
+    def read(self, before_batch: int | None = None) -> DataFrame | None:
+        latest = self.current(before_batch)
         return None if latest is None else self.spark.read.parquet(f"{self.root}/{latest[1]}")
 
-    def write(self, df: DataFrame) -> int:
+    def write(self, df: DataFrame, batch: int | None = None) -> int:
+        return self.write_with(lambda folder: create_table(df, folder), batch)
+
+    def write_with(self, writer: Callable[[str], None], batch: int | None = None) -> int:
+        """Commit the folder that ``writer`` fills; ``batch`` is the stream's batch it comes from."""
         current = self.current_version()
         v = 1 if current is None else current + 1
         # A folder per attempt: what a failed write left behind can't stop the next one.
         folder = f"v{v:06d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        (self.spark.range(1).select(F.lit(v).cast("int").alias("version"), F.lit(folder).alias("folder"))
+        writer(f"{self.root}/{folder}")
+        (self.spark.range(1).select(F.lit(v).cast("int").alias("version"), F.lit(folder).alias("folder"),
+                                    F.lit(batch).cast("long").alias("batch"))
          .write.mode("append").parquet(f"{self.root}/_commits"))
         return v

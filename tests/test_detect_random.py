@@ -41,9 +41,9 @@ def test_sliced_detector_equals_plain_windows(spark, seed, buckets):
     orders, edits = random_orders(seed)
     src = sources(spark, orders, edits)
 
-    def detected(id_buckets):
-        cfg = StudyConfig(id_buckets=id_buckets)
+    def detected(slices):
+        cfg = StudyConfig(slice_rows=max(1, len(orders) // slices))
         return sorted(tuple(r) for r in detect.detect_pairs(cohort.eligible_orders(src, cfg), cfg).collect())
 
-    # With one bucket every user's orders are one plain window.
+    # With one slice every user's orders are one plain window.
     assert detected(buckets) == detected(1) != []

@@ -15,12 +15,12 @@ def test_pairs_ignore_partitioning_and_time_zone(spark, data_root):
     old_zone = spark.conf.get("spark.sql.session.timeZone")
     old_parts = spark.conf.get("spark.sql.shuffle.partitions")
     try:
-        for parts, zone, buckets in (("3", "UTC", 512), ("11", "America/Chicago", 7), ("8", "Asia/Kolkata", 4096)):
+        for parts, zone, rows in (("3", "UTC", 10), ("11", "America/Chicago", 700), ("8", "Asia/Kolkata", 1)):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
             spark.conf.set("spark.sql.session.timeZone", zone)
             src = Sources.load(spark, root)
             src = src.replace(order_metrics=src.order_metrics.repartition(int(parts)))
-            cfg = StudyConfig(id_buckets=buckets)
+            cfg = StudyConfig(slice_rows=rows)
             results.append(sorted(detect.detect_pairs(cohort.eligible_orders(src, cfg), cfg).collect()))
     finally:
         spark.conf.set("spark.sql.session.timeZone", old_zone)
