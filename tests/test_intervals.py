@@ -103,8 +103,6 @@ def test_ledger_resume_and_restart(spark):
 
 def test_exact_merge_joins_windows_within_one_clock_hour(spark):
     # The second window starts in the hour, but before the minute, in which the first one stops.
-    ev = events(spark, [T(2021, 3, 1, 10, 50), T(2021, 4, 1, 0, 0)]).withColumn(
-        "log_window_start", F.when(F.col("reorder_ts") > F.lit(T(2021, 3, 2)), F.lit(T(2021, 3, 1, 22, 10)).cast("timestamp_ntz"))
-        .otherwise(F.col("log_window_start")))
-    assert iv.merge_log_intervals(ev).count() == 2
-    assert iv.merge_log_intervals(ev, exact=True).count() == 1
+    ev = events(spark, [T(2021, 3, 1, 10, 50), T(2021, 3, 31, 22, 10)])
+    assert len(spans(iv.merge_log_intervals(ev))) == 2
+    assert spans(iv.merge_log_intervals(ev, exact=True)) == [(T(2021, 1, 30, 10, 50), T(2021, 4, 1, 10, 10))]
