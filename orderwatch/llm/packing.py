@@ -14,6 +14,7 @@ sequences of a power of two, which need no padding, the others side by side.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from array import array
@@ -45,6 +46,8 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
+        # Tasks already use every core; for a few words at a time, more threads cost more than they do.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
@@ -54,7 +57,7 @@ class WordTokenizer:
         new = [w for w in set(words) if w not in known]
         if new:
             found = {w: array("I", e.ids).tobytes()
-                     for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False))}
+                     for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
             if len(known) + len(found) <= REMEMBERED_WORDS:
                 known.update(found)
             else:
