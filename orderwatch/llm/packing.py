@@ -15,9 +15,7 @@ sequences of a power of two, which need no padding, the others side by side.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -29,7 +27,6 @@ from pyspark.sql import functions as F
 
 from orderwatch.sources.staging import stage
 
-BREAKS = re.compile("[ \t\r\n]+")
 REMEMBERED_WORDS = 800_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "worker long, number long")
@@ -51,13 +48,19 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
+    def tokenized(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each of some distinct words, which go through the tokenizer together."""
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = (4 * np.searchsorted(found.word_ids, np.arange(len(words) + 1))).tolist()
+        return {word: ids[start:end] for word, start, end in zip(words, ends, ends[1:])}
+
     def __call__(self, text: str) -> bytes:
-        words = BREAKS.split(text)
+        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         known = self.known
-        new = [w for w in set(words) if w not in known]
+        new = list({w for w in words if w not in known})
         if new:
-            found = {w: array("I", e.ids).tobytes()
-                     for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+            found = self.tokenized(new)
             if len(known) + len(found) <= REMEMBERED_WORDS:
                 known.update(found)
             else:
