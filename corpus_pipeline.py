@@ -37,8 +37,8 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Thin out domains that hold more than their share of the tokens."""
-    rates, _ = mixing.document_rates(docs, jobs.labelled_domains(spark, folder), jobs.DOMAIN_TARGETS, most=1.0)
+    """Thin out low-quality and toxic text that holds more than its share of the tokens."""
+    rates, _ = mixing.document_rates(docs, jobs.labelled_domains(spark, folder), jobs.DOMAIN_TARGETS, most=1.0, full="good")
     return mixing.drawn(docs, rates).select(docs.columns)
 
 

@@ -99,9 +99,9 @@ def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to use each document so that domains reach their shares of as many tokens as there are."""
+    """How often to use each document so that good text is used whole and other text up to its share."""
     documents = table(spark, folder, "documents")
-    rates, domains = mixing.document_rates(documents, labelled_domains(spark, folder), DOMAIN_TARGETS)
+    rates, domains = mixing.document_rates(documents, labelled_domains(spark, folder), DOMAIN_TARGETS, full="good")
     return rates.select("doc_id", "tokens", F.map_from_arrays(
         F.array(*map(F.lit, domains)), F.col("posteriors")).alias("domains"), "rate")
 

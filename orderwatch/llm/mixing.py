@@ -91,12 +91,30 @@ def train(documents: DataFrame, labelled: DataFrame, sample_rows: int = 4000, wo
                        [[log(p) for p in row] for row in share], [[log(1 - p) for p in row] for row in share])
 
 
+def bounded_goals(domains: list[str], present: list[float], targets: Mapping[str, float], full: str) -> list[float]:
+    """Tokens of each domain when ``full`` is used whole and the others fill their shares at most.
+
+    A domain that holds less than its share is used whole too and makes the mix smaller, never
+    the other domains. Without any token of ``full`` no share can be told: all is used.
+    """
+    tokens, parts = dict(zip(domains, present)), sum(targets.values())
+    if not tokens.get(full):
+        return present
+    shares = {d: targets.get(d, 0) / parts for d in domains if d != full}
+    named = sorted((d for d in shares if shares[d] > 0), key=lambda d: tokens[d] / shares[d])
+    # The scarcest domains are used whole; the right number of them gives the smallest mix.
+    total = min((tokens[full] + sum(tokens[d] for d in named[:n])) / (1 - sum(shares[d] for d in named[n:]))
+                for n in range(len(named) + 1))
+    return [t if d == full else min(t, shares[d] * total) for d, t in zip(domains, present)]
+
+
 def fit_rates(members: DataFrame, domains: list[str], targets: Mapping[str, float], total: float | None = None,
-              most: float | None = None, steps: int = 60) -> DataFrame:
+              most: float | None = None, steps: int = 60, full: str | None = None) -> DataFrame:
     """Add ``rate`` to ``members``, which has ``tokens`` and ``posteriors``.
 
     ``targets`` are shares of ``total`` tokens by domain; domains that it doesn't name aim at
-    none. Without ``total`` the mix is as large as it can be without repeating any domain. ``most``
+    none. Without ``total`` the mix is as large as it can be without repeating any domain. With
+    ``full``, that domain is used whole instead, and the other targets are upper bounds. ``most``
     bounds each rate from above. A domain that no document belongs to can't reach its target and
     is left out. The fit ends when totals settle, or after ``steps``.
     """
@@ -111,7 +129,7 @@ def fit_rates(members: DataFrame, domains: list[str], targets: Mapping[str, floa
     whole = sum(a for a, t in zip(aims, present) if t > 0) or 1.0
     if total is None:
         total = min([t * whole / a for a, t in zip(aims, present) if a > 0 and t > 0], default=0.0)
-    goals = [total * a / whole for a in aims]
+    goals = [total * a / whole for a in aims] if full is None else bounded_goals(domains, present, targets, full)
     rate, now = F.lit(1.0), present
     for _ in range(steps):
         # Dividing by a domain's present tokens gives the steepest safe step the length 1.
@@ -125,7 +143,8 @@ def fit_rates(members: DataFrame, domains: list[str], targets: Mapping[str, floa
 
 
 def document_rates(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
-                   total: float | None = None, most: float | None = None) -> tuple[DataFrame, list[str]]:
+                   total: float | None = None, most: float | None = None,
+                   full: str | None = None) -> tuple[DataFrame, list[str]]:
     """(doc_id, tokens, posteriors, rate) per row of ``documents``, and the domains' order.
 
     Tokens are words between white space; null and empty texts have none and get the rate of
@@ -135,7 +154,8 @@ def document_rates(documents: DataFrame, labelled: DataFrame, targets: Mapping[s
     words = F.size(F.filter(F.split(F.col("text"), r"\s+"), lambda w: w != ""))
     members = model.scored(documents.select("doc_id", "text"), "text", "posteriors").select(
         "doc_id", F.coalesce(F.when(F.col("text").isNotNull(), words), F.lit(0)).cast("long").alias("tokens"), "posteriors")
-    return fit_rates(stage(members, "domain_members", view=False), model.domains, targets, total, most), model.domains
+    members = stage(members, "domain_members", view=False)
+    return fit_rates(members, model.domains, targets, total, most, full=full), model.domains
 
 
 def drawn(documents: DataFrame, rates: DataFrame, seed: int = 11) -> DataFrame:

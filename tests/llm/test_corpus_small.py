@@ -196,6 +196,27 @@ def test_rates_reach_domain_targets(spark):
     assert min(r.rate for r in rows) >= 0 and len(rows) == 121
 
 
+def test_scarce_bad_text_costs_no_good_text(spark):
+    # Made-up texts, one in 200 of them toxic.
+    texts = [(i, f"{'awful insult' if i % 200 == 0 else 'calm prose'} number {i} with five words", "x") for i in range(1000)]
+    labelled = spark.createDataFrame([(i, "toxic" if i % 200 == 0 else "good") for i in range(1000)], "doc_id long, domain string")
+    documents, targets = spark.createDataFrame(texts, TEXTS), {"good": 0.93, "low quality": 0.05, "toxic": 0.02}
+    rates, _ = mixing.document_rates(documents, labelled, targets, most=1.0, full="good")
+    assert mixing.drawn(documents, rates).count() == 1000
+
+
+def test_bad_text_fills_its_share_at_most(spark):
+    domains, targets = ["good", "low", "toxic"], {"good": 0.93, "low": 0.05, "toxic": 0.02}
+    assert mixing.bounded_goals(domains, [930.0, 500.0, 400.0], targets, "good") == pytest.approx([930, 50, 20])
+    assert mixing.bounded_goals(domains, [945.0, 500.0, 5.0], targets, "good") == pytest.approx([945, 50, 5])
+    assert mixing.bounded_goals(["all"], [7.0], targets, "good") == [7.0]
+    members = spark.createDataFrame([(10, [0.98, 0.01, 0.01])] * 900 + [(10, [0.05, 0.9, 0.05])] * 300 + [(10, [0.02, 0.03, 0.95])] * 2,
+                                    "tokens long, posteriors array<double>")
+    rates = mixing.fit_rates(members, domains, targets, most=1.0, full="good")
+    used = {r["p"]: r["rate"] for r in rates.selectExpr("posteriors[0] as p", "rate").distinct().collect()}
+    assert used[0.98] == 1 and used[0.05] < 0.3
+
+
 def test_pages_follow_rules_then_reputation(spark):
     pages = spark.createDataFrame([
         (1, "http://A.Example.NET/en/1?q"), (2, "https://a.example.net/fr/1"), (3, "http://bad.com/x"), (4, "http://good.com/x#y"),
