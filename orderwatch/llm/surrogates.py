@@ -11,8 +11,9 @@ numbers keep a valid check digit, and a person gets names of the gender that the
 
 Two entities must not share a surrogate, and no surrogate may be an entity that the corpus
 holds. Both are checked over all distinct entities; those that clash are drawn again with the
-next attempt number until none is left. Few clash, so the list of their attempts is small; the
-texts themselves are read once more to be rewritten and only meet that list.
+next attempt number until none is left. Forms with too few surrogates get longer ones. Few clash,
+so the list of their attempts is small; the texts themselves are read once more to be rewritten
+and only meet that list.
 """
 
 from __future__ import annotations
@@ -29,6 +30,12 @@ TITLES = {"m": ("Mr", "Herr", "Monsieur", "Señor", "Господин", "Κύρ
 SCRIPTS = {"Cyrillic": ("бвдзклмнпрст", "аеиоу", {"m": "н", "f": "на"}),
            "Greek": ("βγδκλμνπρστφ", "αεηιο", {"m": "ς", "f": "α"}),
            "Latin": ("bdfgklmnprstv", "aeiou", {"m": "n", "f": "na"})}
+#: What each sign of a surrogate is drawn from, by the signs it replaces.
+ALPHABETS = {"[0-9]": "0123456789", "[a-z]": "abcdefghijklmnopqrstuvwxyz", "[A-Z]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+             "[а-яё]": "абвгдежзийклмнопрстуфхцчшщъыьэюя", "[А-ЯЁ]": "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
+             "[α-ωά-ώ]": "αβγδεζηθικλμνξοπρστυφχψω", "[Α-ΩΆ-Ώ]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+             r"\p{Lu}": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"\p{L}": "abcdefghijklmnopqrstuvwxyz", r"\p{N}": "0123456789"}
+SIGNS = "!#$%&*+,-./:;<=>?@^_|~"
 NAME = r"\p{Lu}[\p{L}'-]{1,40}"
 PATTERNS = (
     r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,6}",
@@ -39,7 +46,9 @@ PATTERNS = (
     rf"\b(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? {NAME}(?: {NAME})?",
 )
 MENTION = "|".join(PATTERNS)
-MOST_ATTEMPTS = 40
+EMAIL = r"^[\w.+-]{1,64}@[\w-]{1,63}(\.[\w-]{1,63}){1,6}$"
+#: Attempts in an entity's own form; each further one makes the surrogate a sign longer.
+SAME_FORM_ATTEMPTS = 10
 
 
 def _units(mention: Column) -> Column:
@@ -58,9 +67,9 @@ def _units(mention: Column) -> Column:
 
     surname = unit("surname", F.lower(F.element_at(names, -1)))
     given = unit(F.when(female, "given f").otherwise("given m"), F.lower(F.element_at(names, 2)))
-    return (F.when(mention.contains("@"), F.array(unit("email", F.lower(mention))))
+    return (F.when(mention.rlike(EMAIL), F.array(unit("email", F.lower(mention))))
             .when(mention.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), F.array(unit("network", mention)))
-            .when(mention.rlike(r"^[\d +().-]+$"), F.array(F.when(
+            .when(mention.rlike(r"^[\d +().-]+$") & (F.length(digits) >= 7), F.array(F.when(
                 F.length(digits) >= 13, unit("card", digits)).otherwise(unit("phone", F.right(digits, F.lit(10))))))
             .when(mention.rlike(rf"^({'|'.join(t for ts in TITLES.values() for t in ts)})\.? "),
                   F.when(F.size(names) > 2, F.array(surname, given)).otherwise(F.array(surname)))
@@ -76,14 +85,21 @@ def _pick(letters: str, number: Column) -> Column:
     return F.lit(letters).substr(number + 1, F.lit(1))
 
 
-def _same_layout(norm: Column, seed: Column) -> Column:
-    """Digits for digits, letters for letters (hexadecimal for hexadecimal), the rest as it is."""
+def _same_layout(kind: Column, norm: Column, seed: Column) -> Column:
+    """Digits for digits, letters for letters (hexadecimal for hexadecimal), the rest as it is.
+
+    Secrets without any letter or digit get other signs.
+    """
     hexadecimal = norm.rlike("^[0-9a-f]+$")
-    return F.array_join(F.transform(F.split(norm, ""), lambda c, i: (
-        F.when(c.rlike("[0-9]"), _pick("0123456789", _draw(seed, i, 10)))
-        .when(hexadecimal, _pick("abcdef", _draw(seed, i, 6)))
-        .when(c.rlike("[a-z]"), _pick("abcdefghijklmnopqrstuvwxyz", _draw(seed, i, 26)))
-        .when(c.rlike("[A-Z]"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", _draw(seed, i, 26))).otherwise(c))), "")
+    signs = (kind == "secret") & ~norm.rlike(r"[\p{L}\p{N}]")
+
+    def drawn(c: Column, i: Column) -> Column:
+        new = F.when(hexadecimal & c.rlike("[a-f]"), _pick("abcdef", _draw(seed, i, 6)))
+        for letters, alphabet in ALPHABETS.items():
+            new = new.when(c.rlike(letters), _pick(alphabet, _draw(seed, i, len(alphabet))))
+        return new.when(signs, _pick(SIGNS, _draw(seed, i, len(SIGNS)))).otherwise(c)
+
+    return F.array_join(F.transform(F.split(norm, ""), drawn), "")
 
 
 def _check_digit(digits: Column) -> Column:
@@ -102,21 +118,25 @@ def _stem(seed: Column, syllables: Column, consonants: str, vowels: str) -> Colu
 
 
 def surrogate(kind: Column, norm: Column, attempt: Column, key: str) -> Column:
-    """The replacement of an entity, in its norm's form."""
+    """The replacement of an entity, in its norm's form; late attempts add digits to it."""
     seed = F.sha2(F.concat_ws("\n", F.lit(key), kind, attempt.cast("string"), norm), 256)
-    mapped = _same_layout(norm, seed)
+    mapped = _same_layout(kind, norm, seed)
+    longer = F.when(attempt < SAME_FORM_ATTEMPTS, "").otherwise(F.array_join(F.transform(
+        F.sequence(F.lit(SAME_FORM_ATTEMPTS), F.greatest(attempt, F.lit(SAME_FORM_ATTEMPTS))),
+        lambda i: _draw(seed, -i, 10).cast("string")), ""))
     ending = F.substring_index(norm, ".", -1)
-    card = F.concat(F.left(norm, F.lit(1)), mapped.substr(F.lit(2), F.length(norm) - 2))
+    card = F.concat(F.left(norm, F.lit(1)), mapped.substr(F.lit(2), F.length(norm) - 2), longer)
     names = F.when(F.lit(False), norm)
     for script, (consonants, vowels, endings) in SCRIPTS.items():
         ending_of_name = F.when(kind == "given f", endings["f"]).when(kind == "given m", endings["m"]).otherwise("")
         names = names.when(norm.rlike(rf"^\p{{Is{script}}}"),
                            F.concat(_stem(seed, 3 + attempt, consonants, vowels), ending_of_name))
-    return (F.when(kind.isin("surname", "given f", "given m"), names.otherwise(mapped))
+    return (F.when(kind.isin("surname", "given f", "given m"), names.otherwise(F.concat(mapped, longer)))
             .when(kind == "card", F.concat(card, _check_digit(card)))
-            .when(kind == "network", F.concat_ws(".", *[(_draw(seed, i, 254) + 1).cast("string") for i in range(4)]))
-            .when(kind == "email", F.concat(F.left(mapped, F.length(norm) - F.length(ending)), ending))
-            .otherwise(mapped))
+            .when(kind == "network", F.concat(
+                F.concat_ws(".", *[(_draw(seed, i, 254) + 1).cast("string") for i in range(4)]), longer))
+            .when(kind == "email", F.concat(longer, F.left(mapped, F.length(norm) - F.length(ending)), ending))
+            .otherwise(F.concat(mapped, longer)))
 
 
 def _rewritten(mention: Column, units: Column, replacements: Column) -> Column:
@@ -133,7 +153,8 @@ def _rewritten(mention: Column, units: Column, replacements: Column) -> Column:
     return (F.when(units[0]["kind"] == "surname", F.concat(
                 F.substring_index(mention, " ", 1), F.coalesce(given, F.lit("")), F.lit(" "), shown))
             .when(units[0]["kind"].isin("card", "phone"),
-                  F.array_join(F.transform(F.split(mention, ""), digit), ""))
+                  F.concat(F.array_join(F.transform(F.split(mention, ""), digit), ""),
+                           first.substr(F.length(norm) + 1, F.length(first))))
             .otherwise(first))
 
 
@@ -146,7 +167,7 @@ def settle_attempts(entities: DataFrame, key: str) -> DataFrame:
     """
     known = entities.select("kind", F.col("norm").alias("found"), F.lit(True).alias("taken"))
     current = entities.withColumn("attempt", F.lit(0))
-    for _ in range(MOST_ATTEMPTS):
+    while True:
         drawn = current.withColumn("found", surrogate(F.col("kind"), F.col("norm"), F.col("attempt"), key))
         # The kept one of equal surrogates is the one settled first.
         first = F.min(F.struct("attempt", "norm")).over(Window.partitionBy("kind", "found"))["norm"]
@@ -155,7 +176,6 @@ def settle_attempts(entities: DataFrame, key: str) -> DataFrame:
         if judged.where("again").isEmpty():
             return judged.where("attempt > 0").select("kind", "norm", "attempt")
         current = judged.select("kind", "norm", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
-    raise RuntimeError("too many entities for the surrogates of their form")
 
 
 def replace_private(documents: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text",

@@ -115,6 +115,22 @@ def test_surrogates_stay_distinct_where_few_exist(spark):
     assert attempts and len(set(values)) == 300 and not {f"{i:04}" for i in range(300)} & set(values)
 
 
+def test_entities_of_any_signs_get_surrogates(spark):
+    # Secrets and the address are made up for the test.
+    secrets = ["********", "--------", "парольмой", "κωδικόςμου", "p@ssword", "密码密码密码密码", "1-------"]
+    rows = [(i, f'password = "{s}"', "x") for i, s in enumerate(secrets)] + [(50, "to _@_.com now", "x")]
+    found = {r.doc_id: r.text for r in surrogates.replace_private(spark.createDataFrame(rows, TEXTS), "key").collect()}
+    assert all(re.fullmatch(r'password = "[^"\s]{8,}"', found[i]) and s not in found[i] for i, s in enumerate(secrets))
+    assert re.fullmatch(r"to \d+_@_\.com now", found[50])
+
+
+def test_surrogates_grow_where_too_few_exist(spark):
+    entities = spark.range(10).selectExpr("'phone' as kind", "cast(id as string) as norm")
+    attempts = surrogates.settle_attempts(entities, "k")
+    values = [r[0] for r in attempts.select(surrogates.surrogate(attempts["kind"], attempts["norm"], attempts["attempt"], "k")).collect()]
+    assert len(set(values)) == 10 and min(map(len, values)) > 1
+
+
 def test_packing_covers_every_token_once(spark, tmp_path):
     from tokenizers import Tokenizer, models, pre_tokenizers
     tokenizer = Tokenizer(models.WordLevel({"a": 5, "?": 6}, unk_token="?"))
