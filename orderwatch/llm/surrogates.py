@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from orderwatch.sources.staging import stage
 
-#: Titles that introduce a person, by the gender they show.
+#: Titles that introduce a person, by the gender they show, if any.
 TITLES = {"m": ("Mr", "Herr", "Monsieur", "Señor", "Господин", "Κύριος"),
-          "f": ("Mrs", "Ms", "Frau", "Madame", "Señora", "Госпожа", "Κυρία")}
+          "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Госпожа", "Κυρία"),
+          "": ("Dr", "Prof")}
+TITLE = rf"(?:(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? )+"
 #: Letters that surrogate names are built from, and the endings of given names, by script.
 SCRIPTS = {"Cyrillic": ("бвдзклмнпрст", "аеиоу", {"m": "н", "f": "на"}),
            "Greek": ("βγδκλμνπρστφ", "αεηιο", {"m": "ς", "f": "α"}),
@@ -37,15 +39,28 @@ ALPHABETS = {"[0-9]": "0123456789", "[a-z]": "abcdefghijklmnopqrstuvwxyz", "[A-Z
              r"\p{Lu}": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"\p{L}": "abcdefghijklmnopqrstuvwxyz", r"\p{N}": "0123456789"}
 SIGNS = "!#$%&*+,-./:;<=>?@^_|~"
 NAME = r"\p{Lu}[\p{L}'-]{1,40}"
+#: Phone numbers by how their digits are grouped. Longer rows of such groups are lists of numbers.
+PHONES = (
+    r"\+[1-9](?:[ -]?\(?\d\)?){9,14}(?!\d)",
+    r"0[1-9](?<pairs>[ .-])\d\d(?:\k<pairs>\d\d){3}(?!\d|\k<pairs>\d)",
+    r"\+[1-9]\d{0,2}\.\d(?:\.\d\d){4}(?!\d|\.\d)",
+    r"[6-9]\d\d(?<three>[ .-])\d\d(?:\k<three>\d\d){2}(?!\d|\k<three>\d)",
+    r"(?:8[ -]?)?(?:\([03-9]\d{1,2}\)|[03-9]\d{1,2})[ -]\d{3}[ -]\d\d[ -]\d\d(?!\d|[ -]\d)",
+    r"(?:\(0[1-9]\d{1,3}\)|0[1-9]\d{1,3})[ /-]\d{5,8}(?!\d|[ /-]\d)",
+    r"2[1-8]\d{1,2}[ -]\d{6,7}(?!\d|[ -]\d)",
+)
 PATTERNS = (
     r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,6}",
     r"(?<=(?:token|secret|password|api_key|apikey) ?[=:] ?[\"'])[^\"'\s]{8,256}(?=[\"'])",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
-    rf"\b(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? {NAME}(?: {NAME})?",
+    rf"(?=[+(\d])(?<![\d.,+])(?<!\d[ /-])(?:{'|'.join(PHONES)})",
+    rf"\b{TITLE}{NAME}(?: {NAME})?",
 )
 MENTION = "|".join(PATTERNS)
+#: The country code of an international number: one digit, the two-digit codes, else three.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 EMAIL = r"^[\w.+-]{1,64}@[\w-]{1,63}(\.[\w-]{1,63}){1,6}$"
 #: Attempts in an entity's own form; each further one makes the surrogate a sign longer.
 SAME_FORM_ATTEMPTS = 10
@@ -55,24 +70,27 @@ def _units(mention: Column) -> Column:
     """The entities that a mention names: array of (kind, norm).
 
     All spellings of an entity have one norm: addresses without case, numbers without
-    separators and country code, names without case. A person is a surname and perhaps a given
-    name, so that later mentions by surname alone still match.
+    separators, country code and the 0 before an area code, names without case. A person is a
+    surname and perhaps a given name, so that later mentions by surname alone still match.
     """
     digits = F.regexp_replace(mention, r"\D", "")
-    title, names = F.substring_index(mention, " ", 1), F.split(mention, " ")
-    female = F.rtrim(title, F.lit(".")).isin(*TITLES["f"])
+    national = F.regexp_replace(F.regexp_replace(mention, COUNTRY_CODE, ""), r"\D", "")
+    phone = F.right(F.regexp_replace(national, "^0(?=[1-9])", ""), F.lit(10))
+    titles, names = F.regexp_extract(mention, f"^{TITLE}", 0), F.split(F.regexp_replace(mention, f"^{TITLE}", ""), " ")
+
+    def shows(gender: str) -> Column:
+        return titles.rlike(rf"(?:^| )(?:{'|'.join(TITLES[gender])})\.? ")
 
     def unit(kind: Column | str, norm: Column) -> Column:
         return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), norm.alias("norm"))
 
     surname = unit("surname", F.lower(F.element_at(names, -1)))
-    given = unit(F.when(female, "given f").otherwise("given m"), F.lower(F.element_at(names, 2)))
+    given = unit(F.when(shows("f"), "given f").when(shows("m"), "given m").otherwise("given"), F.lower(names[0]))
     return (F.when(mention.rlike(EMAIL), F.array(unit("email", F.lower(mention))))
             .when(mention.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), F.array(unit("network", mention)))
-            .when(mention.rlike(r"^[\d +().-]+$") & (F.length(digits) >= 7), F.array(F.when(
-                F.length(digits) >= 13, unit("card", digits)).otherwise(unit("phone", F.right(digits, F.lit(10))))))
-            .when(mention.rlike(rf"^({'|'.join(t for ts in TITLES.values() for t in ts)})\.? "),
-                  F.when(F.size(names) > 2, F.array(surname, given)).otherwise(F.array(surname)))
+            .when(mention.rlike(r"^[\d +()./-]+$") & (F.length(digits) >= 7), F.array(F.when(
+                (F.length(digits) >= 13) & ~mention.startswith("+"), unit("card", digits)).otherwise(unit("phone", phone))))
+            .when(titles != "", F.when(F.size(names) > 1, F.array(surname, given)).otherwise(F.array(surname)))
             .otherwise(F.array(unit("secret", mention))))
 
 
@@ -131,7 +149,7 @@ def surrogate(kind: Column, norm: Column, attempt: Column, key: str) -> Column:
         ending_of_name = F.when(kind == "given f", endings["f"]).when(kind == "given m", endings["m"]).otherwise("")
         names = names.when(norm.rlike(rf"^\p{{Is{script}}}"),
                            F.concat(_stem(seed, 3 + attempt, consonants, vowels), ending_of_name))
-    return (F.when(kind.isin("surname", "given f", "given m"), names.otherwise(F.concat(mapped, longer)))
+    return (F.when(kind.isin("surname", "given", "given f", "given m"), names.otherwise(F.concat(mapped, longer)))
             .when(kind == "card", F.concat(card, _check_digit(card)))
             .when(kind == "network", F.concat(
                 F.concat_ws(".", *[(_draw(seed, i, 254) + 1).cast("string") for i in range(4)]), longer))
@@ -150,8 +168,9 @@ def _rewritten(mention: Column, units: Column, replacements: Column) -> Column:
 
     shown = F.when(F.substring_index(mention, " ", -1).rlike(r"^\p{Lu}{2,}$"), F.upper(first)).otherwise(F.initcap(first))
     given = F.when(F.size(units) > 1, F.concat(F.lit(" "), F.initcap(F.try_element_at(replacements, F.lit(2)))))
+    titles = F.rtrim(F.regexp_extract(mention, f"^{TITLE}", 0))
     return (F.when(units[0]["kind"] == "surname", F.concat(
-                F.substring_index(mention, " ", 1), F.coalesce(given, F.lit("")), F.lit(" "), shown))
+                titles, F.coalesce(given, F.lit("")), F.lit(" "), shown))
             .when(units[0]["kind"].isin("card", "phone"),
                   F.concat(F.array_join(F.transform(F.split(mention, ""), digit), ""),
                            first.substr(F.length(norm) + 1, F.length(first))))

@@ -115,6 +115,24 @@ def test_surrogates_stay_distinct_where_few_exist(spark):
     assert attempts and len(set(values)) == 300 and not {f"{i:04}" for i in range(300)} & set(values)
 
 
+def test_phone_forms_and_titles_are_found_and_lists_stay(spark):
+    # Numbers and names are made up for the test.
+    phones = ["06 12 34 56 78", "+33 6 12 34 56 78", "+33.6.12.34.56.78", "912 34 56 78", "030 1234567", "+49 (0)30 1234567",
+              "+14155550123", "8 (912) 345-67-89", "210 1234567", "030/1234567"]
+    people = ["Dr Smithe", "Dr. Ann Smithe", "Miss Smithe", "Mme Smithe", "Herr Dr. Smithe"]
+    plain = ["10 20 30 40 50", "06 12 34 56 78 90", "1, 2, 3, 4, 5, 6, 7, 8", "+3.14159265358", "2023-05-12 10:30", "12 34 56 78"]
+    rows = [(i, f"see {t} there", "x") for i, t in enumerate(phones + people + plain)]
+    found = [r.text for r in surrogates.replace_private(spark.createDataFrame(rows, TEXTS), "key").orderBy("doc_id").collect()]
+    for (_, text, _), new in zip(rows[:len(phones)], found):
+        assert new != text and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", text)
+    named = found[len(phones):-len(plain)]
+    assert not re.search("Smithe|Ann", " ".join(named)) and len({t.split()[-2] for t in named}) == 1
+    assert named[4].startswith("see Herr Dr. ")
+    assert found[-len(plain):] == [t for _, t, _ in rows[-len(plain):]]
+    digits = [re.sub(r"\D", "", t) for t in found]
+    assert digits[0][1:] == digits[1][2:] == digits[2][2:] and digits[4][1:] == digits[5][3:] == digits[9][1:]
+
+
 def test_entities_of_any_signs_get_surrogates(spark):
     # Secrets and the address are made up for the test.
     secrets = ["********", "--------", "парольмой", "κωδικόςμου", "p@ssword", "密码密码密码密码", "1-------"]
