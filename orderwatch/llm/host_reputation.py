@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from orderwatch.sources.staging import stage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Fits of a prior's strength, each weighting groups by the strength found before.
+FITS = 3
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -60,15 +62,20 @@ def _shrunk(groups: DataFrame, parents: DataFrame, parent: str, strength: float)
     """Add ``rate`` and ``weight``: the beta posterior of each group given its parent's rate.
 
     The prior's strength is the one at which the spread of group rates around their parents
-    equals what was seen; groups that scatter no more than chance get ``strength``.
+    equals what was seen; groups that scatter no more than chance get ``strength``. A group counts
+    by how well its own rate is known given the prior, which levels off for large ones, so none
+    decides for all. That depends on the strength itself, hence a few fits in turn.
     """
     joined = groups.join(parents.select(parent, F.col("rate").alias("prior")), parent)
     noise = F.col("prior") * (1 - F.col("prior"))
-    extra, pairs = joined.agg(
-        F.sum(F.pow(F.col("bad") - F.col("n") * F.col("prior"), 2) - F.col("n") * noise),
-        F.sum(F.col("n") * (F.col("n") - 1) * noise)).first()
-    alike = min(max(extra / pairs, 1 / (1 + strength)), 0.5) if pairs else 1 / (1 + strength)
-    prior_n = 1 / alike - 1
+    prior_n = strength
+    for _ in range(FITS):
+        known = F.pow(F.col("n") + prior_n, 2)
+        extra, pairs = joined.agg(
+            F.sum((F.pow(F.col("bad") - F.col("n") * F.col("prior"), 2) - F.col("n") * noise) / known),
+            F.sum(F.col("n") * (F.col("n") - 1) * noise / known)).first()
+        alike = min(max(extra / pairs, 1 / (1 + strength)), 0.5) if pairs else 1 / (1 + strength)
+        prior_n = 1 / alike - 1
     return (joined.withColumn("weight", F.col("n") + prior_n)
             .withColumn("rate", (F.col("bad") + F.col("prior") * prior_n) / F.col("weight")).drop("prior"))
 

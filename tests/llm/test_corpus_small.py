@@ -261,3 +261,11 @@ def test_pages_follow_rules_then_reputation(spark):
     assert found == {1: ("a.example.net", "/en/1", "example.net/en/", "allow"), 2: ("a.example.net", "/fr/1", "net/", "block"),
                      3: ("bad.com", "/x", None, "block"), 4: ("good.com", "/x", None, "allow"), 5: ("", "", None, "allow"),
                      6: ("", "", None, "allow"), 7: ("net", "", None, "allow"), 8: ("new.org", "/fr/1", "org/fr/", "allow")}
+
+
+def test_a_hot_host_does_not_decide_for_the_others(spark):
+    small = spark.range(60_000).selectExpr("concat('h', id % 2000, '.example.com') as host", "id % 2000 < 100 as bad")
+    hot = spark.range(30_000).selectExpr("'hot.example.com' as host", "id % 20 = 0 as bad")
+    pages = spark.range(2000).selectExpr("id as page_id", "concat('http://h', id, '.example.com/') as url")
+    found = host_reputation.judge_urls(pages, small.unionByName(hot)).where("verdict = 'block'").collect()
+    assert {r.page_id for r in found} == set(range(100))
