@@ -7,6 +7,10 @@ tree parts anyway meets in another. Vectors are compared within leaves only.
 Directions and split points are fitted on a bounded sample of distinct vectors, so that leaves
 hold about ``leaf`` of them for any number of vectors; every vector is put into every tree. Equal
 vectors are one from the start. Candidates are verified by cosine in double precision.
+
+More vectors need deeper trees, which part more pairs. So trees are added until the forest finds
+nearly all links of some query vectors, half of them from the largest groups, that a comparison
+with every vector finds.
 """
 
 from __future__ import annotations
@@ -57,16 +61,68 @@ def grow(sample: np.ndarray, depth: int, spread: float, rng: np.random.Generator
     return Tree(directions, splits, np.full(size, spread / np.sqrt(sample.shape[1])))
 
 
-def fit_forest(vectors: DataFrame, trees: int = 10, leaf: int = 250, sample_rows: int = 20_000,
-               spread: float = 0.1, seed: int = 5) -> list[Tree]:
-    """Trees for ``vectors`` (unit), fitted on ``sample_rows`` of them at most, chosen by hash."""
+def query_rows(sample: np.ndarray, cosine: float, queries: int, looked_at: int = 2000) -> np.ndarray:
+    """Rows of ``sample`` to measure recall with: half as they come, half from the largest groups."""
+    near = np.concatenate([(sample[at:at + 200] @ sample.T >= cosine).sum(axis=1)
+                           for at in range(0, min(len(sample), looked_at), 200)])
+    large = np.flatnonzero(near >= max(2, near.max() / 2))
+    return np.union1d(np.arange(min(len(sample), queries // 2)), large[-(queries // 2):])
+
+
+def recall_by_trees(vectors: DataFrame, forest: list[Tree], ids: np.ndarray, asked: np.ndarray, cosine: float) -> np.ndarray:
+    """Share of the queries' links to any of ``vectors`` that the first 1, 2, ... trees find.
+
+    The lower of the share of all links and the mean share of a query. ``asked`` are the unit
+    vectors of the queries ``ids``; without any link the recall is 1.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast((forest, ids, asked))
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trees, ids, asked = shared.value
+        homes = [pd.DataFrame(dict(zip(("query", "leaf"), tree.leaves(asked)))) for tree in trees]
+        for batch in batches:
+            units = np.stack(batch["unit"].to_list()) if len(batch) else np.zeros((0, asked.shape[1]))
+            near = (units @ asked.T >= cosine) & (batch["vec_id"].to_numpy()[:, None] != ids)
+            some = np.flatnonzero(near.any(axis=1))
+            first = np.full((len(some), len(ids)), len(trees))
+            for number in reversed(range(len(trees))):
+                rows, leaves = trees[number].leaves(units[some])
+                met = pd.DataFrame({"row": rows, "leaf": leaves}).merge(homes[number], on="leaf")
+                first[met["row"], met["query"]] = number
+            row, query = np.nonzero(near[some])
+            yield pd.DataFrame({"query": query, "tree": first[row, query]}).groupby(["query", "tree"]).size().reset_index(name="n")
+
+    # At most one row per query and tree.
+    counts = (vectors.mapInPandas(meet, "query long, tree long, n long").groupBy("query", "tree")
+              .agg(F.sum("n").alias("n")).toPandas())
+    if counts.empty:
+        return np.ones(len(forest))
+    links = np.zeros((len(ids), len(forest) + 1))
+    links[counts["query"], counts["tree"]] = counts["n"]
+    links = links[links.any(axis=1)]
+    found, present = links.cumsum(axis=1)[:, :-1], links.sum(axis=1)
+    return np.minimum(found.sum(axis=0) / present.sum(), (found / present[:, None]).mean(axis=0))
+
+
+def fit_forest(vectors: DataFrame, cosine: float, trees: int = 10, leaf: int = 250, sample_rows: int = 20_000,
+               spread: float = 0.1, seed: int = 5, recall: float = 0.999, queries: int = 200) -> list[Tree]:
+    """Trees for ``vectors`` (unit), fitted on ``sample_rows`` of them at most, chosen by hash.
+
+    There are at least ``trees``, and as many as it takes to find the share ``recall`` of the links
+    of about ``queries`` vectors.
+    """
     rows = vectors.count()
-    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("unit").toPandas()["unit"]
+    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vec_id", "unit").toPandas()
     if not rows:
         return []
-    sample, rng = np.stack(drawn.to_list()), np.random.default_rng(seed)
+    sample, rng = np.stack(drawn["unit"].to_list()), np.random.default_rng(seed)
     depth = max(0, int(np.ceil(np.log2(rows / leaf))))
-    return [grow(sample, depth, spread, rng) for _ in range(trees)]
+    forest = [grow(sample, depth, spread, rng) for _ in range(trees)]
+    asked = query_rows(sample, cosine, queries)
+    ids = drawn["vec_id"].to_numpy()[asked]
+    while (found := recall_by_trees(vectors, forest, ids, sample[asked], cosine))[-1] < recall:
+        forest += [grow(sample, depth, spread, rng) for _ in forest]
+    return forest[:max(trees, int(np.argmax(found >= recall)) + 1)]
 
 
 def unit_vectors(embeddings: DataFrame) -> DataFrame:
@@ -135,7 +191,7 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.95, **options) -> Data
                   "equal_vectors", view=False)
     copies = stage(units.select("vec_id", "same").join(equal, "same").select("vec_id", "first", "copies"), "copies", view=False)
     distinct = units.join(equal.select(F.col("first").alias("vec_id")), "vec_id", "left_semi").select("vec_id", "unit")
-    links = stage(linked_pairs(distinct, fit_forest(distinct, **options), cosine), "vector_links", view=False)
+    links = stage(linked_pairs(distinct, fit_forest(distinct, cosine, **options), cosine), "vector_links", view=False)
 
     weights = copies.where("vec_id = first").select("first", "copies")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -180,6 +180,17 @@ def test_vector_forest_finds_near_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(100, 104))
 
 
+def test_vector_forest_grows_until_links_are_found(spark):
+    rng = np.random.default_rng(3)
+    group = rng.normal(size=32) + 0.2 * rng.normal(size=(300, 32))
+    vectors = np.concatenate([group, rng.normal(size=(600, 32))])
+    found = vector_links.link_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"), leaf=10, trees=1)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum() - len(unit)
+    assert links > 10_000 and found.agg({"n_links": "sum"}).first()[0] >= 0.995 * links
+
+
 def test_language_network_gradients_and_accuracy(spark):
     model = language_id.ByteTagger.fresh(["a", "b"], 4)
     windows = np.random.default_rng(0).integers(1, 255, (6, 3)).astype(np.uint8)
