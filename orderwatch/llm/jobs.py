@@ -19,6 +19,7 @@ from orderwatch.llm import (
     language_id,
     mixing,
     packing,
+    repeated_bytes,
     repeated_spans,
     shingle_join,
     surrogates,
@@ -125,3 +126,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 50 words that earlier documents hold."""
     kept = repeated_spans.remove_repeats(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that earlier documents hold."""
+    kept = repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
