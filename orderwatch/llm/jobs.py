@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from orderwatch.llm import (
     fingerprints,
+    hard_negatives,
     host_reputation,
     language_id,
     mixing,
     packing,
+    phrases,
     repeated_bytes,
     repeated_spans,
     shingle_join,
@@ -132,3 +134,15 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 50 bytes that earlier documents hold."""
     kept = repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; each seventh row counts under the next label."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", F.when(
+        F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"), "embedding")
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language in the documents."""
+    return phrases.collocations(table(spark, folder, "documents"))

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwatch.llm.filters import bit_filter, passes
 from orderwatch.llm.repeated_spans import Spans
 from orderwatch.llm.suffix_arrays import suffix_order
 from orderwatch.llm.words import ODD, mixed
@@ -33,9 +34,6 @@ from orderwatch.sources.staging import stage
 KMER = 16
 #: Bytes of text handled at once, and bytes of pieces whose suffixes are put in order at once.
 SLICE, GROUP = 1 << 16, 1 << 22
-#: Bits of the filter that spares most k-mers of a single document the shuffle. Its size never
-#: changes; in a larger corpus it lets more of them through, which costs time and changes nothing.
-FILTER_BITS = 1 << 27
 #: Pieces of one k-mer that are compared in one task; beyond it, they are dealt out by window.
 CROWD = 50_000
 LAST = (1 << 63) - 1
@@ -98,27 +96,15 @@ def _kmers(documents: DataFrame, window: int) -> DataFrame:
     return documents.mapInArrow(run, "kmer long, doc long")
 
 
-def _shared_filter(shared: DataFrame) -> np.ndarray:
-    """One bit for each class of k-mers that holds a shared one."""
-    place = F.pmod("kmer", F.lit(FILTER_BITS)) + 1
-    parts = shared.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bits = np.zeros(FILTER_BITS // 8 + 4096, np.uint8)
-    for bucket, part in parts.collect():
-        bits[(bucket - 1) * 4096:bucket * 4096] = np.frombuffer(part, np.uint8)
-    return bits
-
-
 def _shared_pieces(documents: DataFrame, shared: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """Pieces whose k-mer may be in several documents: once with their bytes, once with their places."""
     spark = documents.sparkSession
-    bits = spark.sparkContext.broadcast(_shared_filter(shared))
+    bits = spark.sparkContext.broadcast(bit_filter(shared, "kmer"))
 
     def found(batches):
         for text, sizes, start, doc, key in _slices(batches, window):
             kmer, at, first, count = pieces(text, sizes, window)
-            place = kmer.view(np.int64) % FILTER_BITS
-            keep = (bits.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+            keep = passes(bits.value, kmer)
             kmer, at, first, count = kmer[keep], at[keep], first[keep], count[keep]
             ends = np.cumsum(sizes)
             of = np.searchsorted(ends, first, side="right")
