@@ -9,9 +9,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders written by ``stage`` in this process, by the table that reads them.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir; fails when none is configured."""
@@ -44,6 +48,24 @@ def stage(df: DataFrame, name: str, view: bool = True) -> DataFrame:
     path = run_folder(spark, f"stage-{name}")
     df.write.mode("errorifexists").parquet(path)
     staged = spark.read.parquet(path)
+    _STAGED[staged] = path
     if view:
         staged.createOrReplaceTempView(name)
     return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Delete the copies that ``stage`` wrote for these tables, which nothing may read any more.
+
+    Tables that ``stage`` didn't return are left alone.
+    """
+    for df in staged:
+        path = _STAGED.pop(df, None)
+        if path is not None:
+            delete_folder(df.sparkSession, path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this library wrote in the same run, wherever Spark can reach it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
