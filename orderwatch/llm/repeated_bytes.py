@@ -29,7 +29,7 @@ from orderwatch.llm.filters import bit_filter, passes
 from orderwatch.llm.repeated_spans import Spans
 from orderwatch.llm.suffix_arrays import suffix_order
 from orderwatch.llm.words import ODD, mixed
-from orderwatch.sources.staging import stage
+from orderwatch.sources.staging import discard, stage
 
 KMER = 16
 #: Bytes of text handled at once, and bytes of pieces whose suffixes are put in order at once.
@@ -254,6 +254,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50) -> DataFrame:
     partly = earlier.groupBy("kmer", "piece").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
     known = stage(strings.select("kmer", "piece", "doc", "last").join(partly, ["kmer", "piece"], "left")
                   .where("last > doc or parts is not null").drop("last"), "known_pieces", view=False)
+    discard(shared, strings, earlier)
     spans = places.join(known, ["kmer", "piece"]).where("rank > doc or parts is not null").select(
         "rank", "text_key", F.explode(F.expr(
             "if(rank > doc, array(named_struct('low', low, 'high', low + windows - 1)), "
