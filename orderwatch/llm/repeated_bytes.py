@@ -96,37 +96,68 @@ def _kmers(documents: DataFrame, window: int) -> DataFrame:
     return documents.mapInArrow(run, "kmer long, doc long")
 
 
-def _shared_pieces(documents: DataFrame, shared: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """Pieces whose k-mer may be in several documents: once with their bytes, once with their places."""
-    spark = documents.sparkSession
-    bits = spark.sparkContext.broadcast(bit_filter(shared, "kmer"))
-
-    def found(batches):
-        for text, sizes, start, doc, key in _slices(batches, window):
-            kmer, at, first, count = pieces(text, sizes, window)
-            keep = passes(bits.value, kmer)
-            kmer, at, first, count = kmer[keep], at[keep], first[keep], count[keep]
-            ends = np.cumsum(sizes)
-            of = np.searchsorted(ends, first, side="right")
-            digest = Spans(text)(first, first + count + window - 1)
-            yield text, kmer, digest, at - first, first, count, doc[of], key[of], start[of] + first - (ends - sizes)[of]
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text, kmer, digest, at, first, count, doc, _, _ in found(batches):
-            data = text.tobytes()
-            whole = [data[a:b] for a, b in zip(first.tolist(), (first + count + window - 1).tolist())]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(kmer.view(np.int64)), pa.array(digest.view(np.int64)), pa.array(at.astype(np.int32)),
-                pa.array(whole, pa.binary()), pa.array(doc)], ["kmer", "piece", "at", "bytes", "doc"])
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, kmer, digest, _, _, count, doc, key, place in found(batches):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (kmer.view(np.int64), digest.view(np.int64), doc, key, place, count)],
-                ["kmer", "piece", "rank", "text_key", "low", "windows"])
-
-    return (documents.mapInArrow(strings, "kmer long, piece long, at int, bytes binary, doc long"),
-            documents.mapInArrow(places, "kmer long, piece long, rank long, text_key long, low long, windows long"))
+class Pieces:
+    """The pieces of ``documents`` whose k-mer may be in several documents."""
+
+    def __init__(self, documents: DataFrame, shared: DataFrame, window: int) -> None:
+        self.documents, self.window = documents, window
+        self.shared = documents.sparkSession.sparkContext.broadcast(bit_filter(shared, "kmer"))
+
+    def _found(self):
+        shared, window = self.shared, self.window
+
+        def found(batches):
+            for text, sizes, start, doc, key in _slices(batches, window):
+                kmer, at, first, count = pieces(text, sizes, window)
+                keep = passes(shared.value, kmer)
+                kmer, at, first, count = kmer[keep], at[keep], first[keep], count[keep]
+                ends = np.cumsum(sizes)
+                of = np.searchsorted(ends, first, side="right")
+                digest = Spans(text)(first, first + count + window - 1)
+                place = start[of] + first - (ends - sizes)[of]
+                yield text, kmer, digest.view(np.int64), at, first, count, doc[of], key[of], place
+
+        return found
+
+    def digests(self) -> DataFrame:
+        found = self._found()
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, kmer, digest, _, _, _, doc, _, _ in found(batches):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (kmer.view(np.int64), digest, doc)], ["kmer", "piece", "doc"])
+
+        return self.documents.mapInArrow(run, "kmer long, piece long, doc long")
+
+    def strings(self, wanted: DataFrame) -> DataFrame:
+        """The bytes of the pieces that ``wanted`` (kmer, piece, doc) names, from that document."""
+        found, window = self._found(), self.window
+        some = wanted.sparkSession.sparkContext.broadcast(
+            bit_filter(wanted.select(F.col("piece").bitwiseXOR(F.col("doc")).alias("both")), "both"))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for text, kmer, digest, at, first, count, doc, _, _ in found(batches):
+                keep = passes(some.value, (digest ^ doc).view(np.uint64))
+                data, first, end = text.tobytes(), first[keep], (first + count + window - 1)[keep]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(kmer.view(np.int64)[keep]), pa.array(digest[keep]), pa.array(doc[keep]),
+                    pa.array((at[keep] - first).astype(np.int32)),
+                    pa.array([data[a:b] for a, b in zip(first.tolist(), end.tolist())], pa.binary())],
+                    ["kmer", "piece", "doc", "at", "bytes"])
+
+        same = ["kmer", "piece", "doc"]
+        return (self.documents.mapInArrow(run, "kmer long, piece long, doc long, at int, bytes binary")
+                .join(wanted, same).dropDuplicates(same))
+
+    def places(self) -> DataFrame:
+        found = self._found()
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, kmer, digest, _, _, count, doc, key, place in found(batches):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (kmer.view(np.int64), digest, doc, key, place, count)],
+                                                 ["kmer", "piece", "rank", "text_key", "low", "windows"])
+
+        return self.documents.mapInArrow(
+            run, "kmer long, piece long, rank long, text_key long, low long, windows long")
 
 
 def earlier_windows(strings: list[bytes], docs: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -236,26 +267,25 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50) -> DataFrame:
         F.xxhash64("text").alias("text_key"), "text")
     shared = stage(_kmers(texts, window).groupBy("kmer").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
                    .where("a < b").select("kmer"), "shared_kmers", view=False)
-    strings, places = _shared_pieces(texts, shared, window)
-    strings = stage(strings.groupBy("kmer", "piece", "at", "bytes").agg(F.min("doc").alias("doc"), F.max("doc").alias("last")),
-                    "shared_pieces", view=False)
-
-    ways = strings.groupBy("kmer").agg(F.count("*").alias("ways")).where("ways > 1")
-    different = strings.join(ways, "kmer").select("kmer", "piece", "at", "bytes", "doc", "ways")
-    few = different.where(F.col("ways") <= CROWD).select("*", F.col("kmer").alias("key"), F.lit(0).alias("place"))
-    many = (different.where(F.col("ways") > CROWD)
-            .select("*", F.explode(F.expr(f"sequence(0, length(bytes) - {window})")).alias("place"))
-            .withColumns({"bytes": F.expr(f"substring(bytes, place + 1, {window})"), "at": F.col("at") - F.col("place")})
-            .withColumn("key", F.xxhash64("bytes")))
-    earlier = stage(_compare(few.unionByName(many).drop("ways").repartition("key").sortWithinPartitions("key"), window),
-                    "earlier_windows", view=False)
+    found = Pieces(texts, shared, window)
+    held = stage(found.digests().groupBy("kmer", "piece").agg(F.min("doc").alias("doc"), F.max("doc").alias("last")),
+                 "shared_pieces", view=False)
+    ways = held.groupBy("kmer").agg(F.count("*").alias("ways")).where("ways > 1")
+    different = stage(held.join(ways, "kmer").drop("last"), "different_pieces", view=False)
+    crowd = F.col("ways") > CROWD
+    strings = (found.strings(different)
+               .withColumn("place", F.explode(F.when(crowd, F.expr(f"sequence(0, length(bytes) - {window})")).otherwise(F.array(F.lit(0)))))
+               .withColumns({"at": F.col("at") - F.col("place"), "bytes": F.when(
+                   crowd, F.expr(f"substring(bytes, place + 1, {window})")).otherwise(F.col("bytes"))})
+               .withColumn("key", F.when(crowd, F.xxhash64("bytes")).otherwise(F.col("kmer"))).drop("ways"))
+    earlier = stage(_compare(strings.repartition("key").sortWithinPartitions("key"), window), "earlier_windows", view=False)
 
     # Later documents repeat all of a piece, its first document what earlier pieces hold.
     partly = earlier.groupBy("kmer", "piece").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
-    known = stage(strings.select("kmer", "piece", "doc", "last").join(partly, ["kmer", "piece"], "left")
+    known = stage(held.join(partly, ["kmer", "piece"], "left")
                   .where("last > doc or parts is not null").drop("last"), "known_pieces", view=False)
-    discard(shared, strings, earlier)
-    spans = places.join(known, ["kmer", "piece"]).where("rank > doc or parts is not null").select(
+    discard(shared, held, different, earlier)
+    spans = found.places().join(known, ["kmer", "piece"]).where("rank > doc or parts is not null").select(
         "rank", "text_key", F.explode(F.expr(
             "if(rank > doc, array(named_struct('low', low, 'high', low + windows - 1)), "
             "transform(parts, p -> named_struct('low', low + p.low, 'high', low + p.high)))")).alias("span"))
