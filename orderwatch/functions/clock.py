@@ -18,6 +18,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def at_instant(value: dt.datetime) -> Column:
+    """A wall-clock time as a literal; Python's own conversion would go through the session's zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def hour_boundaries(a, b) -> Column:
     """Clock-hour boundaries crossed from a to b (negative when b is earlier)."""
     a, b = _col(a), _col(b)
@@ -40,6 +45,14 @@ def hours_between(a, b) -> Column:
     return seconds.cast("double") / 3600.0
 
 
+def seconds_between(a, b) -> Column:
+    """Elapsed whole seconds from a to b, rounded down."""
+    a, b = _col(a), _col(b)
+    seconds = F.date_part(F.lit("second"), b) - F.date_part(F.lit("second"), a)
+    return F.floor(F.datediff(F.to_date(b), F.to_date(a)).cast("long") * 86400 + (F.hour(b) - F.hour(a)) * 3600
+                   + (F.minute(b) - F.minute(a)) * 60 + seconds).cast("long")
+
+
 def add_days(ts, n: int) -> Column:
     """ts shifted by n calendar days (zone-less, so always 24-hour days)."""
     return _col(ts) + F.make_dt_interval(days=F.lit(n))

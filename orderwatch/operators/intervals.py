@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwatch.functions.clock import hour_boundaries, hours_between
+from orderwatch.functions.clock import at_instant, hour_boundaries, hours_between
 from orderwatch.sources.staging import stage
 
 INTERVAL_COLUMNS = ("interval_id", "ordering_user_id", "log_ord", "log_start", "log_stop")
@@ -173,8 +173,8 @@ def log_rows_in_intervals(access_log: DataFrame, intervals: DataFrame,
     log = access_log.where(F.col("user_id").isNotNull())
     if span["lo"] is not None:
         # A bare-column range on access_ts reaches the Parquet scan and skips row groups.
-        log = log.where((F.col("access_ts") >= F.lit(span["lo"]).cast("timestamp_ntz"))
-                        & (F.col("access_ts") <= F.lit(span["hi"]).cast("timestamp_ntz")))
+        log = log.where((F.col("access_ts") >= at_instant(span["lo"]))
+                        & (F.col("access_ts") <= at_instant(span["hi"])))
     log = log.withColumn("_day", F.to_date("access_ts"))
     joined = log.join(days, ["user_id", "_day"], "inner").where(
         (F.col("access_ts") >= F.col("log_start")) & (F.col("access_ts") <= F.col("log_stop")))

@@ -54,6 +54,40 @@ def next_in_sequence(
     ).drop("_seq_bucket", "_next_head")
 
 
+def totals_before(
+    changes: DataFrame,
+    questions: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    sums: Sequence[str],
+    greatest: Sequence[str] = (),
+) -> DataFrame:
+    """Add to each question the ``sums`` and ``greatest`` of its key's changes before its time.
+
+    Both tables have ``keys`` and the timestamp ``at``; a change at the same instant comes too late.
+    They are merged by time and summed up in slices of a day, after the totals of the days before,
+    which come from a table with one row per key and day. So no task holds all rows of a busy key.
+    A question without earlier changes gets sums of 0 and nulls. Keys must not be null.
+    """
+    asked = F.struct(*[F.col(c) for c in questions.columns])
+    both = changes.select(*keys, at, *sums, *greatest).unionByName(
+        questions.select(*keys, at, asked.alias("_asked")), allowMissingColumns=True).withColumn("_day", F.to_date(at))
+    slices = [*keys, "_day"]
+    totals = {**{c: F.sum for c in sums}, **{c: F.max for c in greatest}}
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy(*slices).agg(*[f(c).alias(c) for c, f in totals.items()])
+               .select(*slices, *[f(c).over(earlier).alias(f"_before_{c}") for c, f in totals.items()]))
+    # Questions sort first among the rows of an instant, so they miss its changes.
+    so_far = (Window.partitionBy(*slices).orderBy(F.col(at), F.col("_asked").isNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    answered = (both.withColumns({c: f(c).over(so_far) for c, f in totals.items()})
+                .where(F.col("_asked").isNotNull()).join(carried, slices))
+    return answered.select(
+        "_asked.*",
+        *[(F.coalesce(c, F.lit(0)) + F.coalesce(f"_before_{c}", F.lit(0))).alias(c) for c in sums],
+        *[F.greatest(c, f"_before_{c}").alias(c) for c in greatest])
+
+
 def id_bucket(col: str, lo: int, hi: int, buckets: int) -> Column:
     """Bucket of an integer id when ids lie in [lo, hi], cut into about ``buckets`` ranges."""
     width = max(1, (hi - lo) // max(1, buckets) + 1)

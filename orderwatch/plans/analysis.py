@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.operators import detect, model
+from orderwatch.operators import activity, detect, model
 from orderwatch.operators import reports as R
 from orderwatch.operators.graph import connected_components
 from orderwatch.plans.study import Study
@@ -58,3 +58,29 @@ def correction_vs_wrong_patient(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("n_wrong_patient", F.lit(0)).alias("n_wrong_patient"),
     ).withColumn("wrong_patient_share",
                  F.col("n_wrong_patient") / (F.col("n_wrong_patient") + F.col("n_corrections")))
+
+
+def order_workload_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each eligible order with its user's chart activity in the hour before, and whether it became an event."""
+    study = Study(spark, root)
+    return activity.order_workload(study.eligible, study.pairs, study.src.access_log)
+
+
+# Reference SQL (DuckDB) over the source tables and the results of earlier jobs; tests compare the jobs with it.
+
+ORDER_WORKLOAD_FEATURES_SQL = """
+WITH log AS (SELECT DISTINCT access_ts, process_id, access_instant, user_id, patient_id FROM access_log),
+near AS (SELECT e.order_id, e.patient_id AS own, e.order_ts, l.* FROM eligible e JOIN log l
+         ON l.user_id = e.ordering_user_id AND l.access_ts >= e.order_ts - INTERVAL 60 MINUTE AND l.access_ts < e.order_ts),
+steps AS (SELECT order_id, patient_id <> lag(patient_id) OVER (
+            PARTITION BY order_id ORDER BY access_ts, access_instant, process_id) AS switched
+          FROM near WHERE patient_id IS NOT NULL),
+switches AS (SELECT order_id, count(*) FILTER (WHERE switched) AS n FROM steps GROUP BY 1),
+sums AS (SELECT order_id, count(*) AS n, count(DISTINCT patient_id) AS p, count(*) FILTER (WHERE patient_id = own) AS same,
+                max(access_ts) FILTER (WHERE patient_id = own) AS last_ts FROM near GROUP BY 1)
+SELECT e.order_id, e.ordering_user_id, e.order_ts, coalesce(s.n, 0) AS n_accesses, coalesce(s.p, 0) AS n_patients,
+       coalesce(w.n, 0) AS n_switches, coalesce(s.same, 0) AS n_same_patient,
+       date_diff('second', s.last_ts, e.order_ts) AS seconds_since_patient,
+       e.order_id IN (SELECT order_id FROM pairs) AS is_event
+FROM eligible e LEFT JOIN sums s ON s.order_id = e.order_id LEFT JOIN switches w ON w.order_id = e.order_id
+"""

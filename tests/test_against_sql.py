@@ -6,7 +6,7 @@ those jobs have tests of their own with expected rows.
 
 import pytest
 
-from orderwatch.plans import detection, enrichment, intervals, loading, reports
+from orderwatch.plans import analysis, detection, enrichment, intervals, loading, reports
 from orderwatch.plans.study import StudyRun
 from tests.helpers import assert_same_rows, duck
 
@@ -56,6 +56,7 @@ PAIRS = {
     "background_creator_orders": (reports.background_creator_orders, reports.BACKGROUND_CREATOR_ORDERS_SQL),
     "dangling_references": (reports.dangling_references, reports.DANGLING_REFERENCES_SQL),
     "load_order_sources": (loading.load_order_sources, loading.LOAD_ORDER_SOURCES_SQL),
+    "order_workload_features": (analysis.order_workload_features, analysis.ORDER_WORKLOAD_FEATURES_SQL),
     "rar_repeat_offenders": (reports.rar_repeat_offenders, reports.RAR_REPEAT_OFFENDERS_SQL),
 }
 #: Nothing on the given tables breaks these rules, so their results are empty.
