@@ -14,9 +14,11 @@ from pyspark.sql.types import StructType
 
 from orderwatch.operators.intervals import (
     DONE, EXTRACT_COLUMNS, LEDGER_COLUMNS, LOG_KEY, PENDING, extract_access_log, interval_ledger,
+    log_rows_in_intervals, uncovered,
 )
 from orderwatch.sources.contracts import LOG_EXTRACT, enforce_inline
 from orderwatch.sources.sinks import VersionedTable, fail_on_known_keys, write_unique_sorted
+from orderwatch.sources.staging import stage
 
 
 class Interrupted(RuntimeError):
@@ -75,3 +77,25 @@ def run_extraction(access_log: DataFrame, intervals: DataFrame, extract_path: st
     if out is None:
         out = spark.createDataFrame([], schema)
     return out.select(*EXTRACT_COLUMNS)
+
+
+def extend_extract(access_log: DataFrame, intervals: DataFrame, extract_path: str, ledger_root: str) -> DataFrame:
+    """Add the log rows of new ``intervals`` to a finished extract and return these rows.
+
+    Only time that no interval of the ledger marked done covers is read from the log. The ledger then
+    holds the new intervals, all done, so doing it again adds nothing.
+    """
+    spark = access_log.sparkSession
+    ledger = VersionedTable(spark, ledger_root)
+    missing = uncovered(intervals, ledger.read().where(F.col("status") == DONE))
+    missing = stage(missing, "missing_log_time", view=False)
+    rows = extract_access_log(access_log, missing)
+    held = _read_or_none(spark, extract_path, access_log.select(*EXTRACT_COLUMNS).schema)
+    if held is not None:
+        # Rows are only there already if an extension stopped before it could renew the ledger.
+        rows = rows.join(log_rows_in_intervals(held, missing).select(*LOG_KEY), list(LOG_KEY), "left_anti")
+    added = stage(enforce_inline(rows, LOG_EXTRACT), "added_log_rows", view=False)
+    write_unique_sorted(added, extract_path, LOG_KEY, unique_by_construction=True)
+    valid = intervals.where(F.col("log_start") <= F.col("log_stop"))
+    ledger.write(interval_ledger(intervals, valid.withColumn("status", F.lit(DONE))))
+    return added.select(*EXTRACT_COLUMNS)

@@ -7,6 +7,8 @@ first keeps the log pull small, because overlapping windows are read once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,12 +133,10 @@ def interval_ledger(intervals: DataFrame, previous: DataFrame | None = None) ->
     df = intervals
     if previous is not None:
         done = (previous.where(F.col("status") == DONE)
-                .select("ordering_user_id", "log_start", "log_stop", F.lit(True).alias("_done"))
-                .distinct())
-        df = df.join(done, [df["ordering_user_id"].eqNullSafe(done["ordering_user_id"]),
-                            df["log_start"].eqNullSafe(done["log_start"]),
-                            df["log_stop"].eqNullSafe(done["log_stop"])], "left").select(
-            *[df[c] for c in INTERVAL_COLUMNS], "_done")
+                .select(F.col("ordering_user_id").alias("_user"), F.col("log_start").alias("_start"),
+                        F.col("log_stop").alias("_stop"), F.lit(True).alias("_done")).distinct())
+        df = df.join(done, F.col("ordering_user_id").eqNullSafe(F.col("_user")) & F.col("log_start").eqNullSafe(F.col("_start"))
+                     & F.col("log_stop").eqNullSafe(F.col("_stop")), "left").select(*INTERVAL_COLUMNS, "_done")
     else:
         df = df.withColumn("_done", F.lit(None).cast("boolean"))
     bad_null = F.col("log_start").isNull() | F.col("log_stop").isNull()
@@ -149,6 +149,33 @@ def interval_ledger(intervals: DataFrame, previous: DataFrame | None = None) ->
         .when(bad_order, "interval starts after it stops").alias("error_message"))
 
 
+def uncovered(intervals: DataFrame, held: DataFrame) -> DataFrame:
+    """Intervals (interval_id, ordering_user_id, log_start, log_stop) of the time that ``intervals``
+    cover and ``held`` doesn't.
+
+    All bounds are closed and a tick of the clock is a microsecond, so the result starts one tick after
+    held time ends. At every bound, running counts tell how many intervals of each kind are open;
+    ``interval_id`` only tells a user's pieces apart.
+    """
+    tick = F.lit(dt.timedelta(microseconds=1))
+
+    def bounds(df: DataFrame, wanted: int, known: int) -> DataFrame:
+        df = df.where(F.col("ordering_user_id").isNotNull() & (F.col("log_start") <= F.col("log_stop")))
+        return df.select("ordering_user_id", F.explode(F.array(
+            F.struct(F.col("log_start").alias("at"), F.lit(wanted).alias("wanted"), F.lit(known).alias("known")),
+            F.struct((F.col("log_stop") + tick).alias("at"), F.lit(-wanted).alias("wanted"), F.lit(-known).alias("known")))).alias("b"),
+        ).select("ordering_user_id", "b.*")
+
+    steps = (bounds(intervals, 1, 0).unionByName(bounds(held, 0, 1)).groupBy("ordering_user_id", "at")
+             .agg(F.sum("wanted").alias("wanted"), F.sum("known").alias("known")))
+    by_time = Window.partitionBy("ordering_user_id").orderBy("at")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (steps.select("ordering_user_id", F.col("at").alias("log_start"), (F.lead("at").over(by_time) - tick).alias("log_stop"),
+                         F.row_number().over(by_time).cast("long").alias("interval_id"),
+                         F.sum("wanted").over(so_far).alias("wanted"), F.sum("known").over(so_far).alias("known"))
+            .where("wanted > 0 and known = 0").drop("wanted", "known"))
+
+
 def interval_days(intervals: DataFrame) -> DataFrame:
     """One row per (user, calendar day) an interval touches, with that interval's bounds.
 

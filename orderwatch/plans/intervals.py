@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.functions.clock import add_days, add_hours, hours_between
+from orderwatch.config import StudyConfig
+from orderwatch.functions.clock import add_hours, hours_between
+from orderwatch.operators import activity
 from orderwatch.operators import intervals as iv
 from orderwatch.operators import reports as R
 from orderwatch.operators.extraction import Interrupted
@@ -101,46 +105,44 @@ def interval_coverage_by_user(spark: SparkSession, root: str) -> DataFrame:
         F.min("log_start").alias("first_start"), F.max("log_stop").alias("last_stop"))
 
 
-def _event_windows(study: Study) -> DataFrame:
-    p = study.pairs
-    cfg = study.cfg
-    return p.select("order_id", F.col("ordering_user_id"), "reorder_id",
-                    add_days("reorder_ts", -cfg.log_days_before).alias("log_start"),
-                    add_hours("reorder_ts", cfg.log_hours_after).alias("log_stop"))
-
-
-def _log_rows_per_event_window(study: Study, cols: tuple[str, ...]) -> DataFrame:
-    """Distinct-key log rows inside each event's own window, tagged with order_id."""
-    windows = _event_windows(study).withColumnRenamed("order_id", "interval_id")
-    log = study.src.access_log.select(*{*iv.LOG_KEY, "user_id", *cols})
-    rows = iv.log_rows_in_intervals(log, windows, keep=("interval_id",))
-    return rows.dropDuplicates(["interval_id", *iv.LOG_KEY]).withColumnRenamed("interval_id", "order_id")
+def _event_instants(study: Study) -> tuple[DataFrame, dt.timedelta]:
+    """(order_id, reorder_id, user_id, at) where each event's log window ends, and its length."""
+    ends = study.pairs.select("order_id", "reorder_id", F.col("ordering_user_id").alias("user_id"),
+                              add_hours("reorder_ts", study.cfg.log_hours_after).alias("at"))
+    return ends, dt.timedelta(days=study.cfg.log_days_before, hours=study.cfg.log_hours_after)
 
 
 def log_rows_per_event(spark: SparkSession, root: str) -> DataFrame:
     """Distinct-key log rows and patients in each event's own window."""
     study = Study(spark, root)
-    rows = _log_rows_per_event_window(study, ("patient_id",))
-    per = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_rows"),
-                                       F.count_distinct("patient_id").alias("n_patients"))
-    return study.pairs.join(per, "order_id", "left").select(
-        "order_id", "ordering_user_id", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        F.coalesce("n_patients", F.lit(0)).alias("n_patients"))
+    ends, window = _event_instants(study)
+    log = activity.users_log(study.src.access_log, ends, window)
+    return activity.counts_in_window(log, ends, window, closed=True).select(
+        "order_id", F.col("user_id").alias("ordering_user_id"), F.col("n_accesses").alias("n_rows"), "n_patients")
 
 
 def event_patient_access_counts(spark: SparkSession, root: str) -> DataFrame:
     """How often the user opened the original and the reorder patient's chart in the event window."""
     study = Study(spark, root)
-    pats = R.pair_patients(study.pairs.select("order_id", "reorder_id"), study.src.order_metrics) \
-        .withColumnsRenamed({"wrong_patient_id": "_orig", "right_patient_id": "_re"})
-    rows = _log_rows_per_event_window(study, ("patient_id",)).join(
-        pats.select("order_id", "_orig", "_re"), "order_id")
-    per = rows.groupBy("order_id").agg(
-        F.sum(F.when(F.col("patient_id") == F.col("_orig"), 1).otherwise(0)).alias("n_original"),
-        F.sum(F.when(F.col("patient_id") == F.col("_re"), 1).otherwise(0)).alias("n_reorder"))
-    return study.pairs.join(per, "order_id", "left").select(
-        "order_id", F.coalesce("n_original", F.lit(0)).cast("long").alias("n_original"),
-        F.coalesce("n_reorder", F.lit(0)).cast("long").alias("n_reorder"))
+    ends, window = _event_instants(study)
+    patients = R.pair_patients(study.pairs.select("order_id", "reorder_id"), study.src.order_metrics)
+    charts = ends.join(patients.select("order_id", F.expr(
+        "stack(2, 'original', wrong_patient_id, 'reorder', right_patient_id) as (chart, patient_id)")), "order_id")
+    counts = activity.patient_counts_in_window(activity.users_log(study.src.access_log, ends, window), charts, window, closed=True)
+    return counts.groupBy("order_id").agg(*[
+        F.coalesce(F.max(F.when(F.col("chart") == c, F.col("n_same_patient"))), F.lit(0)).alias(f"n_{c}") for c in ("original", "reorder")])
+
+
+def exact_log_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Review intervals that never overlap or touch, so that no log time is read twice."""
+    return iv.merge_log_intervals(StudyRun(spark, root).events, exact=True)
+
+
+def study_extension(spark: SparkSession, root: str) -> DataFrame:
+    """Finish the study of 2021, then extend it by 2022; returns the log rows that this adds."""
+    first = StudyRun(spark, root, StudyConfig().with_range(dt.date(2021, 1, 1), dt.date(2022, 1, 1)))
+    first.extract()
+    return first.extend(StudyConfig().with_range(dt.date(2021, 1, 1), dt.date(2023, 1, 1)))
 
 
 # Reference SQL (DuckDB) over the source tables and the earlier jobs' results (pairs, details,
@@ -220,6 +222,19 @@ SELECT p.order_id, CAST(coalesce(sum(CASE WHEN x.patient_id = x.orig THEN 1 ELSE
 FROM p LEFT JOIN x ON x.order_id = p.order_id GROUP BY 1
 """
 
+EXACT_LOG_INTERVALS_SQL = """
+WITH w AS (SELECT DISTINCT ordering_user_id, log_window_start AS s, log_window_stop AS e FROM events),
+first AS (SELECT ordering_user_id, s FROM w a WHERE NOT EXISTS (
+            SELECT 1 FROM w b WHERE b.ordering_user_id = a.ordering_user_id AND b.s < a.s AND b.e >= a.s)),
+spans AS (SELECT DISTINCT ordering_user_id, s AS log_start,
+                 lead(s) OVER (PARTITION BY ordering_user_id ORDER BY s) AS until FROM (SELECT DISTINCT * FROM first))
+SELECT row_number() OVER (ORDER BY p.ordering_user_id, p.log_start) AS interval_id, p.ordering_user_id,
+       row_number() OVER (PARTITION BY p.ordering_user_id ORDER BY p.log_start) AS log_ord, p.log_start,
+       max(w.e) AS log_stop
+FROM spans p JOIN w ON w.ordering_user_id = p.ordering_user_id AND w.s >= p.log_start AND (p.until IS NULL OR w.s < p.until)
+GROUP BY p.ordering_user_id, p.log_start
+"""
+
 PEEK_ACCESS_LOG_SQL = """
 SELECT * FROM access_log ORDER BY access_ts, process_id, access_instant LIMIT 1
 """

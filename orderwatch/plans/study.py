@@ -109,3 +109,25 @@ class StudyRun(Study):
         from orderwatch.operators.extraction import run_extraction
         return run_extraction(self.src.access_log, self.intervals, self.extract_path,
                               self.ledger_root, batches=batches, stop_after=stop_after)
+
+    def extend(self, cfg: StudyConfig) -> DataFrame:
+        """Take the finished study on to the range of ``cfg``; returns the log rows that this adds.
+
+        Events that the event table doesn't hold yet are added to it, and the review intervals are
+        merged anew from all events. Only log time that no finished interval covers is read. Should an
+        extension stop half-way, extending again completes it; after that it adds nothing.
+        """
+        from orderwatch.operators.extraction import extend_extract
+        from orderwatch.operators.intervals import merge_log_intervals
+        from orderwatch.plans.enrichment import load_events_once
+        from orderwatch.sources.contracts import EVENT_TABLE, enforce
+        from orderwatch.sources.sinks import VersionedTable
+        rows = StudyRun(self.spark, cfg=cfg, sources=self.src).event_rows()
+        rows = enforce(stage(rows, "rar_event_rows", view=False), EVENT_TABLE)
+        events = load_events_once(VersionedTable(self.spark, f"{self.folder}/event_table"), rows)
+        table = VersionedTable(self.spark, f"{self.folder}/log_intervals")
+        table.write(merge_log_intervals(events))
+        for name in ("events", "intervals"):
+            self.__dict__.pop(name, None)
+        self.cfg = cfg
+        return extend_extract(self.src.access_log, table.read(), self.extract_path, self.ledger_root)

@@ -18,6 +18,7 @@ PAIRS = {
     "event_user_facts": (enrichment.event_user_facts, enrichment.EVENT_USER_FACTS_SQL),
     "dropped_pairs": (enrichment.dropped_pairs, enrichment.DROPPED_PAIRS_SQL),
     "merge_log_intervals": (intervals.merge_log_intervals, intervals.MERGE_LOG_INTERVALS_SQL),
+    "exact_log_intervals": (intervals.exact_log_intervals, intervals.EXACT_LOG_INTERVALS_SQL),
     "extract_access_log": (intervals.extract_access_log, intervals.EXTRACT_ACCESS_LOG_SQL),
     "interval_ledger": (intervals.interval_ledger, intervals.INTERVAL_LEDGER_SQL),
     "peek_access_log": (intervals.peek_access_log, intervals.PEEK_ACCESS_LOG_SQL),
