@@ -66,10 +66,11 @@ def look_ahead(eligible: DataFrame, cfg: StudyConfig = StudyConfig(),
                                  by_id, _SUCC, "_proc_lead")
     # Successors are found among all orders, but only cancelled orders can become
     # candidates, so only their rows travel on to the joins.
+    row = [*g, "order_id"]
     df = (eligible.where(cancelled)
-          .join(any_next.where(cancelled).select("order_id", "_any_next"), "order_id", "left")
-          .join(med_next.where(cancelled).select("order_id", "_med_lead"), "order_id", "left")
-          .join(proc_next.where(cancelled).select("order_id", "_proc_lead"), "order_id", "left"))
+          .join(any_next.where(cancelled).select(*row, "_any_next"), row, "left")
+          .join(med_next.where(cancelled).select(*row, "_med_lead"), row, "left")
+          .join(proc_next.where(cancelled).select(*row, "_proc_lead"), row, "left"))
     return df.select(
         *eligible.columns,
         F.col("_any_next.patient_id").alias("next_patient_id"),
@@ -155,8 +156,8 @@ def detect_pairs_by(eligible: DataFrame, groups: list[str],
                     cfg: StudyConfig = StudyConfig()) -> DataFrame:
     """Pairs of independent runs, one per value of ``groups`` (e.g. a month tag).
 
-    Every sequence is keyed by the group too, so no run sees another run's orders. The group
-    columns are kept in the output.
+    Every sequence is keyed by the group too, so no run sees another run's orders; an order may be
+    in several. Groups must not be null; their columns are kept in the output.
     """
     g = tuple(groups)
     scored = score_candidates(resolve_same_instant(

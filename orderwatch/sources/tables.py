@@ -63,6 +63,9 @@ SCHEMAS: dict[str, StructType] = {
 
 SOURCE_TABLES = tuple(SCHEMAS)
 
+#: Deliveries of order data to the live detector: which order and edit line arrived with which load.
+FEED_SCHEMA = _schema(("order_id", L), ("line", I), ("loaded_ts", TS))
+
 # Row key of each table: the first column, except edits (order, line) and the audit log.
 KEYS: dict[str, tuple[str, ...]] = {name: (schema.fieldNames()[0],) for name, schema in SCHEMAS.items()}
 KEYS["order_edits"] = ("order_id", "line")
