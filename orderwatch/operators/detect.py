@@ -216,12 +216,6 @@ def previous_order(eligible: DataFrame, cfg: StudyConfig = StudyConfig()) -> Dat
     )
 
 
-def with_detection_time(pairs: DataFrame, as_of=None) -> DataFrame:
-    """Add ``detected_at``: the given instant, or the query's local timestamp when omitted."""
-    value = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
-    return pairs.withColumn("detected_at", value)
-
-
 def same_patient_reorders(resolved: DataFrame, retract_limit: int = 10,
                           reorder_limit: int = 10) -> DataFrame:
     """Candidates re-placed for the same patient within the limits: ordinary corrections.

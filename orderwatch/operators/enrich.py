@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwatch.config import StudyConfig
-from orderwatch.functions.clock import add_days, add_hours, day_name, week_begin
+from orderwatch.functions.clock import add_days, add_hours, at_instant, day_name, week_begin
 from orderwatch.functions.text import same_text, texts_equal
 from orderwatch.operators.detect import PAIR_COLUMNS
 from orderwatch.operators.lookups import restrict_to_keys
@@ -46,8 +48,7 @@ def rar_preview(pairs: DataFrame, src: Sources) -> DataFrame:
         F.col("encounter_id").alias("_m_enc"), F.col("location_id").alias("_m_loc"))
     df = pairs.join(proc, "order_id", "left").join(med, "order_id", "left")
     enc = _encounter_types(src, df, "_p_enc", "_m_enc")
-    pe = enc.select(F.col("encounter_id").alias("_p_enc"), F.lit(True).alias("_pe"),
-                    F.col("enc_type_code").alias("_pe_code"), F.col("enc_type_name").alias("_pe_name"))
+    pe = enc.select(F.col("encounter_id").alias("_p_enc"), F.col("enc_type_code").alias("_pe_code"), F.col("enc_type_name").alias("_pe_name"))
     me = enc.select(F.col("encounter_id").alias("_m_enc"),
                     F.col("enc_type_code").alias("_me_code"), F.col("enc_type_name").alias("_me_name"))
     procs = src.procedures.select(F.col("proc_id").alias("_proc_id"), "proc_name")
@@ -57,13 +58,11 @@ def rar_preview(pairs: DataFrame, src: Sources) -> DataFrame:
     df = (df.join(pe, "_p_enc", "left").join(me, "_m_enc", "left")
           .join(procs, "_proc_id", "left").join(meds, "_med_id", "left")
           .join(pdep, "_p_loc", "left").join(mdep, "_m_loc", "left"))
-    # The order's encounter is the procedure row's when it matched an encounter, else the
-    # medication row's; type code and name both come from that one encounter.
-    use_proc_enc = F.col("_pe").isNotNull()
+    # Each column on its own: where the procedure side has no value, the medication side's counts.
     return df.select(
         *PAIR_COLUMNS,
-        F.when(use_proc_enc, F.col("_pe_code")).otherwise(F.col("_me_code")).alias("encounter_type_code"),
-        F.when(use_proc_enc, F.col("_pe_name")).otherwise(F.col("_me_name")).alias("encounter_type"),
+        F.coalesce("_pe_code", "_me_code").alias("encounter_type_code"),
+        F.coalesce("_pe_name", "_me_name").alias("encounter_type"),
         F.when(F.col("_is_proc"), "Procedure").when(F.col("_is_med"), "Medication")
         .otherwise("???").alias("order_type"),
         F.coalesce("proc_name", "med_name").alias("order_name"),
@@ -71,6 +70,20 @@ def rar_preview(pairs: DataFrame, src: Sources) -> DataFrame:
     )
 
 
+def with_context(pairs: DataFrame, src: Sources, order_columns: tuple[str, ...] = (), user_columns: tuple[str, ...] = (),
+                 as_of: dt.datetime | None = None) -> DataFrame:
+    """Pairs with further columns of their order and of their ordering user, and the time of detection.
+
+    ``order_columns`` and ``user_columns`` name any columns of order_metrics and staff; values are as
+    stored, null where the row is missing. ``detected_at`` is ``as_of`` or the wall-clock time now.
+    """
+    orders = restrict_to_keys(src.order_metrics, "order_id", pairs, "order_id").select("order_id", *order_columns)
+    users = src.staff.select(F.col("user_id").alias("_user"), *user_columns)
+    return (pairs.join(orders.dropDuplicates(["order_id"]), "order_id", "left")
+            .join(users.dropDuplicates(["_user"]), F.col("ordering_user_id") == F.col("_user"), "left")
+            .select(*pairs.columns, *order_columns, *user_columns, at_instant(as_of or dt.datetime.now()).alias("detected_at")))
+
+
 def _kind_details(pairs: DataFrame, subtype: DataFrame, departments: DataFrame, kind: str,
                   billing: bool) -> DataFrame:
     order = subtype.select(

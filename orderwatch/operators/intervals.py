@@ -33,14 +33,17 @@ def _windows(events: DataFrame) -> DataFrame:
 def number_intervals(intervals: DataFrame) -> DataFrame:
     """interval_id 1..N without gaps, by (ordering_user_id, log_ord).
 
-    Each user's intervals are counted, a running sum over the (small) per-user count table
-    gives every user's offset, and id = offset + log_ord, so no global sort of intervals runs.
+    Users are cut into ranges of ids. Each range numbers its own users' intervals, after the total of
+    the ranges before it, so no task holds all users and no global sort runs.
     """
-    counts = intervals.groupBy("ordering_user_id").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "ordering_user_id",
-        (F.sum("_n").over(Window.orderBy("ordering_user_id")
-                          .rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_off"))
+    # Written once, since ranges are cut by sampling and must stay the same for every reader.
+    counts = stage(intervals.groupBy("ordering_user_id").agg(F.count(F.lit(1)).alias("_n"))
+                   .repartitionByRange("ordering_user_id").withColumn("_range", F.spark_partition_id()), "user_ranges", view=False)
+    before = counts.groupBy("_range").agg(F.sum("_n").alias("_all")).select("_range", (F.sum("_all").over(
+        Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_all")).alias("_before"))
+    within = Window.partitionBy("_range").orderBy("ordering_user_id").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = counts.withColumn("_sum", F.sum("_n").over(within) - F.col("_n")).join(before, "_range").select(
+        "ordering_user_id", (F.col("_before") + F.col("_sum")).alias("_off"))
     return intervals.join(offsets, "ordering_user_id").select(
         (F.col("_off") + F.col("log_ord")).cast("long").alias("interval_id"),
         "ordering_user_id", F.col("log_ord").cast("long"), "log_start", "log_stop")

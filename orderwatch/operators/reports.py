@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.functions.clock import day_name, minute_boundaries, week_begin
+from orderwatch.functions.text import norm_text
 from orderwatch.operators.lookups import restrict_to_keys
 
 
@@ -122,6 +123,16 @@ def rar_by_encounter_type(events: DataFrame) -> DataFrame:
         _n().alias("n_events"), F.count_distinct("order_id").alias("n_orders"))
 
 
+def encounter_changes(events: DataFrame) -> DataFrame:
+    """Orders and users per pair of different encounter types, for reorders placed in another type.
+
+    Types that differ only in case or trailing spaces are the same.
+    """
+    other = norm_text("order_encounter_type") != norm_text("reorder_encounter_type")
+    return events.where(other).groupBy("order_encounter_type", "reorder_encounter_type").agg(
+        F.count_distinct("order_id").alias("n_orders"), F.count_distinct("ordering_user_id").alias("n_users"))
+
+
 def dept_pair_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("order_dept_name", "reorder_dept_name").agg(
         _n().alias("n_events"), F.count_distinct("order_id").alias("n_orders"))

@@ -25,6 +25,12 @@ def rar_preview(spark: SparkSession, root: str) -> DataFrame:
     return enrich.rar_preview(study.pairs, study.src)
 
 
+def rar_detect_with_context(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair with its order's patient, encounter and description, its user's name and class, and the time of detection."""
+    study = Study(spark, root)
+    return enrich.with_context(study.pairs, study.src, ("patient_id", "encounter_id", "order_desc"), ("user_name", "class_name"))
+
+
 def rar_details(spark: SparkSession, root: str) -> DataFrame:
     """Procedure and medication details of each pair; pairs missing a subtype, department or reorder row drop out."""
     return StudyRun(spark, root).details

@@ -102,6 +102,11 @@ def rar_by_encounter_type(spark: SparkSession, root: str) -> DataFrame:
     return R.rar_by_encounter_type(StudyRun(spark, root).events)
 
 
+def rar_reorder_encounter_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose reorder was placed in another type of encounter, per pair of types."""
+    return R.encounter_changes(StudyRun(spark, root).events)
+
+
 def dept_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Event rows and orders per (original, reorder) department name."""
     return R.dept_pair_counts(StudyRun(spark, root).events)
@@ -254,6 +259,12 @@ FROM details GROUP BY 1, 2"""
 RAR_BY_WEEKDAY_HOUR_SQL = """SELECT dayname(order_ts) AS day_of_week, CAST(hour(order_ts) AS INTEGER) AS hour,
   count(*) AS n_pairs FROM pairs GROUP BY 1, 2"""
 DEPT_MATCH_SUMMARY_SQL = "SELECT order_kind, dept_match_yn, count(*) AS n_events FROM events GROUP BY 1, 2"
+RAR_REORDER_ENCOUNTER_CHANGES_SQL = """
+SELECT order_encounter_type, reorder_encounter_type, count(DISTINCT order_id) AS n_orders,
+       count(DISTINCT ordering_user_id) AS n_users
+FROM events WHERE lower(rtrim(order_encounter_type, ' ')) <> lower(rtrim(reorder_encounter_type, ' ')) GROUP BY 1, 2
+"""
+
 RAR_BY_ENCOUNTER_TYPE_SQL = """SELECT order_encounter_type, reorder_encounter_type, count(*) AS n_events,
   count(DISTINCT order_id) AS n_orders FROM events GROUP BY 1, 2"""
 DEPT_PAIR_COUNTS_SQL = """SELECT order_dept_name, reorder_dept_name, count(*) AS n_events,

@@ -44,6 +44,7 @@ PAIRS = {
     "rar_by_weekday_hour": (reports.rar_by_weekday_hour, reports.RAR_BY_WEEKDAY_HOUR_SQL),
     "dept_match_summary": (reports.dept_match_summary, reports.DEPT_MATCH_SUMMARY_SQL),
     "rar_by_encounter_type": (reports.rar_by_encounter_type, reports.RAR_BY_ENCOUNTER_TYPE_SQL),
+    "rar_reorder_encounter_changes": (reports.rar_reorder_encounter_changes, reports.RAR_REORDER_ENCOUNTER_CHANGES_SQL),
     "dept_pair_counts": (reports.dept_pair_counts, reports.DEPT_PAIR_COUNTS_SQL),
     "rar_by_template": (reports.rar_by_template, reports.RAR_BY_TEMPLATE_SQL),
     "event_fanout": (reports.event_fanout, reports.EVENT_FANOUT_SQL),
