@@ -27,7 +27,7 @@ from orderwatch.sources.staging import stage
 TITLES = {"m": ("Mr", "Herr", "Monsieur", "Señor", "Господин", "Κύριος"),
           "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Госпожа", "Κυρία"),
           "": ("Dr", "Prof")}
-TITLE = rf"(?:(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? )+"
+TITLE = rf"(?:(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? ){{1,5}}"
 #: Letters that surrogate names are built from, and the endings of given names, by script.
 SCRIPTS = {"Cyrillic": ("бвдзклмнпрст", "аеиоу", {"m": "н", "f": "на"}),
            "Greek": ("βγδκλμνπρστφ", "αεηιο", {"m": "ς", "f": "α"}),
@@ -51,7 +51,7 @@ PHONES = (
 )
 PATTERNS = (
     r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,6}",
-    r"(?<=(?:token|secret|password|api_key|apikey) ?[=:] ?[\"'])[^\"'\s]{8,256}(?=[\"'])",
+    r"(?<=(?:token|secret|password|api_key|apikey) ?[=:] ?[\"'])[^\"'\s]{8,}(?=[\"'])",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
