@@ -12,7 +12,10 @@ shingle is comes from a table of counts of fixed size over all documents.
    Frequent ones only count in combinations of ``COMBINED`` members, which unrelated documents
    rarely share; prefixes are long enough for similar ones to share such a combination.
 
-Every candidate pair is verified on the whole sets, so the links found are exactly those asked for.
+Pairs whose sets can't be alike are ruled out first, by a row of bits per set that tells for each
+part of the hash range whether the set's members there are even or odd in number: every bit that
+two sets don't share stands for a member that they don't share. Only the pairs left have their texts
+sent and compared on the whole sets, so the links found are exactly those asked for.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.llm.words import mixed, run_hashes, word_hashes
 from orderwatch.operators.graph import connected_components
-from orderwatch.sources.staging import stage
+from orderwatch.sources.staging import discard, stage
 
 COMBINED = 2
 #: Counters of shingle frequency; more suit corpora of many billions of words.
@@ -52,6 +55,23 @@ def _batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[l
             yield part["doc_id"].to_pylist(), [shingles(w, length) for w in word_hashes(part["text"].to_pylist(), lower=True)]
 
 
+def parities(members: np.ndarray) -> bytes:
+    """Whether each part of the hash range holds an odd number of ``members``; two to four bits for each."""
+    size = max(64, 2 << len(members).bit_length())
+    odd = np.bincount((members & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """At least so many members are in only one of the two sets with these parities."""
+    short, long = sorted((one, other), key=len)
+    bits, size = int.from_bytes(long, "little"), 8 * len(long)
+    while size > 8 * len(short):
+        size //= 2
+        bits = (bits >> size) ^ (bits & ((1 << size) - 1))
+    return (bits ^ int.from_bytes(short, "little")).bit_count()
+
+
 def frequent_counters(documents: DataFrame, length: int) -> np.ndarray:
     """Which counters hold frequent shingles: boolean array of COUNTERS."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +91,7 @@ def frequent_counters(documents: DataFrame, length: int) -> np.ndarray:
 
 
 def prefixes(documents: DataFrame, length: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, n_shingles, same, prefix): set size, a digest of the set, and its prefix."""
+    """(doc_id, n_shingles, same, prefix, parity): set size, a digest of the set, its prefix and its ``parities``."""
     packed = np.packbits(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,9 +105,26 @@ def prefixes(documents: DataFrame, length: int, percent: int, frequent: np.ndarr
                 cut.append(np.concatenate([s[~late][:keep], s[late][:max(0, keep - int((~late).sum()))]]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(same),
-                 pa.array(cut, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "same", "prefix"])
+                 pa.array(cut, pa.list_(pa.int64())), pa.array([parities(s) for s in sets], pa.binary())],
+                ["doc_id", "n_shingles", "same", "prefix", "parity"])
+
+    return documents.mapInArrow(run, "doc_id long, n_shingles long, same string, prefix array<long>, parity binary")
+
+
+def possible(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without those whose ``sets`` surely are less than ``percent`` % alike."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = [least_difference(x, y) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
+            both = batch["n"].to_numpy()
+            # What two sets share is at most half of what their sizes leave after the difference.
+            able = (both - np.array(apart, np.int64)) * (100 + percent) >= 2 * percent * both
+            yield batch.select(["a", "b"]).filter(pa.array(able))
 
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, same string, prefix array<long>")
+    one = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("parity").alias("x"))
+    other = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("parity").alias("y"))
+    return (pairs.join(one, "a").join(other, "b").select("a", "b", F.expr("n_a + n_b").alias("n"), "x", "y")
+            .mapInArrow(judge, "a long, b long"))
 
 
 def verified(documents: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -105,7 +142,7 @@ def verified(documents: DataFrame, pairs: DataFrame, length: int, percent: int)
         group, base = None, None
         for batch in batches:
             linked = []
-            sets = [shingles(w, length) for w in word_hashes(batch["text"].tolist(), lower=True)]
+            sets = (shingles(w, length) for w in word_hashes(batch["text"].tolist(), lower=True))
             for a, b, chunk, s in zip(batch["doc_id"], batch["b"], batch["chunk"], sets):
                 if (b, chunk) != group:
                     group, base = (b, chunk), s  # b itself sorts first
@@ -143,7 +180,8 @@ def link_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
 
     stars = stage(entries.join(shared, "member").where(f"doc_id != first.doc_id and {near('n', 'first.n')}")
                   .select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b")).distinct(), "first_pairs", view=False)
-    links = stage(verified(texts, stars, length, percent).unionByName(copies), "first_links", view=False)
+    likely = stage(possible(sets, stars, percent), "likely_first_pairs", view=False)
+    links = stage(verified(texts, likely, length, percent).unionByName(copies), "first_links", view=False)
     groups = connected_components(links, "a", "b")
 
     grouped = (entries.join(shared.select("member", "documents"), "member")
@@ -159,10 +197,12 @@ def link_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
     keyed = stage(rest.where(F.col("documents") <= RARE).select("doc_id", "n", "component", "member")
                   .unionByName(combined), "combined_members", view=False)
     one, other = keyed.alias("x"), keyed.alias("y")
-    pairs = stage(one.join(other, F.expr(f"x.member = y.member and x.component < y.component and {near('x.n', 'y.n')}"))
-                  .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-                  .join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-                  .join(stars, ["a", "b"], "left_anti"), "last_pairs", view=False)
+    met = (one.join(other, F.expr(f"x.member = y.member and x.component < y.component and {near('x.n', 'y.n')}"))
+           .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+           .join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
+           .join(stars, ["a", "b"], "left_anti"))
+    pairs = stage(possible(sets, met, percent), "last_pairs", view=False)
+    discard(entries, shared, stars, likely, rest, keyed)
     if not pairs.isEmpty():
         more = stage(verified(texts, pairs, length, percent), "last_links", view=False)
         if not more.isEmpty():
