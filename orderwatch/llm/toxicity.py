@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.sources.staging import stage
+from orderwatch.sources.staging import discard, stage
 
 ORDERS = (4, 6)
 HASH_BITS = 20
@@ -55,28 +56,41 @@ class NgramClassifier:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def fit(hashes: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, smoothing: float = 1.0,
-        least_texts: int = 4, penalty: float = 2e-4, steps: int = 150) -> NgramClassifier:
-    """Train on each text's distinct n-grams, their dampened counts and its 0/1 label.
+def log_count_ratios(features: DataFrame, smoothing: float = 1.0, least_texts: int = 4) -> np.ndarray:
+    """Naive Bayes log-count ratio of every hashed n-gram in ``features`` (toxic, hashes, counts).
 
-    Classes weigh the same whatever their sizes. N-grams in fewer than ``least_texts`` texts, or
-    about as common in both classes (a ratio under 2), carry no signal and get weight 0. With a
-    single class every score is that class's.
+    N-grams in fewer than ``least_texts`` texts, or about as common in both classes (a ratio
+    under 2), carry no signal and get 0. Spark sums up the counts; at most one row per possible
+    hash comes back, however long the texts are.
+    """
+    size = {r["toxic"]: r["count"] for r in features.groupBy("toxic").count().collect()}
+
+    def share(label: int) -> Column:
+        used = F.coalesce(F.sum(F.when(F.col("toxic") == label, F.col("counts").cast("double"))), F.lit(0.0))
+        return F.log((used + smoothing) / (size.get(label, 0) + 2 * smoothing))
+
+    found = (features.select("toxic", F.expr("inline(arrays_zip(hashes, counts))")).groupBy("hashes")
+             .agg((share(1) - share(0)).alias("ratio"), F.count("*").alias("texts"))
+             .where((F.col("texts") >= least_texts) & (F.abs("ratio") > float(np.log(2)))).select("hashes", "ratio").toArrow())
+    ratios = np.zeros(1 << HASH_BITS)
+    ratios[found["hashes"].to_numpy()] = found["ratio"].to_numpy()
+    return ratios
+
+
+def fit(hashes: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray,
+        penalty: float = 2e-4, steps: int = 150) -> NgramClassifier:
+    """Train on each text's distinct telling n-grams, their dampened counts and its 0/1 label.
+
+    Only n-grams with a ratio other than 0 may be given. Classes weigh the same whatever their
+    sizes. With a single class every score is that class's.
     """
-    size = 1 << HASH_BITS
     toxic = np.asarray(toxic, np.float64)
     if toxic.min() == toxic.max():
-        return NgramClassifier(np.zeros(size, np.float32), 10.0 if toxic[0] else -10.0)
-    owner = np.repeat(np.arange(len(hashes), dtype=np.int32), [len(h) for h in hashes])
-    flat, values = np.concatenate(hashes), np.concatenate(counts)
-    bad = np.bincount(flat, values * toxic[owner], minlength=size)
-    good = np.bincount(flat, values * (1 - toxic)[owner], minlength=size)
-    ratio = (np.log((bad + smoothing) / (toxic.sum() + 2 * smoothing))
-             - np.log((good + smoothing) / ((1 - toxic).sum() + 2 * smoothing)))
-    useful = (np.bincount(flat, minlength=size) >= least_texts) & (np.abs(ratio) > np.log(2))
-    kept = useful[flat]
-    columns, rows, width = (np.cumsum(useful) - 1)[flat[kept]], owner[kept], int(useful.sum())
-    values = values[kept] * ratio[useful][columns]
+        return NgramClassifier(np.zeros(len(ratios), np.float32), 10.0 if toxic[0] else -10.0)
+    rows = np.repeat(np.arange(len(hashes), dtype=np.int32), [len(h) for h in hashes])
+    flat, useful = np.concatenate(hashes), ratios != 0
+    columns, width = (np.cumsum(useful, dtype=np.int32) - 1)[flat], int(useful.sum())
+    values = np.concatenate(counts) * ratios[flat]
     balance = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())) / len(toxic)
     w, m, v = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, steps + 1):
@@ -86,8 +100,8 @@ def fit(hashes: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, s
         m += 0.1 * (g - m)
         v += 0.01 * (g * g - v)
         w -= 0.03 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-    weights = np.zeros(size, np.float32)
-    weights[useful] = w[:-1] * ratio[useful]
+    weights = np.zeros(len(ratios), np.float32)
+    weights[useful] = w[:-1] * ratios[useful]
     return NgramClassifier(weights, float(w[-1]))
 
 
@@ -105,20 +119,35 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> N
                                 "counts": [(c / d).astype(np.float32) for _, c, d in found]})
 
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    a_class = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+               for label in (0, 1)]
+    # Written first, so that Spark knows how small the side is that texts are joined with.
+    chosen = stage(a_class[0].unionByName(a_class[1]), "toxicity_sample", view=False)
+    sample = stage(documents.select("doc_id", "text").join(chosen, "doc_id")
+                   .select("doc_id", "toxic", features("text").alias("f")).select("doc_id", "toxic", "f.*"),
+                   "toxicity_features", view=False)
+    ratios = log_count_ratios(sample)
+    telling = np.packbits(ratios != 0)
+
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        useful = np.unpackbits(telling).astype(bool)
+        for batch in batches:
+            kept = [(h[useful[h]], c[useful[h]]) for h, c in
+                    ((h.values.to_numpy(), c.values.to_numpy()) for h, c in zip(batch["hashes"], batch["counts"]))]
+            yield pa.RecordBatch.from_arrays(
+                [batch["toxic"], pa.array([h for h, _ in kept], pa.list_(pa.int32())),
+                 pa.array([c for _, c in kept], pa.list_(pa.float32()))], ["toxic", "hashes", "counts"])
+
+    found = sample.orderBy("doc_id").mapInArrow(reduced, "toxic int, hashes array<int>, counts array<float>").toArrow()
+    discard(chosen, sample)
+    if not found.num_rows:
+        return None
     parts: dict[str, list[np.ndarray]] = {"hashes": [], "counts": []}
-    toxic: list[int] = []
-    for label in (0, 1):
-        # Written first, so that Spark knows how small the side is that texts are joined with.
-        chosen = stage(known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-                       .limit(sample_rows), "toxicity_sample", view=False)
-        found = (documents.select("doc_id", "text").join(chosen, "doc_id")
-                 .select(features("text").alias("f")).select("f.*").toArrow())
-        for name, arrays in parts.items():
-            for chunk in found[name].chunks:
-                values, ends = chunk.values.to_numpy(), chunk.offsets.to_numpy()
-                arrays += [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
-        toxic += [label] * found.num_rows
-    return fit(parts["hashes"], parts["counts"], np.array(toxic)) if toxic else None
+    for name, arrays in parts.items():
+        for chunk in found[name].chunks:
+            values, ends = chunk.values.to_numpy(), chunk.offsets.to_numpy()
+            arrays += [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
+    return fit(parts["hashes"], parts["counts"], found["toxic"].to_numpy(), ratios)
 
 
 def score_toxicity(documents: DataFrame, model: NgramClassifier | None, score: str = "score") -> DataFrame:
