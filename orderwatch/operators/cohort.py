@@ -53,6 +53,15 @@ def order_creators(src: Sources) -> DataFrame:
         F.coalesce("_med_creator", "_proc_creator").alias("creator_user_id"))
 
 
+def with_items(orders: DataFrame, src: Sources) -> DataFrame:
+    """``orders`` with item ids and creator, as in ``order_creators``, read for these orders only."""
+    med = src.med_orders.select("order_id", "dispensable_med_id", F.col("creator_user_id").alias("_med_creator"))
+    proc = src.proc_orders.select("order_id", "proc_id", F.col("creator_user_id").alias("_proc_creator"))
+    return (orders.join(med, "order_id", "left").join(proc, "order_id", "left")
+            .withColumn("creator_user_id", F.coalesce("_med_creator", "_proc_creator"))
+            .drop("_med_creator", "_proc_creator"))
+
+
 def background_users(staff: DataFrame, record_type: int = 6) -> DataFrame:
     return staff.where(F.col("record_type") == record_type).select("user_id").distinct()
 
@@ -92,7 +101,7 @@ def eligible_orders(src: Sources, cfg: StudyConfig = StudyConfig()) -> DataFrame
     for rule in rule_columns(cfg).values():
         orders = orders.where(rule)
     orders = orders.join(src.valid_patients.select("patient_id"), "patient_id", "left_semi")
-    orders = orders.join(order_creators(src), "order_id", "left")
+    orders = with_items(orders, src)
     orders = exclude_background_creators(orders, src.staff, cfg.background_record_type)
     cancels = latest_cancellations(src.order_edits, cfg.cancel_action).select(
         "order_id", F.col("cancel_ts").alias("retract_ts"),
@@ -117,10 +126,9 @@ def eligibility_funnel(src: Sources, cfg: StudyConfig = StudyConfig()) -> DataFr
     """
     om = in_range(src.order_metrics, cfg)
     valid = src.valid_patients.select("patient_id", F.lit(True).alias("_valid")).distinct()
-    creators = order_creators(src).select("order_id", "creator_user_id")
     bg = background_users(src.staff, cfg.background_record_type)
     stats = bg.agg(F.count(F.lit(1)).alias("n"), F.count("user_id").alias("n_ids")).first()
-    df = (om.join(valid, "patient_id", "left").join(creators, "order_id", "left")
+    df = (with_items(om, src).join(valid, "patient_id", "left")
           .join(bg.select(F.col("user_id").alias("creator_user_id"), F.lit(True).alias("_bg")),
                 "creator_user_id", "left"))
     if stats["n"] == 0:

@@ -18,12 +18,12 @@ prune before the look-ahead, or resolving ties before pruning, changes the resul
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.config import StudyConfig
 from orderwatch.functions.clock import minute_boundaries
-from orderwatch.operators.sequence import id_bucket, next_in_sequence
+from orderwatch.operators.sequence import even_slices, next_in_sequence
 
 PAIR_COLUMNS = (
     "order_id", "ordering_user_id", "order_ts", "retract_ts", "retract_period", "reorder_id",
@@ -33,12 +33,6 @@ PAIR_COLUMNS = (
 _SUCC = ["order_ts", "order_id", "patient_id"]
 
 
-def _id_slice(orders: DataFrame, slice_rows: int) -> Column:
-    """Range of order ids that an order is in; ranges hold about ``slice_rows`` orders."""
-    lowest, highest, rows = orders.agg(F.min("order_id"), F.max("order_id"), F.count("order_id")).first()
-    return id_bucket("order_id", lowest or 0, highest or 0, -(-rows // slice_rows))
-
-
 def look_ahead(eligible: DataFrame, cfg: StudyConfig = StudyConfig(),
                groups: tuple[str, ...] = ()) -> DataFrame:
     """The next order of any item and the next same-item orders of each cancelled order.
@@ -49,7 +43,7 @@ def look_ahead(eligible: DataFrame, cfg: StudyConfig = StudyConfig(),
     ``med_next`` / ``proc_next``: (order_ts, order_id, patient_id) of the user's next order of
     the same dispensable medication / procedure by order_id.
     """
-    by_id = _id_slice(eligible, cfg.slice_rows)
+    by_id = even_slices(eligible, "order_id", cfg.slice_rows)
     # Each look-ahead reads the (staged) cohort on its own and keeps only order_id and its
     # result, so no sequence is recomputed by a later one; the three join back on order_id.
     g = list(groups)
@@ -206,7 +200,7 @@ def previous_order(eligible: DataFrame, cfg: StudyConfig = StudyConfig()) -> Dat
     # Reverse the id so "next" in descending order is the previous order.
     rev = eligible.select("order_id", "ordering_user_id", "patient_id", "order_ts",
                           (-F.col("order_id")).alias("_neg_id"))
-    df = next_in_sequence(rev, [], ["_neg_id"], -_id_slice(eligible, cfg.slice_rows),
+    df = next_in_sequence(rev, [], ["_neg_id"], -even_slices(eligible, "order_id", cfg.slice_rows),
                           ["ordering_user_id", "patient_id", "order_ts"], "_prev")
     return df.select(
         "order_id",

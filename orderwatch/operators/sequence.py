@@ -4,8 +4,9 @@
 clinician can hold a large share of all orders, so instead each key's sequence is cut into
 slices by a bucket column that never decreases along the order (the calendar day for a
 time order, an id range for an id order). The next row is found inside each (key, bucket)
-slice; the last row of a slice takes the first row of the key's next non-empty slice, which
-comes from a small per-slice table of slice heads. The result equals the plain window.
+slice. For its last row, the first row of the key's next non-empty slice is added to the slice's
+end; these heads are found before the rows are shuffled. So every row is shuffled once, and the
+result equals the plain window.
 """
 
 from __future__ import annotations
@@ -30,28 +31,16 @@ def next_in_sequence(
     non-decreasing along ``order_by`` within each partition. ``out`` is null for the last row.
     Null partition keys form their own partition, as in a window.
     """
-    payload = F.struct(*[F.col(c) for c in values])
-    keyed = df.withColumn("_seq_bucket", bucket)
     slice_keys = [*partition_by, "_seq_bucket"]
-
-    heads = keyed.groupBy(*slice_keys).agg(
-        F.min(F.struct(*[F.col(c) for c in order_by], payload.alias("_v"))).alias("_head"))
-    head_order = Window.orderBy("_seq_bucket")
-    if partition_by:
-        head_order = Window.partitionBy(*partition_by).orderBy("_seq_bucket")
-    next_heads = heads.select(
-        *slice_keys, F.lead(F.col("_head._v")).over(head_order).alias("_next_head"))
-
-    renamed = next_heads.select(*[F.col(k).alias(f"_nh_{k}") for k in slice_keys], "_next_head")
-    joined = keyed.join(
-        renamed,
-        on=[keyed[k].eqNullSafe(renamed[f"_nh_{k}"]) for k in slice_keys],
-        how="left",
-    ).drop(*[f"_nh_{k}" for k in slice_keys])
-    within = Window.partitionBy(*slice_keys).orderBy(*order_by)
-    return joined.withColumn(
-        out, F.coalesce(F.lead(payload).over(within), F.col("_next_head"))
-    ).drop("_seq_bucket", "_next_head")
+    keyed = df.withColumns({"_seq_bucket": bucket, "_seq_value": F.struct(*values)})
+    heads = keyed.groupBy(*slice_keys).agg(F.min(F.struct(*order_by, "_seq_value")).alias("_head"))
+    head_order = Window.partitionBy(*partition_by).orderBy("_seq_bucket")
+    ends = heads.select(*slice_keys, F.lead("_head._seq_value").over(head_order).alias("_seq_value"),
+                        F.lit(True).alias("_seq_end")).where(F.col("_seq_value").isNotNull())
+    within = Window.partitionBy(*slice_keys).orderBy("_seq_end", *order_by)
+    return (keyed.withColumn("_seq_end", F.lit(False)).unionByName(ends, allowMissingColumns=True)
+            .withColumn(out, F.lead("_seq_value").over(within)).where(~F.col("_seq_end"))
+            .select(*df.columns, out))
 
 
 def totals_before(
@@ -92,3 +81,29 @@ def id_bucket(col: str, lo: int, hi: int, buckets: int) -> Column:
     """Bucket of an integer id when ids lie in [lo, hi], cut into about ``buckets`` ranges."""
     width = max(1, (hi - lo) // max(1, buckets) + 1)
     return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("long")
+
+
+def even_slices(df: DataFrame, col: str, slice_rows: int, ranges: int = 64) -> Column:
+    """Number of the slice that an integer id is in; slices hold about ``slice_rows`` rows of ``df``.
+
+    Approximate quantiles cut the ids into up to ``ranges`` ranges of as many rows, and each of
+    these is cut into slices of equal width. So ids far from the rest widen one range only.
+    Numbers never decrease along the ids. A null id has none.
+    """
+    lowest, highest, rows, cuts = df.agg(
+        F.min(col), F.max(col), F.count(col),
+        F.percentile_approx(col, [i / ranges for i in range(1, ranges)], 10_000)).first()
+    if not rows:
+        return F.lit(0).cast("long")
+    used = min(ranges, -(-rows // slice_rows))
+    bounds = sorted({lowest, *(cuts[i * ranges // used - 1] for i in range(1, used)), highest + 1})
+    each = -(-rows // (slice_rows * used))
+
+    def number(first: int, end: int) -> str:
+        if end - first == 1:
+            width = (bounds[end] - bounds[first] - 1) // each + 1
+            return f"{first * each} + (`{col}` - ({bounds[first]})) div {width}"
+        middle = (first + end) // 2
+        return f"if(`{col}` < {bounds[middle]}, {number(first, middle)}, {number(middle, end)})"
+
+    return F.expr(number(0, len(bounds) - 1)).cast("long")

@@ -1,11 +1,12 @@
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderwatch.functions.clock import default_report_range, hour_boundaries, minute_boundaries
-from orderwatch.operators.sequence import id_bucket, next_in_sequence
+from orderwatch.operators.sequence import even_slices, next_in_sequence
 
 
 def test_bucketed_next_equals_plain_lead(spark):
@@ -18,11 +19,33 @@ def test_bucketed_next_equals_plain_lead(spark):
                                ["v"], "got")
         joined = got.join(plain.select("id", "want"), "id")
         assert joined.where(~F.col("got").eqNullSafe(F.col("want"))).count() == 0
-    by_id = next_in_sequence(df, [], ["id"], id_bucket("id", 0, 399, 13), ["k"], "nxt")
+    by_id = next_in_sequence(df, [], ["id"], even_slices(df, "id", 31), ["k"], "nxt")
     out = {r.id: (r.nxt.k if r.nxt else "END") for r in by_id.collect()}
     assert out[399] == "END" and all(out[i] == rows[i + 1][1] for i in range(399))
 
 
+def test_one_far_id_leaves_slices_even(spark):
+    ids = [*range(-500, 9_500), 10 ** 15]
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    for slice_rows in (20, 400, 100_000):
+        rows = df.select("id", even_slices(df, "id", slice_rows).alias("s")).orderBy("id").collect()
+        numbers = [r.s for r in rows]
+        assert numbers == sorted(numbers)
+        # Only the far id's own range, one of up to 64, can be uneven.
+        assert max(Counter(numbers).values()) <= max(2 * slice_rows, 2 * len(ids) // 64)
+    empty = df.limit(0)
+    assert empty.select(even_slices(empty, "id", 10)).count() == 0
+
+
+def test_look_ahead_shuffles_rows_once_and_joins_nothing(spark, tmp_path):
+    spark.range(1000).selectExpr("id", "id % 7 as k", "id % 5 as v").write.parquet(f"{tmp_path}/rows")
+    df = spark.read.parquet(f"{tmp_path}/rows")
+    ahead = next_in_sequence(df, ["k"], ["id"], F.floor(F.col("id") / 100), ["v"], "next")
+    plan = ahead._jdf.queryExecution().executedPlan().toString()
+    # One exchange for the rows; the two others carry one row per slice.
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 3
+
+
 def test_boundaries_ignore_session_zone(spark):
     # 2021-03-14 02:00 does not exist in America/Chicago; wall-clock minutes must still be 5.
     spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
