@@ -9,6 +9,7 @@ from orderwatch.operators import activity, detect, model
 from orderwatch.operators import reports as R
 from orderwatch.operators.graph import connected_components
 from orderwatch.plans.study import Study
+from orderwatch.sources.staging import stage
 
 
 def rar_chains(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +41,9 @@ def patient_confusion_groups(spark: SparkSession, root: str) -> DataFrame:
 def rar_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Every eligible order with its learned event likelihood and its train/test split."""
     s = Study(spark, root)
-    scored, _ = model.fit_and_score(model.order_features(s.eligible, s.pairs, s.cfg.retract_limit))
+    features = model.order_features(s.eligible, s.pairs, model.order_places(s.src), s.cfg.retract_limit)
+    # Training reads the features many times.
+    scored, _ = model.fit_and_score(stage(features, "risk_features", view=False))
     return scored
 
 
