@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwatch.operators.sequence import id_bucket
+from orderwatch.operators.sequence import even_slices
 from orderwatch.sources.staging import stage
 
 PIECE_WORDS = 12
@@ -111,10 +111,7 @@ def with_next_text(documents: DataFrame, rows_per_slice: int = 512) -> DataFrame
     ``rows_per_slice`` documents; the first document of each slice also ends the one before, so
     that no task sees more than its slices. Documents without an id have no next one.
     """
-    lowest, highest, rows = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    if lowest is None:
-        lowest = highest = 0
-    cut = id_bucket("doc_id", lowest, highest, -(-rows // rows_per_slice))
+    cut = even_slices(documents, "doc_id", rows_per_slice)
     sliced = documents.select("doc_id", "text", cut.alias("slice"))
     firsts = sliced.where("doc_id is not null").groupBy("slice").agg(F.min("doc_id").alias("first_id"))
     order = Window.orderBy("slice")
