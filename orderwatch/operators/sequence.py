@@ -77,12 +77,6 @@ def totals_before(
         *[F.greatest(c, f"_before_{c}").alias(c) for c in greatest])
 
 
-def id_bucket(col: str, lo: int, hi: int, buckets: int) -> Column:
-    """Bucket of an integer id when ids lie in [lo, hi], cut into about ``buckets`` ranges."""
-    width = max(1, (hi - lo) // max(1, buckets) + 1)
-    return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("long")
-
-
 def even_slices(df: DataFrame, col: str, slice_rows: int, ranges: int = 64) -> Column:
     """Number of the slice that an integer id is in; slices hold about ``slice_rows`` rows of ``df``.
 
