@@ -123,7 +123,7 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> N
                for label in (0, 1)]
     # Written first, so that Spark knows how small the side is that texts are joined with.
     chosen = stage(a_class[0].unionByName(a_class[1]), "toxicity_sample", view=False)
-    sample = stage(documents.select("doc_id", "text").join(chosen, "doc_id")
+    sample = stage(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id")
                    .select("doc_id", "toxic", features("text").alias("f")).select("doc_id", "toxic", "f.*"),
                    "toxicity_features", view=False)
     ratios = log_count_ratios(sample)
@@ -135,10 +135,11 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> N
             kept = [(h[useful[h]], c[useful[h]]) for h, c in
                     ((h.values.to_numpy(), c.values.to_numpy()) for h, c in zip(batch["hashes"], batch["counts"]))]
             yield pa.RecordBatch.from_arrays(
-                [batch["toxic"], pa.array([h for h, _ in kept], pa.list_(pa.int32())),
-                 pa.array([c for _, c in kept], pa.list_(pa.float32()))], ["toxic", "hashes", "counts"])
+                [batch["doc_id"], batch["toxic"], pa.array([h for h, _ in kept], pa.list_(pa.int32())),
+                 pa.array([c for _, c in kept], pa.list_(pa.float32()))], ["doc_id", "toxic", "hashes", "counts"])
 
-    found = sample.orderBy("doc_id").mapInArrow(reduced, "toxic int, hashes array<int>, counts array<float>").toArrow()
+    found = (sample.mapInArrow(reduced, "doc_id long, toxic int, hashes array<int>, counts array<float>")
+             .orderBy("doc_id").toArrow())
     discard(chosen, sample)
     if not found.num_rows:
         return None
