@@ -49,14 +49,19 @@ PHONES = (
     r"(?:\(0[1-9]\d{1,3}\)|0[1-9]\d{1,3})[ /-]\d{5,8}(?!\d|[ /-]\d)",
     r"2[1-8]\d{1,2}[ -]\d{6,7}(?!\d|[ -]\d)",
 )
-PATTERNS = (
-    r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,6}",
-    r"(?<=(?:token|secret|password|api_key|apikey) ?[=:] ?[\"'])[^\"'\s]{8,}(?=[\"'])",
+#: Network addresses, card numbers and phone numbers; all start with a digit, + or (.
+NUMBERS = (
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
-    rf"(?=[+(\d])(?<![\d.,+])(?<!\d[ /-])(?:{'|'.join(PHONES)})",
-    rf"\b{TITLE}{NAME}(?: {NAME})?",
+    rf"(?<![\d.,+])(?<!\d[ /-])(?:{'|'.join(PHONES)})",
+)
+#: Each pattern first looks at a single character, which rules out most places of a text cheaply.
+PATTERNS = (
+    r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63}){1,6}",
+    r"(?<=[\"'])(?<=(?:token|secret|password|api_key|apikey) ?[=:] ?[\"'])[^\"'\s]{8,}(?=[\"'])",
+    rf"(?=[+(\d])(?:{'|'.join(NUMBERS)})",
+    rf"(?=[{''.join(sorted({t[0] for ts in TITLES.values() for t in ts}))}])\b{TITLE}{NAME}(?: {NAME})?",
 )
 MENTION = "|".join(PATTERNS)
 #: The country code of an international number: one digit, the two-digit codes, else three.
