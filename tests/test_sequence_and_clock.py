@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderwatch.functions.clock import default_report_range, hour_boundaries, minute_boundaries
+from orderwatch.operators.detect import look_ahead
 from orderwatch.operators.sequence import even_slices, next_in_sequence
 
 
@@ -63,3 +64,13 @@ def test_default_report_range():
     assert default_report_range(dt.date(2021, 3, 15)) == (dt.date(2021, 2, 1), dt.date(2021, 2, 28))
     assert default_report_range(dt.date(2021, 3, 15), legacy_month_end=False) == (dt.date(2021, 2, 1), dt.date(2021, 3, 1))
     assert default_report_range(dt.date(2021, 1, 5)) == (dt.date(2020, 12, 1), dt.date(2020, 12, 31))
+
+
+def test_usual_users_orders_are_shuffled_once_for_all_three_successors(spark, tmp_path):
+    row = "order_id long, order_ts timestamp_ntz, patient_id string, ordering_user_id string, dispensable_med_id long, proc_id long, cancel_action int"
+    (spark.range(500).selectExpr("id order_id", "timestamp_ntz'2021-03-01' + make_dt_interval(0, 0, id) order_ts", "string(id % 7) patient_id",
+                                 "string(id % 9) ordering_user_id", "id % 3 dispensable_med_id", "id % 4 proc_id", "int(id % 5) cancel_action")
+     .write.parquet(f"{tmp_path}/cohort"))
+    ahead = look_ahead(spark.read.schema(row).parquet(f"{tmp_path}/cohort"))
+    plan = ahead._jdf.queryExecution().sparkPlan().toString(), ahead._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan[0] and plan[1].count("Exchange") == 1
