@@ -75,6 +75,8 @@ def alert_latency(spark: SparkSession, feed_folder: str, src: Sources, out: str,
     the same ``out`` goes on with loads that it hasn't seen.
     """
     seen, standing = f"{out}/seen/order_feed", VersionedTable(spark, f"{out}/standing")
+    # The orders and their context are complete from the start; only what is delivered changes.
+    eligible = stage(cohort.eligible_orders(src, cfg), "latency_cohort", view=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         since = batch.agg(F.min("loaded_ts")).first()[0]
@@ -82,7 +84,7 @@ def alert_latency(spark: SparkSession, feed_folder: str, src: Sources, out: str,
             return
         append_seen(batch, seen)
         delivered = stage(first_deliveries(read_or_empty(spark, seen, FEED_SCHEMA)), "first_deliveries", view=False)
-        orders = stage(orders_by_load(cohort.eligible_orders(src, cfg), src.order_edits, delivered, since, cfg),
+        orders = stage(orders_by_load(eligible, src.order_edits, delivered, since, cfg),
                        "orders_by_load", view=False)
         found = stage(detect.detect_pairs_by(orders, ["load"], cfg).select("load", *detect.PAIR_COLUMNS), "alerts_by_load", view=False)
         loads = orders.select("ordering_user_id", "load").distinct()
@@ -101,4 +103,5 @@ def alert_latency(spark: SparkSession, feed_folder: str, src: Sources, out: str,
     feed = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true").parquet(feed_folder))
     run_available(feed, handle, f"{out}/checkpoint", "alert_latency")
+    discard(eligible)
     return read_or_empty(spark, f"{out}/latency", "loaded_ts timestamp_ntz, n_alerts long, mean_hours double, max_hours double")
