@@ -8,7 +8,8 @@ each other:
    pick the same one; together they are a *piece*, a string of at most 84 bytes for windows of 50.
    Equal windows pick equal k-mers, so only pieces of one k-mer need comparing.
 2. k-mers of a single document are left out, and equal pieces are one piece, whatever the number
-   of documents that hold it: all later documents repeat it.
+   of documents that hold it: all later documents repeat it. A field of bits tells most of them
+   which of their pieces they are not the first to hold, so these needn't be looked up.
 3. What is left are k-mers whose pieces differ. They are short strings in great number, for which
    ``suffix_arrays`` builds the Burrows-Wheeler transform and shared prefixes one symbol per piece
    and round. Suffixes that share ``window`` bytes with their neighbours are the same window.
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.llm.filters import bit_filter, passes
+from orderwatch.llm.filters import BITS, PACKED, bit_filter, field, gathered, packed, passes
 from orderwatch.llm.repeated_spans import Spans
 from orderwatch.llm.suffix_arrays import suffix_order
 from orderwatch.llm.words import ODD, mixed
@@ -36,6 +37,8 @@ KMER = 16
 SLICE, GROUP = 1 << 16, 1 << 22
 #: Pieces of one k-mer that are compared in one task; beyond it, they are dealt out by window.
 CROWD = 50_000
+#: Bits of the largest field of keys; each Python worker holds up to three.
+MOST_BITS = 1 << 30
 LAST = (1 << 63) - 1
 BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -86,22 +89,32 @@ def pieces(text: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray
     return hashes[at], at, opens, count
 
 
-def _kmers(documents: DataFrame, window: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text, sizes, _, doc, _ in _slices(batches, window):
+def _shared_kmers(documents: DataFrame, window: int, size: int) -> np.ndarray:
+    """Field of the k-mers that several documents, or distant parts of a long one, pick."""
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for text, sizes, _, _, _ in _slices(batches, window):
             kmer, _, first, _ = pieces(text, sizes, window)
             of = np.searchsorted(np.cumsum(sizes), first, side="right")
-            yield pa.RecordBatch.from_arrays([pa.array(kmer.view(np.int64)), pa.array(doc[of])], ["kmer", "doc"])
+            order = np.lexsort((of, kmer))
+            kmer, of = kmer[order], of[order]
+            yield kmer[np.append(True, (kmer[1:] != kmer[:-1]) | (of[1:] != of[:-1]))[:len(kmer)]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for kmers in gathered(picked(batches)):
+            yield packed(kmers, size)
 
-    return documents.mapInArrow(run, "kmer long, doc long")
+    return field(documents.mapInArrow(run, PACKED), size, repeated=True)
 
 
 class Pieces:
     """The pieces of ``documents`` whose k-mer may be in several documents."""
 
-    def __init__(self, documents: DataFrame, shared: DataFrame, window: int) -> None:
+    def __init__(self, documents: DataFrame, window: int) -> None:
         self.documents, self.window = documents, window
-        self.shared = documents.sparkSession.sparkContext.broadcast(bit_filter(shared, "kmer"))
+        # About one piece in ten bytes; a field that follows the text keeps chance hits rare.
+        n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self.size = min(max(BITS, 1 << (n_bytes // 8).bit_length()), MOST_BITS)
+        self.shared = documents.sparkSession.sparkContext.broadcast(_shared_kmers(documents, window, self.size))
 
     def _found(self):
         shared, window = self.shared, self.window
@@ -115,7 +128,8 @@ class Pieces:
                 of = np.searchsorted(ends, first, side="right")
                 digest = Spans(text)(first, first + count + window - 1)
                 place = start[of] + first - (ends - sizes)[of]
-                yield text, kmer, digest.view(np.int64), at, first, count, doc[of], key[of], place
+                # Half of the k-mer's hash is enough beside the digest.
+                yield text, kmer.astype(np.uint32).view(np.int32), digest.view(np.int64), at, first, count, doc[of], key[of], place
 
         return found
 
@@ -124,40 +138,53 @@ class Pieces:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, kmer, digest, _, _, _, doc, _, _ in found(batches):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (kmer.view(np.int64), digest, doc)], ["kmer", "piece", "doc"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (kmer, digest, doc)], ["kmer", "piece", "doc"])
 
-        return self.documents.mapInArrow(run, "kmer long, piece long, doc long")
+        return self.documents.mapInArrow(run, "kmer int, piece long, doc long")
 
-    def strings(self, wanted: DataFrame) -> DataFrame:
-        """The bytes of the pieces that ``wanted`` (kmer, piece, doc) names, from that document."""
-        found, window = self._found(), self.window
-        some = wanted.sparkSession.sparkContext.broadcast(
-            bit_filter(wanted.select(F.col("piece").bitwiseXOR(F.col("doc")).alias("both")), "both"))
+    def know_first(self, held: DataFrame) -> None:
+        """Take in ``held``: (kmer, piece, doc) of every piece and the first document that holds it."""
+        context = held.sparkSession.sparkContext
+        self.first = context.broadcast(bit_filter(held.select(F.col("piece").bitwiseXOR(F.col("doc")).alias("both")), "both", self.size))
+        self.several = context.broadcast(bit_filter(held, "kmer", self.size, repeated=True))
+
+    def strings(self) -> DataFrame:
+        """The bytes of pieces that differ from others of their k-mer, from the first document.
+
+        Some come from later documents too.
+        """
+        found, window, first_of, several = self._found(), self.window, self.first, self.several
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text, kmer, digest, at, first, count, doc, _, _ in found(batches):
-                keep = passes(some.value, (digest ^ doc).view(np.uint64))
+                keep = (passes(first_of.value, (digest ^ doc).view(np.uint64))
+                        & passes(several.value, kmer.astype(np.int64).view(np.uint64)))
                 data, first, end = text.tobytes(), first[keep], (first + count + window - 1)[keep]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(kmer.view(np.int64)[keep]), pa.array(digest[keep]), pa.array(doc[keep]),
+                    pa.array(kmer[keep]), pa.array(digest[keep]), pa.array(doc[keep]),
                     pa.array((at[keep] - first).astype(np.int32)),
                     pa.array([data[a:b] for a, b in zip(first.tolist(), end.tolist())], pa.binary())],
                     ["kmer", "piece", "doc", "at", "bytes"])
 
-        same = ["kmer", "piece", "doc"]
-        return (self.documents.mapInArrow(run, "kmer long, piece long, doc long, at int, bytes binary")
-                .join(wanted, same).dropDuplicates(same))
+        return self.documents.mapInArrow(run, "kmer int, piece long, doc long, at int, bytes binary")
 
     def places(self) -> DataFrame:
-        found = self._found()
+        """Where pieces lie in the documents. Neighbours surely held by an earlier document are one row without a piece."""
+        found, first_of = self._found(), self.first
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, kmer, digest, _, _, count, doc, key, place in found(batches):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (kmer.view(np.int64), digest, doc, key, place, count)],
-                                                 ["kmer", "piece", "rank", "text_key", "low", "windows"])
+                later = ~passes(first_of.value, (digest ^ doc).view(np.uint64))
+                joins = later[1:] & later[:-1] & (place[1:] == (place + count)[:-1]) & (doc[1:] == doc[:-1]) & (key[1:] == key[:-1])
+                opens = np.flatnonzero(np.append(True, ~joins)[:len(later)])
+                windows = np.add.reduceat(count, opens) if len(opens) else count
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(kmer[opens]), pa.array(digest[opens], mask=later[opens]),
+                     *(pa.array(c) for c in (doc[opens], key[opens], place[opens], windows))],
+                    ["kmer", "piece", "rank", "text_key", "low", "windows"])
 
         return self.documents.mapInArrow(
-            run, "kmer long, piece long, rank long, text_key long, low long, windows long")
+            run, "kmer int, piece long, rank long, text_key long, low long, windows long")
 
 
 def earlier_windows(strings: list[bytes], docs: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,10 +214,12 @@ def _compare(strings: DataFrame, window: int) -> DataFrame:
     """Spans of windows (low to high) in each piece's first document that an earlier one holds.
 
     ``strings`` are dealt out and sorted by ``key``; a task takes whole keys until it has enough.
+    Of equal pieces the one from the first document counts.
     """
     names = ["kmer", "piece", "low", "high"]
 
     def spans(rows: pd.DataFrame) -> pa.RecordBatch:
+        rows = rows.sort_values("doc").drop_duplicates(["kmer", "piece", "place"])
         rows = _related(rows, window)
         who, start = earlier_windows(rows.bytes.tolist(), rows.doc.to_numpy(np.int64), window)
         order = np.lexsort((start, who))
@@ -199,7 +228,7 @@ def _compare(strings: DataFrame, window: int) -> DataFrame:
         ends = np.append(opens[1:], len(who)) - 1
         shift = rows.place.to_numpy(np.int64)[who[opens]]
         return pa.RecordBatch.from_arrays(
-            [pa.array(rows[c].to_numpy(np.int64)[who[opens]]) for c in ("kmer", "piece")]
+            [pa.array(rows[c].to_numpy()[who[opens]]) for c in ("kmer", "piece")]
             + [pa.array(start[opens] + shift), pa.array(start[ends] + shift)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +244,7 @@ def _compare(strings: DataFrame, window: int) -> DataFrame:
         if held:
             yield spans(pd.concat(held, ignore_index=True))
 
-    return strings.mapInArrow(run, "kmer long, piece long, low long, high long")
+    return strings.mapInArrow(run, "kmer int, piece long, low long, high long")
 
 
 def _without(texts: DataFrame, window: int) -> DataFrame:
@@ -265,29 +294,33 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50) -> DataFrame:
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("rank"),
         F.xxhash64("text").alias("text_key"), "text")
-    shared = stage(_kmers(texts, window).groupBy("kmer").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
-                   .where("a < b").select("kmer"), "shared_kmers", view=False)
-    found = Pieces(texts, shared, window)
+    found = Pieces(texts, window)
     held = stage(found.digests().groupBy("kmer", "piece").agg(F.min("doc").alias("doc"), F.max("doc").alias("last")),
                  "shared_pieces", view=False)
-    ways = held.groupBy("kmer").agg(F.count("*").alias("ways")).where("ways > 1")
-    different = stage(held.join(ways, "kmer").drop("last"), "different_pieces", view=False)
-    crowd = F.col("ways") > CROWD
-    strings = (found.strings(different)
+    found.know_first(held)
+    # Which k-mers are crowded only decides how the work is dealt out, so a part of the pieces tells it.
+    part = max(1, CROWD // 1000)
+    crowded = (held.where(F.pmod("piece", F.lit(part)) == 0).groupBy("kmer").agg(F.count("*").alias("ways"))
+               .where(F.col("ways") * part > CROWD).select("kmer", F.lit(True).alias("crowd")))
+    crowd = F.col("crowd").isNotNull()
+    strings = (found.strings().join(F.broadcast(crowded), "kmer", "left")
                .withColumn("place", F.explode(F.when(crowd, F.expr(f"sequence(0, length(bytes) - {window})")).otherwise(F.array(F.lit(0)))))
                .withColumns({"at": F.col("at") - F.col("place"), "bytes": F.when(
                    crowd, F.expr(f"substring(bytes, place + 1, {window})")).otherwise(F.col("bytes"))})
-               .withColumn("key", F.when(crowd, F.xxhash64("bytes")).otherwise(F.col("kmer"))).drop("ways"))
+               .withColumn("key", F.when(crowd, F.xxhash64("bytes")).otherwise(F.col("kmer"))).drop("crowd"))
     earlier = stage(_compare(strings.repartition("key").sortWithinPartitions("key"), window), "earlier_windows", view=False)
 
     # Later documents repeat all of a piece, its first document what earlier pieces hold.
     partly = earlier.groupBy("kmer", "piece").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
     known = stage(held.join(partly, ["kmer", "piece"], "left")
                   .where("last > doc or parts is not null").drop("last"), "known_pieces", view=False)
-    discard(shared, held, different, earlier)
-    spans = found.places().join(known, ["kmer", "piece"]).where("rank > doc or parts is not null").select(
-        "rank", "text_key", F.explode(F.expr(
-            "if(rank > doc, array(named_struct('low', low, 'high', low + windows - 1)), "
-            "transform(parts, p -> named_struct('low', low + p.low, 'high', low + p.high)))")).alias("span"))
+    discard(held, earlier)
+    places = stage(found.places(), "places", view=False)
+    span = "named_struct('low', low, 'high', low + windows - 1)"
+    spans = places.where("piece is null").select("rank", "text_key", F.expr(span).alias("span")).unionByName(
+        places.where("piece is not null").join(known, ["kmer", "piece"]).where("rank > doc or parts is not null").select(
+            "rank", "text_key", F.explode(F.expr(
+                f"if(rank > doc, array({span}), "
+                "transform(parts, p -> named_struct('low', low + p.low, 'high', low + p.high)))")).alias("span")))
     return _without(_packed(texts).join(
         spans.groupBy("rank", "text_key").agg(F.collect_list("span").alias("spans")), ["rank", "text_key"], "left"), window)

@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderwatch.llm import repeated_bytes, suffix_arrays
+from orderwatch.llm.filters import bit_filter, passes
 
 
 @pytest.mark.parametrize("block", [7, 1 << 18])
@@ -62,3 +65,19 @@ def test_repeated_bytes_equal_direct_version(spark, monkeypatch, crowd):
 
 def test_no_documents(spark):
     assert repeated_bytes.remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_copy_is_one_span_without_any_piece_to_look_up(spark):
+    text = prose(random.Random(5), 400)
+    texts = spark.createDataFrame([(k, k, text) for k in range(1, 4)], "rank long, text_key long, text string")
+    found = repeated_bytes.Pieces(texts, 50)
+    found.know_first(found.digests().groupBy("kmer", "piece").agg(F.min("doc").alias("doc")))
+    rows = found.places().where("rank > 1").select("rank", "piece", "low", "windows").collect()
+    assert sorted(map(tuple, rows)) == [(k, None, 0, len(text.encode()) - 49) for k in (2, 3)]
+
+
+def test_filter_of_repeated_keys(spark):
+    keys = spark.createDataFrame([(k,) for k in (5, -7, 5, 1 << 40, 9, 5, -7, None, None)], "key long")
+    wanted = np.array([5, -7, 1 << 40, 9, 11], np.int64).view(np.uint64)
+    assert passes(bit_filter(keys, "key"), wanted).tolist() == [True, True, True, True, False]
+    assert passes(bit_filter(keys, "key", repeated=True), wanted).tolist() == [True, True, False, False, False]
