@@ -10,7 +10,9 @@ each other:
 2. k-mers of a single document are left out, and equal pieces are one piece, whatever the number
    of documents that hold it: all later documents repeat it. A field of bits tells most of them
    which of their pieces they are not the first to hold, so these needn't be looked up.
-3. What is left are k-mers whose pieces differ. They are short strings in great number, for which
+3. What is left are k-mers whose pieces differ. Two of them can only share a window if they agree on
+   half of what it has besides the k-mer; another field of bits leaves out those that agree with
+   none. The others are short strings in great number, for which
    ``suffix_arrays`` builds the Burrows-Wheeler transform and shared prefixes one symbol per piece
    and round. Suffixes that share ``window`` bytes with their neighbours are the same window.
 """
@@ -89,6 +91,18 @@ def pieces(text: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray
     return hashes[at], at, opens, count
 
 
+def sides(text: np.ndarray, at: np.ndarray, first: np.ndarray, end: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Digests of the k-mers at ``at`` with half of a window's other bytes to their right, and to their left.
+
+    Also returns which pieces, from ``first`` to ``end``, reach that far. Every window around a k-mer
+    holds at least one of the two.
+    """
+    half = -(-(window - KMER) // 2)
+    right, left = at + KMER + half <= end, at - half >= first
+    digest = Spans(text)
+    return (digest(at, np.where(right, at + KMER + half, at)), ~digest(np.where(left, at - half, at), at + KMER), right, left)
+
+
 def _shared_kmers(documents: DataFrame, window: int, size: int) -> np.ndarray:
     """Field of the k-mers that several documents, or distant parts of a long one, pick."""
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -148,17 +162,36 @@ class Pieces:
         self.first = context.broadcast(bit_filter(held.select(F.col("piece").bitwiseXOR(F.col("doc")).alias("both")), "both", self.size))
         self.several = context.broadcast(bit_filter(held, "kmer", self.size, repeated=True))
 
+    def _shared_sides(self) -> np.ndarray:
+        """Field of the ``sides`` that several pieces of one k-mer have."""
+        found, window, size, first_of, several = self._found(), self.window, self.size, self.first, self.several
+
+        def both(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for text, kmer, digest, at, first, count, doc, _, _ in found(batches):
+                keep = (passes(first_of.value, (digest ^ doc).view(np.uint64))
+                        & passes(several.value, kmer.astype(np.int64).view(np.uint64)))
+                right, left, has_right, has_left = sides(text, at[keep], first[keep], (first + count + window - 1)[keep], window)
+                yield np.concatenate([right[has_right], left[has_left]])
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys in gathered(both(batches)):
+                yield packed(keys, size)
+
+        return field(self.documents.mapInArrow(run, PACKED), size, repeated=True)
+
     def strings(self) -> DataFrame:
-        """The bytes of pieces that differ from others of their k-mer, from the first document.
+        """The bytes of pieces that may share a window with a different one, from the first document.
 
         Some come from later documents too.
         """
-        found, window, first_of, several = self._found(), self.window, self.first, self.several
+        found, window, first_of = self._found(), self.window, self.first
+        shared = self.documents.sparkSession.sparkContext.broadcast(self._shared_sides())
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text, kmer, digest, at, first, count, doc, _, _ in found(batches):
+                right, left, has_right, has_left = sides(text, at, first, first + count + window - 1, window)
                 keep = (passes(first_of.value, (digest ^ doc).view(np.uint64))
-                        & passes(several.value, kmer.astype(np.int64).view(np.uint64)))
+                        & (has_right & passes(shared.value, right) | has_left & passes(shared.value, left)))
                 data, first, end = text.tobytes(), first[keep], (first + count + window - 1)[keep]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(kmer[keep]), pa.array(digest[keep]), pa.array(doc[keep]),
@@ -168,13 +201,21 @@ class Pieces:
 
         return self.documents.mapInArrow(run, "kmer int, piece long, doc long, at int, bytes binary")
 
-    def places(self) -> DataFrame:
-        """Where pieces lie in the documents. Neighbours surely held by an earlier document are one row without a piece."""
+    def places(self, known: DataFrame | None = None) -> DataFrame:
+        """Where pieces lie in the documents. Neighbours surely held by an earlier document are one row without a piece.
+
+        Of the other pieces, most that aren't in ``known`` are left out.
+        """
         found, first_of = self._found(), self.first
+        wanted = None if known is None else self.documents.sparkSession.sparkContext.broadcast(
+            bit_filter(known, "piece", self.size))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, kmer, digest, _, _, count, doc, key, place in found(batches):
                 later = ~passes(first_of.value, (digest ^ doc).view(np.uint64))
+                if wanted is not None:
+                    keep = later | passes(wanted.value, digest.view(np.uint64))
+                    kmer, digest, count, doc, key, place, later = (c[keep] for c in (kmer, digest, count, doc, key, place, later))
                 joins = later[1:] & later[:-1] & (place[1:] == (place + count)[:-1]) & (doc[1:] == doc[:-1]) & (key[1:] == key[:-1])
                 opens = np.flatnonzero(np.append(True, ~joins)[:len(later)])
                 windows = np.add.reduceat(count, opens) if len(opens) else count
@@ -315,7 +356,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50) -> DataFrame:
     known = stage(held.join(partly, ["kmer", "piece"], "left")
                   .where("last > doc or parts is not null").drop("last"), "known_pieces", view=False)
     discard(held, earlier)
-    places = stage(found.places(), "places", view=False)
+    places = stage(found.places(known), "places", view=False)
     span = "named_struct('low', low, 'high', low + windows - 1)"
     spans = places.where("piece is null").select("rank", "text_key", F.expr(span).alias("span")).unionByName(
         places.where("piece is not null").join(known, ["kmer", "piece"]).where("rank > doc or parts is not null").select(

@@ -76,6 +76,17 @@ def test_a_copy_is_one_span_without_any_piece_to_look_up(spark):
     assert sorted(map(tuple, rows)) == [(k, None, 0, len(text.encode()) - 49) for k in (2, 3)]
 
 
+def test_pieces_that_share_little_but_their_kmer_are_not_sent(spark):
+    r = random.Random(8)
+    common = "the very same words here"
+    rows = [(k, k, f"{prose(r, 40)} {common} {prose(r, 40)}") for k in range(1, 30)]
+    found = repeated_bytes.Pieces(spark.createDataFrame(rows, "rank long, text_key long, text string"), 50)
+    held = found.digests().groupBy("kmer", "piece").agg(F.min("doc").alias("doc")).cache()
+    found.know_first(held)
+    assert held.count() > 10 and found.strings().count() == 0
+    assert found.places(held.where("doc = 3")).select("rank").distinct().collect() == [(3,)]
+
+
 def test_filter_of_repeated_keys(spark):
     keys = spark.createDataFrame([(k,) for k in (5, -7, 5, 1 << 40, 9, 5, -7, None, None)], "key long")
     wanted = np.array([5, -7, 1 << 40, 9, 11], np.int64).view(np.uint64)
