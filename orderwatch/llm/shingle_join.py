@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwatch.llm.filters import bit_filter, passes
 from orderwatch.llm.words import mixed, run_hashes, word_hashes
 from orderwatch.operators.graph import connected_components
 from orderwatch.sources.staging import discard, stage
@@ -127,6 +128,17 @@ def possible(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(judge, "a long, b long"))
 
 
+def only_likely(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents in ``ids`` and of few others, so that the rest needn't be shuffled."""
+    bits = documents.sparkSession.sparkContext.broadcast(bit_filter(ids, "doc_id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(bits.value, batch["doc_id"].to_numpy().view(np.uint64))))
+
+    return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, "doc_id long, text string")
+
+
 def verified(documents: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose sets are at least ``percent`` % alike.
 
@@ -152,7 +164,7 @@ def verified(documents: DataFrame, pairs: DataFrame, length: int, percent: int)
                     linked.append((a, b))
             yield pd.DataFrame(linked, columns=["a", "b"], dtype="int64")
 
-    return (documents.join(wanted, "doc_id").withColumn("other", F.col("doc_id") != F.col("b"))
+    return (only_likely(documents, wanted).join(wanted, "doc_id").withColumn("other", F.col("doc_id") != F.col("b"))
             .repartition("b", "chunk").sortWithinPartitions("b", "chunk", "other")
             .mapInPandas(compare, "a long, b long"))
 

@@ -55,6 +55,12 @@ def test_similar_documents_equal_brute_force(spark):
     assert component[1004] == 1003 and len(found) == len(rows)
 
 
+def test_texts_that_are_not_compared_stay_where_they_are(spark):
+    documents = spark.createDataFrame([(i, f"text {i}", "x") for i in range(-3, 50)] + [(None, "no id", "x")], TEXTS)
+    wanted = spark.createDataFrame([(-2,), (7,), (7,), (99,)], "doc_id long")
+    assert sorted(map(tuple, shingle_join.only_likely(documents, wanted).collect())) == [(-2, "text -2"), (7, "text 7")]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows = made_up_documents(seed=8)
     seen, expected = {}, {}
