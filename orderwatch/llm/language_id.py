@@ -198,12 +198,12 @@ def language_of(text: Column, model: ByteTagger | None) -> Column:
         names = np.array(model.languages, dtype=object)
         for batch in batches:
             found = model.score([(t or "").encode("utf-8", "replace") for t in batch])
-            yield pd.DataFrame({"lang": names[found.argmax(axis=1)], "score": found.max(axis=1).clip(0, 1)})
+            lettered = batch.notna().to_numpy()
+            yield pd.DataFrame({"lang": np.where(lettered, names[found.argmax(axis=1)], UNDETERMINED),
+                                "score": np.where(lettered, found.max(axis=1).clip(0, 1), 0.0)})
 
-    lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    found = identify(F.when(lettered, text))
-    return F.struct(F.when(lettered, found["lang"]).otherwise(UNDETERMINED).alias("lang"),
-                    F.when(lettered, found["score"]).otherwise(0.0).alias("score"))
+    # Spark repeats a deterministic function in every filter on its result, and the network is costly.
+    return identify.asNondeterministic()(F.when(text.rlike(r"\p{L}"), text))
 
 
 def identify_languages(documents: DataFrame, model: ByteTagger | None, lang: str = "lang_pred",

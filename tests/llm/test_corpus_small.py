@@ -221,6 +221,14 @@ def test_language_network_gradients_and_accuracy(spark):
     assert language_id.train(spark.createDataFrame([], schema)) is None
 
 
+def test_a_filter_on_the_language_runs_the_network_once(spark):
+    documents = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    found = language_id.identify_languages(documents, language_id.ByteTagger.fresh(["a", "b"]))
+    kept = found.where("lang_pred != 'und' and score >= 0.1")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+
+
 def test_toxicity_learns_telling_words(spark):
     rng = random.Random(5)
     texts, labels = [], []
