@@ -18,6 +18,8 @@ and only meet that list.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,11 @@ def _units(mention: Column) -> Column:
             .otherwise(F.array(unit("secret", mention))))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once and written once into the plan, however often it is used."""
+    return F.transform(F.array(value), lambda x: use(x))[0]
+
+
 def _draw(seed: Column, place: Column | int, size: int) -> Column:
     place = F.lit(place) if isinstance(place, int) else place
     return F.pmod(F.xxhash64(seed, place), F.lit(size)).cast("int")
@@ -143,7 +150,12 @@ def _stem(seed: Column, syllables: Column, consonants: str, vowels: str) -> Colu
 def surrogate(kind: Column, norm: Column, attempt: Column, key: str) -> Column:
     """The replacement of an entity, in its norm's form; late attempts add digits to it."""
     seed = F.sha2(F.concat_ws("\n", F.lit(key), kind, attempt.cast("string"), norm), 256)
-    mapped = _same_layout(kind, norm, seed)
+    return _once(seed, lambda seed: _once(
+        _same_layout(kind, norm, seed), lambda mapped: _in_form(kind, norm, attempt, seed, mapped)))
+
+
+def _in_form(kind: Column, norm: Column, attempt: Column, seed: Column, mapped: Column) -> Column:
+    """The surrogate that ``seed`` draws, ``mapped`` being the norm with every sign replaced."""
     longer = F.when(attempt < SAME_FORM_ATTEMPTS, "").otherwise(F.array_join(F.transform(
         F.sequence(F.lit(SAME_FORM_ATTEMPTS), F.greatest(attempt, F.lit(SAME_FORM_ATTEMPTS))),
         lambda i: _draw(seed, -i, 10).cast("string")), ""))
@@ -223,14 +235,13 @@ def replace_private(documents: DataFrame, key: str, doc_id: str = "doc_id", text
         "surrogate_attempts", view=False)
 
     def replacement(mention: Column) -> Column:
-        units = _units(mention)
-
         def one(unit: Column) -> Column:
             name = F.concat_ws("\n", unit["kind"], unit["norm"])
             attempt = F.coalesce(F.try_element_at(F.col(f"{work}_tries"), name), F.lit(0))
             return surrogate(unit["kind"], unit["norm"], attempt, key)
 
-        return _rewritten(mention, units, F.transform(units, one))
+        return _once(_units(mention), lambda units: _once(
+            F.transform(units, one), lambda new: _rewritten(mention, units, new)))
 
     between = F.split(F.col(text), MENTION, -1)
     joined = documents.join(attempts, documents[doc_id] == attempts[f"{work}_id"], "left")

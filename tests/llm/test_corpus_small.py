@@ -155,6 +155,12 @@ def test_surrogates_grow_where_too_few_exist(spark):
     assert len(set(values)) == 10 and min(map(len, values)) > 1
 
 
+def test_each_surrogate_is_drawn_once_in_the_plan(spark):
+    replaced = surrogates.replace_private(spark.createDataFrame([(1, "Mr Adam Hill", None)], TEXTS), "key")
+    # One draw for the entity; repeating it for every sign made plans that filled the driver's memory.
+    assert replaced._jdf.queryExecution().optimizedPlan().toString().count("sha2(") == 1
+
+
 def test_packing_covers_every_token_once(spark, tmp_path):
     from tokenizers import Tokenizer, models, pre_tokenizers
     tokenizer = Tokenizer(models.WordLevel({"a": 5, "?": 6}, unk_token="?"))
