@@ -8,16 +8,20 @@ cell left with a single digest reveals it, taking it out of its other cells lays
 
 When a sketch holds more differences than it can reveal, the comparison is tried again with
 larger ones.
+
+In Spark all of this is array functions. Adding the digests of two texts to one table of exclusive
+ors subtracts their sketches, because what both share cancels itself. The digests are dealt to many
+small tables by their value, so that the work grows with the length of a text and not its square.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderwatch.llm.columns import once
 from orderwatch.operators.sequence import even_slices
 from orderwatch.sources.staging import stage
 
@@ -25,6 +29,10 @@ PIECE_WORDS = 12
 PIECES = rf"(?:[^\s]++[^\S\n]*+){{1,{PIECE_WORDS}}}+"
 #: Cells of the smallest sketch, which is also a document's fingerprint.
 CELLS = 24
+#: Digests of two texts that are compared in one table.
+PART = 8
+#: Cells in each third of the tables tried in turn, for texts that are mostly alike and for others; 21 at most.
+ALIKE, APART = (3, 5, 10, 20, 21), (6, 10, 20, 21)
 MASK = (1 << 64) - 1
 
 
@@ -87,21 +95,88 @@ def likeness(one: Collection[int], other: Collection[int]) -> float:
     return (both - len(apart)) / (both + len(apart)) if both else 1.0
 
 
-COMPARED = "fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+def _bit(at: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int"))
+
+
+def _cells(number: Column, third: Column) -> Column:
+    """One bit for each cell that a digest is added to, as ``_places`` numbers them."""
+    one, two, three = (_bit(F.shiftrightunsigned(number, shift) % third + third * k) for k, shift in enumerate((5, 23, 41)))
+    return one.bitwiseOR(two).bitwiseOR(three)
+
+
+def fingerprint(digests: Column) -> Column:
+    """Counts and digests of the smallest sketch, in hexadecimal."""
+    entries = F.transform(digests, lambda d: F.struct(d.alias("digest"), _cells(d, F.lit(CELLS // 3)).alias("cells")))
+
+    def written(held: Column) -> Column:
+        total = F.aggregate(held, F.lit(0).cast("long"), lambda x, e: x.bitwiseXOR(e["digest"]))
+        return F.concat_ws("-", F.lower(F.hex(F.size(held))), F.lower(F.hex(total)))
+
+    bits = F.array(*[F.lit(1 << at).cast("long") for at in range(CELLS)])
+    return once(entries, lambda entries: F.array_join(F.transform(bits, lambda bit: once(
+        F.filter(entries, lambda e: e["cells"].bitwiseAND(bit) != 0), written)), " "))
+
+
+def _cell(bit: Column, digest: Column, check: Column) -> Column:
+    return F.struct(bit.alias("bit"), digest.alias("digest"), check.alias("check"))
+
+
+def _added(table: Column, entries: Column) -> Column:
+    """``table`` after adding every entry to its cells, which also takes out what they held of it."""
+    return F.transform(table, lambda cell: F.aggregate(
+        F.filter(entries, lambda e: e["cells"].bitwiseAND(cell["bit"]) != 0), cell,
+        lambda c, e: _cell(c["bit"], c["digest"].bitwiseXOR(e["digest"]), c["check"].bitwiseXOR(e["check"]))))
+
+
+def _peeled(digests: Column, third: Column) -> Column:
+    """How many of ``digests`` occur once, from a table of 3 * ``third`` cells; null if it is too small."""
+    def entry(digest: Column) -> Column:
+        return once(F.xxhash64(digest, third), lambda check: F.struct(
+            digest.alias("digest"), check.alias("check"), _cells(check, third).alias("cells")))
+
+    def state(table: Column, found: Column, done: bool) -> Column:
+        return F.struct(table.alias("table"), found.alias("found"), F.lit(done).alias("done"))
+
+    def peel_singles(now: Column, _: Column) -> Column:
+        singles = F.array_distinct(F.transform(
+            F.filter(now["table"], lambda c: c["check"] == F.xxhash64(c["digest"], third)), lambda c: c["digest"]))
+        return F.when(now["done"], now).otherwise(once(singles, lambda singles: F.when(
+            F.size(singles) == 0, state(now["table"], now["found"], True)).otherwise(once(
+                F.transform(singles, entry),
+                lambda entries: state(_added(now["table"], entries), now["found"] + F.size(singles), False)))))
+
+    nothing = F.lit(0).cast("long")
+    empty = F.transform(F.sequence(F.lit(0), third * 3 - 1), lambda at: _cell(_bit(at), nothing, nothing))
+    table = once(F.transform(digests, entry), lambda entries: _added(empty, entries))
+    # Every round but the last takes out a digest, and a part has one more than PART at most.
+    return F.aggregate(F.sequence(F.lit(0), F.lit(PART + 1)), state(table, F.lit(0), False), peel_singles,
+                       lambda end: F.when(~F.exists(end["table"], lambda c: c["digest"] != 0), end["found"]))
+
+
+def _differing(digests: Column, thirds: Sequence[int]) -> Column:
+    """How many of the sorted ``digests`` occur once; the others occur twice."""
+    def start(part: Column) -> Column:
+        # Two equal digests stay together.
+        at = part * PART
+        return at + 1 + F.coalesce((F.get(digests, at - 1) == F.get(digests, at)).cast("int"), F.lit(0))
+
+    def count(part: Column) -> Column:
+        found = F.aggregate(F.array(*map(F.lit, thirds)), F.lit(None).cast("int"),
+                            lambda found, third: F.coalesce(found, _peeled(part, third)))
+        # Digests that share their cells in tables of every size are counted one by one.
+        return F.coalesce(found, 2 * F.size(F.array_distinct(part)) - F.size(part))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.size(digests) / PART).cast("int")), F.lit(0),
+                       lambda total, part: total + once(F.slice(digests, start(part), start(part + 1) - start(part)), count))
 
 
-def compared(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-    """Fingerprints of a text and its edited version, and their likeness, from arrays of digests."""
-    def written(digests: list[int]) -> str:
-        counts, sums, _ = sketch(digests)
-        return " ".join(f"{n:x}-{d:x}" for n, d in zip(counts, sums))
+def digest_likeness(one: Column, other: Column, thirds: Sequence[int] = APART) -> Column:
+    """``likeness`` of two arrays of distinct digests."""
+    def share(both: Column) -> Column:
+        return once(_differing(both, thirds), lambda apart: (F.size(both) - apart) / (F.size(both) + apart))
 
-    for batch in batches:
-        rows = []
-        for digests in zip(*batch):
-            text, edited, following = ([d & MASK for d in x.tolist()] for x in digests)
-            rows.append((written(text), written(edited), likeness(text, edited), likeness(text, following)))
-        yield pd.DataFrame(rows, columns=["fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+    return once(F.sort_array(F.concat(one, other)), lambda both: F.when(F.size(both) == 0, 1.0).otherwise(share(both)))
 
 
 def with_next_text(documents: DataFrame, rows_per_slice: int = 512) -> DataFrame:
@@ -146,5 +221,6 @@ def compare_edits(documents: DataFrame) -> DataFrame:
     edited = texts.withColumn("edited", F.concat(F.left("text", chars - quarter), F.left("next_text", quarter)))
     return edited.withColumn("edited_digests", paragraph_digests(F.col("edited"))).select(
         "doc_id", chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        F.pandas_udf(compared, COMPARED)("digests", "edited_digests", "next_digests").alias("found")).select(
-        "doc_id", "n_chars", "edited_sha256", "found.*")
+        fingerprint(F.col("digests")).alias("fingerprint"), fingerprint(F.col("edited_digests")).alias("edited_fingerprint"),
+        digest_likeness(F.col("digests"), F.col("edited_digests"), ALIKE).alias("near_edited"),
+        digest_likeness(F.col("digests"), F.col("next_digests")).alias("near_next"))

@@ -18,11 +18,10 @@ and only meet that list.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderwatch.llm.columns import once
 from orderwatch.sources.staging import stage
 
 #: Titles that introduce a person, by the gender they show, if any.
@@ -101,11 +100,6 @@ def _units(mention: Column) -> Column:
             .otherwise(F.array(unit("secret", mention))))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once and written once into the plan, however often it is used."""
-    return F.transform(F.array(value), lambda x: use(x))[0]
-
-
 def _draw(seed: Column, place: Column | int, size: int) -> Column:
     place = F.lit(place) if isinstance(place, int) else place
     return F.pmod(F.xxhash64(seed, place), F.lit(size)).cast("int")
@@ -150,7 +144,7 @@ def _stem(seed: Column, syllables: Column, consonants: str, vowels: str) -> Colu
 def surrogate(kind: Column, norm: Column, attempt: Column, key: str) -> Column:
     """The replacement of an entity, in its norm's form; late attempts add digits to it."""
     seed = F.sha2(F.concat_ws("\n", F.lit(key), kind, attempt.cast("string"), norm), 256)
-    return _once(seed, lambda seed: _once(
+    return once(seed, lambda seed: once(
         _same_layout(kind, norm, seed), lambda mapped: _in_form(kind, norm, attempt, seed, mapped)))
 
 
@@ -240,7 +234,7 @@ def replace_private(documents: DataFrame, key: str, doc_id: str = "doc_id", text
             attempt = F.coalesce(F.try_element_at(F.col(f"{work}_tries"), name), F.lit(0))
             return surrogate(unit["kind"], unit["norm"], attempt, key)
 
-        return _once(_units(mention), lambda units: _once(
+        return once(_units(mention), lambda units: once(
             F.transform(units, one), lambda new: _rewritten(mention, units, new)))
 
     between = F.split(F.col(text), MENTION, -1)

@@ -94,6 +94,31 @@ def test_edits_take_the_next_documents_start(spark):
     assert found[20].n_chars == 0 and found[9].near_edited == 1
 
 
+def test_fingerprints_in_spark_equal_single_sketches(spark):
+    rng = random.Random(3)
+
+    def signed(n):
+        return [rng.getrandbits(64) - (1 << 63) for _ in range(n)]
+
+    shared = [signed(n) for n in (0, 0, 1, 7, 8, 40, 300)]
+    rows = [(s + signed(k), s + signed(m)) for s in shared for k, m in ((0, 0), (1, 0), (5, 9), (60, 45))]
+    one, other = fingerprints.F.col("one"), fingerprints.F.col("other")
+    found = spark.createDataFrame(rows, "one array<long>, other array<long>").select(
+        "*", fingerprints.fingerprint(one).alias("written"), fingerprints.digest_likeness(one, other).alias("apart"),
+        fingerprints.digest_likeness(one, other, fingerprints.ALIKE).alias("alike"),
+        fingerprints.digest_likeness(one, other, (1,)).alias("overfull")).collect()
+    for r in found:
+        a, b = ([d & fingerprints.MASK for d in x] for x in (r.one, r.other))
+        counts, sums, _ = fingerprints.sketch(a)
+        assert r.written == " ".join(f"{n:x}-{d:x}" for n, d in zip(counts, sums))
+        assert r.apart == r.alike == r.overfull == fingerprints.likeness(a, b)
+
+
+def test_fingerprints_need_no_python_in_tasks(spark):
+    compared = fingerprints.compare_edits(spark.createDataFrame([(1, "one two", None)], TEXTS))
+    assert "python" not in compared._jdf.queryExecution().executedPlan().toString().lower()
+
+
 def test_private_data_keeps_form_and_identity(spark):
     # Names, addresses and numbers are made up for the test.
     rows = [(1, "Mr. Jon Smithe wrote to a.b-9@mail.example.com; Mrs Smithe called (743) 555-3824.", "x"),
